@@ -51,10 +51,16 @@ def event_param(key: str, field: str, params: str = "event_params") -> Column:
             .otherwise(F.get(matches, 0)["value"][field]))
 
 
+def _key_equals(key: str):
+    """A one-argument predicate on parameter entries (a default argument would
+    make Spark read the lambda as the (element, index) form)."""
+    return lambda p: p["key"] == F.lit(key)
+
+
 def repeated_lookup_key(params: str = "event_params",
                         keys: tuple[str, ...] = ("source", "medium", "campaign", "value")) -> Column:
     """True when any of the looked-up keys occurs more than once in a row."""
-    checks = [F.size(F.filter(F.col(params), lambda p, k=k: p["key"] == F.lit(k))) > 1 for k in keys]
+    checks = [F.size(F.filter(F.col(params), _key_equals(k))) > 1 for k in keys]
     out = checks[0]
     for c in checks[1:]:
         out = out | c

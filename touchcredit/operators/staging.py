@@ -91,10 +91,13 @@ def event_param_catalog(raw: DataFrame) -> DataFrame:
     combines map-side.
     """
     first_of_key = ~F.exists(F.slice(F.col("event_params_prefix"), 1, F.col("pos")),
-                             lambda q: q["key"].eqNullSafe(F.col("p")["key"]))
+                             lambda q: q.isNotNull() & q["key"].eqNullSafe(F.col("p")["key"]))
     v = F.col("p")["value"]
     fields = ["string_value", "int_value", "double_value", "float_value"]
-    empty = v.isNull() | F.coalesce(*[v[f] for f in fields]).isNull()
+    all_null = v[fields[0]].isNull()
+    for f in fields[1:]:
+        all_null = all_null & v[f].isNull()
+    empty = v.isNull() | all_null
     with_prefix = (raw.select("event_name", F.col("event_params").alias("event_params_prefix"),
                               F.posexplode("event_params").alias("pos", "p"))
                    .where(F.col("p").isNotNull()))
