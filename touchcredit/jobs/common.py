@@ -30,10 +30,10 @@ def stored_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the staged rows of every raw event, over a
-# view named ga_events.  Used as the common start of the reference queries that
-# the tests compare the jobs with.
-STAGED_ROWS_SQL = """
-WITH staged AS (
+# view named ga_events.  ``staged_rows_sql`` wraps any query of staged rows in
+# the common start of the reference queries that the tests compare the jobs
+# with: identity, purchasers, touches of purchasers and purchase anchors.
+FLATTEN_SELECT = """
   SELECT event_date, event_timestamp, user_id, user_pseudo_id, event_name,
          list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value AS traffic_source,
          list_filter(event_params, lambda p: p.key = 'medium')[1].value.string_value AS traffic_medium,
@@ -42,7 +42,12 @@ WITH staged AS (
          event_bundle_sequence_id, event_previous_timestamp,
          user_pseudo_id || '_' || CAST(event_timestamp AS VARCHAR) || '_' || event_name AS event_id
   FROM ga_events
-), keyed AS (
+"""
+
+
+def staged_rows_sql(staged_query: str = FLATTEN_SELECT) -> str:
+    return f"""
+WITH staged AS ({staged_query}), keyed AS (
   SELECT *, coalesce(user_id, user_pseudo_id) AS user_key,
          make_timestamp(event_timestamp) AS event_ts
   FROM staged
@@ -57,6 +62,9 @@ WITH staged AS (
 )
 """
 
+
+STAGED_ROWS_SQL = staged_rows_sql()
+
 # Touch order in the reference SQL: ascending with NULLs first, and its reverse.
 TOUCH_ORDER_SQL = ("event_ts ASC NULLS FIRST, event_name ASC NULLS FIRST, user_pseudo_id ASC NULLS FIRST, "
                    "traffic_source ASC NULLS FIRST, traffic_medium ASC NULLS FIRST, "
