@@ -2,12 +2,12 @@
 
 from touchcredit.functions.columns import (
     CONVERSION, TOUCH_EVENTS, TOUCH_ORDER_COLUMNS, batch_event_id, channel_medium,
-    channel_source, event_param, event_ts, feed_event_id, gap_minutes, is_purchase, is_touch,
+    channel_source, event_param, event_param_map, event_ts, feed_event_id, gap_minutes, is_purchase, is_touch,
     repeated_lookup_key, session_key, touch_order, touch_struct, user_key,
 )
 
 __all__ = [
     "CONVERSION", "TOUCH_EVENTS", "TOUCH_ORDER_COLUMNS", "batch_event_id", "channel_medium",
-    "channel_source", "event_param", "event_ts", "feed_event_id", "gap_minutes", "is_purchase",
+    "channel_source", "event_param", "event_param_map", "event_ts", "feed_event_id", "gap_minutes", "is_purchase",
     "is_touch", "repeated_lookup_key", "session_key", "touch_order", "touch_struct", "user_key",
 ]

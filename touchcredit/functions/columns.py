@@ -51,6 +51,19 @@ def event_param(key: str, field: str, params: str = "event_params") -> Column:
             .otherwise(F.get(matches, 0)["value"][field]))
 
 
+def event_param_map(keys: tuple[str, ...], params: str = "event_params") -> Column:
+    """The entries of ``keys`` as a map from key to value struct, in one pass over the array.
+
+    NULL when the array is NULL.  One of the keys occurring twice in a row fails
+    the job (other keys may repeat), as ``event_param`` does.
+    """
+    wanted = F.filter(F.col(params), lambda p: p["key"].isin(*keys))
+    names = F.transform(wanted, lambda p: p["key"])
+    return (F.when(F.size(names) != F.size(F.array_distinct(names)),
+                   F.raise_error(F.lit(f"event_params holds one of {', '.join(keys)} more than once")))
+            .otherwise(F.map_from_entries(wanted)))
+
+
 def _key_equals(key: str):
     """A one-argument predicate on parameter entries (a default argument would
     make Spark read the lambda as the (element, index) form)."""

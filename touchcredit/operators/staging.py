@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit import schemas
-from touchcredit.functions import batch_event_id, event_param, repeated_lookup_key
+from touchcredit.functions import batch_event_id, event_param_map, repeated_lookup_key
 
 # Parameter keys lifted into staged columns, and the value field read from each.
 LOOKUPS = (
@@ -18,7 +18,9 @@ LOOKUPS = (
 
 
 def staged_projection() -> list[Column]:
-    lifted = {out: event_param(key, field).alias(out) for out, key, field in LOOKUPS}
+    """The staged columns; the four parameter lookups share one pass over ``event_params``."""
+    found = F.col("_lookups")
+    lifted = {out: found[key][field].alias(out) for out, key, field in LOOKUPS}
     cols = {
         "event_date": F.col("event_date"),
         "event_timestamp": F.col("event_timestamp"),
@@ -41,7 +43,8 @@ def stage_events(raw: DataFrame) -> DataFrame:
     or string never fills it).  A row holding one of these keys twice fails the
     job; ``stage_with_quarantine`` sets such rows aside instead.
     """
-    return raw.select(*staged_projection())
+    keys = tuple(key for _, key, _ in LOOKUPS)
+    return raw.select("*", event_param_map(keys).alias("_lookups")).select(*staged_projection())
 
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
