@@ -19,6 +19,9 @@ from touchcredit.operators.attribution import purchase_anchors, touch_rows
 from touchcredit.operators.sequence import ordered_within
 
 START, CONV, NULL = "(start)", "(conversion)", "(null)"
+# Channels are the states of the chain and the features of the model; both are
+# brought to the driver or broadcast, so their number is checked, never assumed.
+MAX_CHANNELS = 5_000
 ORDER = ["event_ts", "event_name", "user_pseudo_id", "traffic_source", "traffic_medium", "campaign", "user_id"]
 
 
@@ -38,6 +41,12 @@ def journey_views(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return views, outcomes.select("user_key", "converted")
 
 
+def _check_channels(views: DataFrame, limit: int = MAX_CHANNELS) -> None:
+    n = views.select("source", "medium").distinct().limit(limit + 1).count()
+    if n > limit:
+        raise ValueError(f"more than {limit} channels: clean the channel values before fitting a channel model")
+
+
 def transition_counts(views: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Counts of (from_state, to_state) over all journeys; channels are (source, medium) structs."""
     ch = F.struct("source", "medium")
@@ -80,6 +89,7 @@ def _conversion_probability(states: list, counts: dict, removed=None) -> float:
 def markov_removal_effects(rows: DataFrame) -> DataFrame:
     """Per channel: removal effect ``1 - p_without / p`` and credit scaled to the purchaser count."""
     views, outcomes = journey_views(rows)
+    _check_channels(views)
     counts = {(tuple(r.a), tuple(r.b)): r.n for r in transition_counts(views, outcomes).collect()}
     buyers = outcomes.where("converted").count()
     transient = sorted({a for a, _ in counts} | {b for _, b in counts if b[0] not in (CONV, NULL)},
@@ -126,6 +136,7 @@ def fitted_channel_credit(rows: DataFrame, reg: float = 0.01, max_iter: int = 10
     from pyspark.ml.functions import array_to_vector
 
     views, outcomes = journey_views(rows)
+    _check_channels(views)
     spark = rows.sparkSession
     names = (views.select("source", "medium").distinct()
              .orderBy("source", "medium").collect())
