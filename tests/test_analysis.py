@@ -90,3 +90,9 @@ def test_funnel_needs_ordered_steps(spark):
         .withColumn("user_pseudo_id", F.lit(None).cast("string"))
     got = [(r.step, r.users) for r in an.conversion_funnel(df).orderBy("step").collect()]
     assert got == [(1, 2), (2, 1), (3, 1), (4, 1), (5, 1)]
+
+
+def test_paths_spelled_from_many_segments(spark, odd_dir):
+    from tests.conftest import assert_same_rows as same
+    small = an.top_paths(an.conversion_paths(staged_from_raw(spark, odd_dir), 30, bucket=2), 20)
+    same(small, A.TOP_PATHS_SQL, odd_dir)

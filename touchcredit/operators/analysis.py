@@ -139,20 +139,24 @@ def channel_conversion_rates(rows: DataFrame) -> DataFrame:
                       (F.col("purchasers") / F.col("users")).alias("rate"))
 
 
-def conversion_paths(rows: DataFrame, lookback_days: int | None = 30) -> DataFrame:
+def conversion_paths(rows: DataFrame, lookback_days: int | None = 30, bucket: int = 4096) -> DataFrame:
     """Per purchaser, the sources of its credited touches in touch order, runs collapsed.
 
     Order and the previous source come from the piece-wise ordering, so a hot
-    identity is split over many tasks; only run starts are gathered per
-    purchaser to spell its path.
+    identity is split over many tasks.  The path is then spelled in two steps:
+    run starts are joined into segments of at most ``bucket`` positions (groups
+    of bounded size, spread over tasks), and a purchaser's segments are joined
+    in position order; only the finished text of one path is ever in one place.
     """
     t = credited_touches(rows, lookback_days).withColumn("src", channel_source())
     order = ["event_ts", "event_name", "user_pseudo_id", "traffic_source", "traffic_medium", "campaign", "user_id"]
     seq = ordered_within(t, "user_key", order, number="pos", lag=["src"])
     starts = seq.where(F.col("lag_src").isNull() | (F.col("lag_src") != F.col("src")))
-    return starts.groupBy("user_key").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "src"))), lambda x: x["src"]),
-                     " > ").alias("path"))
+    spell = lambda items, field: F.array_join(
+        F.transform(F.sort_array(F.collect_list(items)), lambda x: x[field]), " > ")
+    segments = starts.groupBy("user_key", (F.col("pos") / F.lit(bucket)).cast("long").alias("b")) \
+        .agg(spell(F.struct("pos", "src"), "src").alias("seg"))
+    return segments.groupBy("user_key").agg(spell(F.struct("b", "seg"), "seg").alias("path"))
 
 
 def top_paths(paths: DataFrame, top_n: int = 20) -> DataFrame:
