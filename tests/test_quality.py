@@ -52,3 +52,22 @@ def test_dedupe_leaves_one_row_per_id(spark, odd_dir):
     df = quality.dedupe_staged_events(spark, odd_dir)
     ids = df.where("event_id IS NOT NULL")
     assert ids.count() == ids.select("event_id").distinct().count()
+
+
+def test_channel_variants_match_row_by_row(spark, odd_dir):
+    import re
+    import unicodedata
+
+    import duckdb
+
+    from touchcredit.jobs import quality
+    from touchcredit.jobs.common import FLATTEN_SELECT
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ga_events AS SELECT * FROM read_parquet('{odd_dir}/ga_events.parquet')")
+    counts = con.execute(f"SELECT traffic_source, count(*) FROM ({FLATTEN_SELECT}) "
+                         "WHERE traffic_source IS NOT NULL GROUP BY 1").fetchall()
+    canon = lambda s: re.sub(r"\s+", " ", unicodedata.normalize("NFKC", s).strip()).casefold()
+    want = {(s, canon(s), n) for s, n in counts}
+    got = {(r.source_raw, r.canonical, r.rows) for r in quality.channel_value_variants(spark, odd_dir).collect()}
+    assert got == want
