@@ -32,6 +32,8 @@ from touchcredit.streaming.ingest import WATERMARK
 # Event time of the end-of-input marker: far past any event, so it closes every window.
 END_OF_INPUT_TS = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 SESSION_GAP = "30 minutes 1 microsecond"
+# How often a continuously running report refreshes (the live panel's default refresh).
+REFRESH = "5 seconds"
 PANEL_ORDER = ["event_ts", "event_name", "user_pseudo_id", "traffic_source", "traffic_medium",
                "campaign", "user_id", "event_id"]
 PANEL_COLUMNS = ["event_ts", "user_pseudo_id", "user_id", "event_name", "traffic_source",
@@ -69,9 +71,14 @@ def read_kept_rows(spark: SparkSession, rows_path: str, control_dir: str | None
     return rows
 
 
-def _append_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path))
+def _trigger(writer, available_now: bool, every: str = REFRESH):
+    """Run to the end of what has landed, or keep running and trigger every ``every``."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
+
+
+def _append_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now).start(path)
 
 
 def _before_end(rows: DataFrame, also: Column | None = None) -> DataFrame:
@@ -126,8 +133,9 @@ def live_sessions(rows: DataFrame) -> DataFrame:
             .select("user_key", "session_start", "session_end", "n_events"))
 
 
-def start_windowed_report(report: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    return _append_sink(report, out_path, checkpoint)
+def start_windowed_report(report: DataFrame, out_path: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    return _append_sink(report, out_path, checkpoint, available_now)
 
 
 # Per-purchaser first and last touch: a running aggregate per identity.
@@ -154,11 +162,12 @@ class _ChangeWriter:
          .write.mode("overwrite").partitionBy("batch_id").parquet(self.path))
 
 
-def start_attribution_state(rows: DataFrame, changes_path: str, checkpoint: str) -> StreamingQuery:
+def start_attribution_state(rows: DataFrame, changes_path: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
     """Upsert the running attribution of every identity touched by each micro-batch."""
-    return (attribution_updates(rows).writeStream.outputMode("update")
-            .foreachBatch(_ChangeWriter(changes_path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    w = (attribution_updates(rows).writeStream.outputMode("update")
+         .foreachBatch(_ChangeWriter(changes_path)).option("checkpointLocation", checkpoint))
+    return _trigger(w, available_now).start()
 
 
 def current_attribution(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -217,9 +226,10 @@ class _PanelWriter:
          .write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.path}/stats"))
 
 
-def start_live_panel(rows: DataFrame, out_path: str, checkpoint: str, limit: int = 50) -> StreamingQuery:
-    return (rows.writeStream.foreachBatch(_PanelWriter(out_path, limit))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def start_live_panel(rows: DataFrame, out_path: str, checkpoint: str, limit: int = 50,
+                     available_now: bool = True) -> StreamingQuery:
+    w = rows.writeStream.foreachBatch(_PanelWriter(out_path, limit)).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now).start()
 
 
 def _latest_batch(df: DataFrame) -> DataFrame:
