@@ -53,34 +53,39 @@ def dedup_live_rows(parsed: DataFrame, delay: str = WATERMARK) -> DataFrame:
 class IngestRun:
     """The queries of one live ingest and the folders they write."""
     rows: StreamingQuery
-    rejects: StreamingQuery
+    rejects: StreamingQuery | None
     rows_path: str
     rejects_path: str
 
+    def _queries(self) -> list[StreamingQuery]:
+        return [q for q in (self.rows, self.rejects) if q is not None]
+
     def await_end(self) -> None:
-        self.rows.awaitTermination()
-        self.rejects.awaitTermination()
+        for q in self._queries():
+            q.awaitTermination()
 
     def stop(self) -> None:
-        self.rows.stop()
-        self.rejects.stop()
+        for q in self._queries():
+            q.stop()
 
 
 def start_ingest(spark: SparkSession, landing: str, out_dir: str, dedup: bool = True,
-                 available_now: bool = True, files_per_trigger: int = 1) -> IngestRun:
+                 available_now: bool = True, files_per_trigger: int = 1, with_rejects: bool = True) -> IngestRun:
     """Start the live writer over a landing folder of delivery files.
 
     Writes ``<out_dir>/streamed_events`` (staged columns, partitioned by
     ``event_date``) and ``<out_dir>/feed_rejects``; checkpoints live under
     ``<out_dir>/_checkpoints``.  Starting again with the same ``out_dir``
-    resumes where the last run stopped.
+    resumes where the last run stopped.  ``with_rejects=False`` leaves the
+    rejects query out, for callers that only consume the kept rows.
     """
     rows_path, rejects_path = f"{out_dir}/streamed_events", f"{out_dir}/feed_rejects"
     ckpt = f"{out_dir}/_checkpoints"
     parsed = parsed_events(read_deliveries(spark, landing, files_per_trigger))
     kept = dedup_live_rows(parsed) if dedup else parsed
     rows = _file_sink(as_staged(kept), rows_path, f"{ckpt}/rows", ["event_date"], available_now)
-    rejects = start_rejects(spark, landing, rejects_path, f"{ckpt}/rejects", available_now, files_per_trigger)
+    rejects = (start_rejects(spark, landing, rejects_path, f"{ckpt}/rejects", available_now, files_per_trigger)
+               if with_rejects else None)
     return IngestRun(rows, rejects, rows_path, rejects_path)
 
 
