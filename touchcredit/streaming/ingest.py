@@ -8,7 +8,8 @@ batch high-water mark; readers of the staged table union both folders.
 
 The deduplicating ingest bounds its state with a one-hour event-time watermark:
 a row whose event time is more than an hour behind the newest event of earlier
-micro-batches is late.  Late rows with an id are dropped (and can be captured
+micro-batches is late (the query runs with the current watermark as its late
+bound, see ``settings.CURRENT_WATERMARK``).  Late rows with an id are dropped (and can be captured
 by ``start_late_rows``), rows without an id always pass, and of the rest only
 the first row of each ``event_id`` is kept.  Within one delivery the first row
 is the earliest line, because a delivery file is read in arrival order.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.streaming.feed import as_staged, parsed_events, read_deliveries, rejected_lines
+from touchcredit.streaming.settings import CURRENT_WATERMARK, session_settings
 
 WATERMARK = "1 hour"
 WATERMARK_MICROS = 3_600_000_000
@@ -83,7 +85,8 @@ def start_ingest(spark: SparkSession, landing: str, out_dir: str, dedup: bool =
     ckpt = f"{out_dir}/_checkpoints"
     parsed = parsed_events(read_deliveries(spark, landing, files_per_trigger))
     kept = dedup_live_rows(parsed) if dedup else parsed
-    rows = _file_sink(as_staged(kept), rows_path, f"{ckpt}/rows", ["event_date"], available_now)
+    with session_settings(spark, CURRENT_WATERMARK if dedup else {}):
+        rows = _file_sink(as_staged(kept), rows_path, f"{ckpt}/rows", ["event_date"], available_now)
     rejects = (start_rejects(spark, landing, rejects_path, f"{ckpt}/rejects", available_now, files_per_trigger)
                if with_rejects else None)
     return IngestRun(rows, rejects, rows_path, rejects_path)

@@ -8,6 +8,29 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Start queries inside this block with ``settings``; the session's values come back after."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# With several stateful operators allowed, Spark drops late rows against the
+# watermark of the micro-batch before the previous one, so that chained
+# operators agree.  The ingest has a single stateful step and its rule is the
+# newest event of all earlier micro-batches, which is the current watermark.
+CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Start queries inside this block with ``n`` shuffle (and state) partitions.
