@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm.common import tokenizer_file
+from touchcredit.llm.decontamination import contaminated_documents
 from touchcredit.llm.labelled_urls import LABELLED_URLS
 from touchcredit.llm.language import identify_languages, learn_languages
 from touchcredit.llm.line_rules import apply_line_rules
@@ -13,6 +14,7 @@ from touchcredit.llm.packing import pack_documents
 from touchcredit.llm.quality_ranking import learn_quality, score_quality
 from touchcredit.llm.token_counts import count_tokens
 from touchcredit.llm.url_filter import UrlRule, filter_urls
+from touchcredit.llm.warc import archived_pages
 from touchcredit.sources import table_path
 
 PIECES = "piece_bpe_32k.model"
@@ -74,3 +76,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENS))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it is or with other numbers, names and units."""
+    return contaminated_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def archived_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: size, digest and type of each record."""
+    return archived_pages(_table(spark, data_dir, "pages"))
