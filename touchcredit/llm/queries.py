@@ -12,6 +12,7 @@ from touchcredit.llm.language import identify_languages, learn_languages
 from touchcredit.llm.line_rules import apply_line_rules
 from touchcredit.llm.packing import pack_documents
 from touchcredit.llm.quality_ranking import learn_quality, score_quality
+from touchcredit.llm.repeated_passages import remove_repeats
 from touchcredit.llm.token_counts import count_tokens
 from touchcredit.llm.url_filter import UrlRule, filter_urls
 from touchcredit.llm.warc import archived_pages
@@ -86,3 +87,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_web_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back: size, digest and type of each record."""
     return archived_pages(_table(spark, data_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are removed."""
+    rows = remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept_bytes", 256).alias("kept_sha256"))
