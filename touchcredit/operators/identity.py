@@ -4,9 +4,9 @@ Members are ``d:<device id>`` and ``u:<login id>``; every event carrying both
 links them.  Persons are the connected components, labelled by their smallest
 member.  Components are found by label propagation with pointer jumping: each
 round a member takes the smallest label among its neighbours, then the label
-of its label.  Each round is two joins and an aggregation, and the labels are
-checkpointed to the shared checkpoint folder so lineage stays short and a lost
-executor only repeats one round.  A shared device is one hot key in the edge
+of its label.  Links are written once and labels after every step, to the
+shared checkpoint folder, so lineage stays short and a lost executor only
+repeats one step.  A shared device is one hot key in the edge
 table; adaptive execution splits it in the joins.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.session import checkpoint_root
+from touchcredit.session import stored
 
 
 def identity_links(*frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,26 +35,25 @@ def identity_links(*frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, both
 
 
-def connected_components(members: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(members: DataFrame, edges: DataFrame) -> DataFrame:
     """(member, person_id): the smallest member of each member's component.
 
-    Runs until no label changes; the round limit only guards against a
-    malformed graph and raises instead of returning a partial answer.
+    ``edges`` has both directions of every link, as (a, b).  Rounds go on until
+    no label changes; labels only ever fall, so that point is always reached.
     """
-    checkpoint_root(members.sparkSession)
-    labels = members.select("member", F.col("member").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges.b == labels.member).select(F.col("a").alias("member"), "label")
-        best = labels.unionByName(offered).groupBy("member").agg(F.min("label").alias("label"))
-        hop = best.alias("x").join(best.alias("y"), F.col("x.label") == F.col("y.member")) \
-            .select(F.col("x.member").alias("member"), F.least("x.label", "y.label").alias("label"))
-        new = hop.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "member") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    edges = stored(edges.select("a", "b"), "component-edges")
+    labels = stored(members.select("member", F.col("member").alias("label")), "component-labels")
+    while True:
+        offered = edges.join(labels, edges.b == labels.member).groupBy(F.col("a").alias("member")) \
+            .agg(F.min("label").alias("offer"))
+        best = stored(labels.join(offered, "member", "left").select(
+            "member", F.least("label", "offer").alias("label"), F.col("label").alias("old")), "component-labels")
+        hop = best.select(F.col("member").alias("label"), F.col("label").alias("next"))
+        labels = stored(best.join(hop, "label", "left").select(
+            "member", F.least("label", "next").alias("label"), "old"), "component-labels")
+        if labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.select("member", F.col("label").alias("person_id"))
-    raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
+        labels = labels.drop("old")
 
 
 def person_of_rows(rows: DataFrame, persons: DataFrame) -> DataFrame:

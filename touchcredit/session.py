@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC times, adaptive execution with skew-join
 # splitting, and no web UI.
@@ -60,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for the tables of one job run."""
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write a frame to a fresh run folder and read it back, so that its lineage ends there.
+
+    Unlike ``checkpoint()`` this computes the frame once.
+    """
+    path = new_run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
