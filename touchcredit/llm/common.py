@@ -8,19 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.session import new_run_dir
-
 BATCH_BYTES = 4 << 20
 
 
-def stored(frame: DataFrame, job: str) -> DataFrame:
-    """Write a frame to the shared work folder and read it back, so that lineage ends there."""
-    spark = frame.sparkSession
-    path = new_run_dir(spark, job)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def partitions(frame: DataFrame) -> int:
     """The number of partitions to deal packed rows to: the session's shuffle partitions."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.common import stored, text_slices
+from touchcredit.llm.common import text_slices
+from touchcredit.session import stored
 
 #: Running totals are summed within blocks first; the number of blocks is fixed.
 BLOCKS = 1024

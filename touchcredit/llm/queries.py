@@ -13,6 +13,7 @@ from touchcredit.llm.line_rules import apply_line_rules
 from touchcredit.llm.packing import pack_documents
 from touchcredit.llm.quality_ranking import learn_quality, score_quality
 from touchcredit.llm.repeated_passages import remove_repeats
+from touchcredit.llm.similarity_join import similar_documents
 from touchcredit.llm.token_counts import count_tokens
 from touchcredit.llm.url_filter import UrlRule, filter_urls
 from touchcredit.llm.warc import archived_pages
@@ -95,3 +96,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_documents(_table(spark, data_dir, "documents"), words=4, percent=85)

@@ -27,8 +27,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.llm.common import partitions, stored, text_slices
+from touchcredit.llm.common import partitions, text_slices
 from touchcredit.llm.hashing import RangeHashes, byte_chunks, first_of_each, mixed, packed, unpacked
+from touchcredit.session import stored
 
 #: Length of a trigger, in bytes.
 TRIGGER = 24

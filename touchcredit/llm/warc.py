@@ -27,8 +27,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from touchcredit.llm.common import stored
-from touchcredit.session import new_run_dir
+from touchcredit.session import new_run_dir, stored
 
 #: Columns that hold a header of the record, by the header's name.
 HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",
