@@ -31,6 +31,8 @@ from touchcredit.session import stored
 
 CHUNK = 1 << 19
 BITS = 2048
+#: The largest number of shingles that a segment may be required to hold.
+MOST_HELD = 8
 #: Texts of a candidate group that one task compares, and those that go to every block of a larger group.
 BLOCK, LEADERS = 1_000, 16
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -101,8 +103,11 @@ def segment_signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) ->
     Linked sets differ in at most (100 - percent) / percent times the smaller
     size.  The number of segments follows from the size class (powers of two)
     of the smaller set, so a set is also cut as its smaller partners are.
-    Segments without shingles only count for the rare sets with so many of them
-    that no other segment is sure to agree.
+
+    Segments with few shingles agree by chance, so each set leaves out those
+    with fewer than h, h being as large as it can be with more segments left
+    than linked sets can differ in.  Of two linked sets, the one with the larger
+    h still has a segment that agrees, and the other one has it too.
     """
     kinds = np.ceil(np.log2(sizes + 1)).astype(np.int64)
     lower = (sizes * percent + 99) // 100 < (1 << np.maximum(kinds - 1, 0))
@@ -119,10 +124,14 @@ def segment_signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) ->
         segment = ((hashes >> np.uint64(32)) * segments[row].astype(np.uint64)) >> np.uint64(32)
         first = np.flatnonzero(first_of_each(row, segment))
         content = np.add.reduceat(mixed(hashes), first)
-        owner, place = row[first], segment[first]
-        filled = np.bincount(owner, minlength=len(sizes))
-        sparse = np.flatnonzero(chosen & (filled <= (100 - percent) * sizes // percent))
-        for one in sparse:
+        owner, place, filled = row[first], segment[first], np.diff(np.append(first, len(row)))
+        differing = (100 - percent) * sizes // percent
+        least = np.zeros(len(sizes), dtype=np.int64)
+        for held in range(1, MOST_HELD + 1):
+            least[np.bincount(owner[filled >= held], minlength=len(sizes)) > differing] = held
+        full = filled >= least[owner]
+        owner, place, content = owner[full], place[full], content[full]
+        for one in np.flatnonzero(chosen & (least == 0)):
             empty = np.setdiff1d(np.arange(segments[one], dtype=np.uint64), place[owner == one])
             owner, place = np.append(owner, np.full(len(empty), one)), np.append(place, empty)
             content = np.append(content, np.zeros(len(empty), dtype=np.uint64))
@@ -226,17 +235,22 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int, known:
     return least[roots]
 
 
-def _compared(members: DataFrame, percent: int) -> DataFrame:
+def _with_texts(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the texts of the chosen ids; their number grows with the corpus, so they are never broadcast."""
+    return rows.join(chosen.hint("merge"), "id")
+
+
+def _compared(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (id, root) that a signature tree finds in every group of members."""
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        ids, one = np.unique(ids, return_index=True)
+        ids, one = np.unique(table["id"].to_numpy(), return_index=True)
         table = table.take(pa.array(one))
-        sets = [np.frombuffer(x.as_buffer(), dtype="<u8") for x in table["shingles"]]
-        return pa.table({"id": ids, "root": linked_groups(ids, sets, percent, table["label"].to_numpy())})
+        shingles, sizes = shingle_sets([x.as_buffer().to_pybytes() for x in table["text"]], words)
+        roots = linked_groups(ids, np.split(shingles, np.cumsum(sizes)[:-1]), percent, table["label"].to_numpy())
+        return pa.table({"id": ids, "root": roots})
 
-    return members.groupBy("cluster", "block", "chunk").applyInArrow(compare, "id long, root long") \
-        .where(F.col("id") != F.col("root"))
+    return members.select("cluster", "block", "chunk", "id", "label", "text").groupBy("cluster", "block", "chunk") \
+        .applyInArrow(compare, "id long, root long").where(F.col("id") != F.col("root"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -300,41 +314,29 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     found = stored(rows.mapInArrow(sign, "part int, id binary, value binary, kind string")
                    .repartitionById(parts, "part").mapInArrow(pair, "id long, root long, is_set boolean"), "candidates")
     clusters = _components(found.where(~F.col("is_set")))
-    sizes = clusters.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
-    clusters = clusters.join(sizes, "label").select("id", F.col("label").alias("cluster"), "members")
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in text_slices(whole, "text", 16 * CHUNK):
-                shingles, sizes = shingle_sets([x.as_buffer().to_pybytes() for x in batch.column(1)], words)
-                offsets = pa.py_buffer((np.append(0, np.cumsum(sizes)) * 8).astype(np.int32))
-                sets = pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(shingles)])
-                yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], sets],
-                                                 names=["id", "cluster", "members", "shingles"])
-
-    members = stored(rows.join(clusters, "id").select("id", "text", "cluster", "members")
-                     .mapInArrow(shingle, "id long, cluster long, members long, shingles binary"), "shingle-sets")
-    members = members.withColumn("blocks", _groups(F.col("members"), BLOCK))
+    sizes = clusters.groupBy("label").agg(_groups(F.count(F.lit(1)), BLOCK).alias("blocks"), F.count(F.lit(1)).alias("members"))
+    clusters = stored(clusters.join(sizes, "label").select("id", F.col("label").alias("cluster"), "members", "blocks"),
+                      "clusters")
     home = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     leads = F.pmod(F.xxhash64("id", F.lit(1)), F.col("members")) < LEADERS
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    first = members.withColumn("block", F.explode(F.when(leads, everywhere).otherwise(F.array(home)))) \
-        .select("cluster", "block", F.lit(0).alias("chunk"), "id", F.col("id").alias("label"), "shingles")
-    links = stored(_compared(first, percent), "links")
+    first = clusters.withColumn("block", F.explode(F.when(leads, everywhere).otherwise(F.array(home)))) \
+        .withColumn("chunk", F.lit(0)).withColumn("label", F.col("id"))
+    links = stored(_compared(_with_texts(first, rows), words, percent), "links")
     labels = _components(links)
 
-    large = members.where("blocks > 1").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    large = clusters.where("blocks > 1").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     main = large.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("all"),
                                 F.max("n").alias("most")).where(F.col("most") < F.col("all")) \
         .select("cluster", "main", _groups(F.col("all") - F.col("most"), BLOCK).alias("chunks"))
-    apart = large.join(main, "cluster").withColumn("strays", F.col("label") != F.col("main"))
-    chunk = F.pmod(F.xxhash64("id", F.lit(2)), F.col("chunks")).cast("int")
-    columns = ("cluster", "block", "chunk", "id", "label", "shingles")
-    at_home = apart.withColumn("block", home).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    visiting = apart.where("strays").withColumn("block", F.explode(everywhere)).withColumn("chunk", chunk)
-    more = stored(_compared(at_home.select(*columns).unionByName(visiting.select(*columns)), percent), "more-links")
-    if more.limit(1).count():
-        labels = _components(links.unionByName(more))
+    apart = stored(large.join(main, "cluster"), "large-clusters")
+    if apart.limit(1).count():
+        at_home = apart.withColumn("block", home) \
+            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        visiting = apart.where(F.col("label") != F.col("main")).withColumn("block", F.explode(everywhere)) \
+            .withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(2)), F.col("chunks")).cast("int"))
+        more = _compared(_with_texts(at_home.unionByName(visiting), rows), words, percent)
+        labels = _components(links.unionByName(stored(more, "more-links")))
     return found.where("is_set").groupBy("id").agg(F.max("root").alias("n_shingles")).join(labels, "id", "left") \
         .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("label", "id").alias("component_id"))
