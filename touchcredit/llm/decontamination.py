@@ -57,6 +57,11 @@ def window_hashes(template: Column, size: int = WINDOW) -> Column:
         F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: F.xxhash64(F.slice(words, i, size)))))
 
 
+def _one_each(found: DataFrame, id_column: str) -> DataFrame:
+    """One row per document and item."""
+    return found.groupBy(id_column, "item_id").agg(*(F.max(c).alias(c) for c in ("matched", "coverage", "reworded")))
+
+
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
                            id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
                            item_text_column: str = "text") -> DataFrame:
@@ -82,13 +87,21 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
         .where(F.col("coverage") >= coverage)
     covered = stored(covered.select("id", "item_id", "matched", "coverage", "shift"), "covered-items")
 
+    items = items.withColumn("kinds", F.split(template_words(F.col("item_text")), " "))
+    has_slots = F.exists("kinds", lambda kind: kind.isin(NUMBER, NAME, UNIT))
+    columns = (F.col("id").alias(id_column), "item_id", "matched", "coverage", "reworded")
+    plain = covered.join(items.where(~has_slots).select("item_id"), "item_id", "left_semi") \
+        .withColumn("reworded", F.lit(False)).select(*columns)
+    to_check = stored(covered.join(items.where(has_slots), "item_id"), "items-with-slots")
+    if not to_check.limit(1).count():
+        return _one_each(plain, id_column)
     texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
-    beside = covered.join(items, "item_id").join(texts, "id")
+    # Copies of items grow in number with the corpus, so they are not broadcast to its texts.
+    beside = texts.join(to_check.hint("merge"), "id")
     aligned = with_value(F.split(F.lower(plain_words(F.col("text"))), " "), lambda words: F.slice(
         words, F.greatest(F.col("shift"), F.lit(0)) + 1, F.greatest(F.lit(0), F.size("kinds") + F.least("shift", F.lit(0)))))
     skipped = F.greatest(-F.col("shift"), F.lit(0))
-    beside = beside.withColumn("kinds", F.split(template_words(F.col("item_text")), " ")) \
-        .withColumn("values", F.split(F.lower(plain_words(F.col("item_text"))), " ")) \
+    beside = beside.withColumn("values", F.split(F.lower(plain_words(F.col("item_text"))), " ")) \
         .withColumn("aligned", aligned).drop("text", "item_text")
     slots = F.filter(
         F.transform("kinds", lambda kind, i: F.struct(
@@ -97,8 +110,6 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     pairs = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["item"], s["found"]))))
     consistent = (pairs == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))) \
         & (pairs == F.size(F.array_distinct(F.transform("slots", lambda s: s["found"]))))
-    return (beside.withColumn("slots", slots).where(consistent)
-            .withColumn("reworded", F.exists("slots", lambda s: s["item"] != s["found"]))
-            .groupBy(F.col("id").alias(id_column), "item_id")
-            .agg(F.max("matched").alias("matched"), F.max("coverage").alias("coverage"),
-                 F.max("reworded").alias("reworded")))
+    checked = beside.withColumn("slots", slots).where(consistent) \
+        .withColumn("reworded", F.exists("slots", lambda s: s["item"] != s["found"])).select(*columns)
+    return _one_each(plain.unionByName(checked), id_column)

@@ -163,7 +163,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int = 2, length: i
     """
     encoded = stored(encode_documents(documents, tokenizer, end, id_column, text_column, source_column), "token-ids")
     pieces = plan_sequences(encoded.select("row_key", "queue", "doc_tokens"), length, shares) \
-        .groupBy("row_key").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+        .groupBy("row_key").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces")).hint("merge")
     rows = encoded.select(id_column, "row_key", "doc_tokens", "ids").join(pieces, "row_key") \
         .select(id_column, "doc_tokens", "ids", "pieces")
 

@@ -138,7 +138,8 @@ def _resolve_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _by_document(places: DataFrame) -> DataFrame:
-    return places.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    """The places in each document; they grow with the corpus, so they are never broadcast to its texts."""
+    return places.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("places")).hint("merge")
 
 
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
