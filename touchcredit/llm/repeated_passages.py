@@ -139,11 +139,11 @@ def _resolve_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _by_document(places: DataFrame) -> DataFrame:
     """The places in each document; they grow with the corpus, so they are never broadcast to its texts."""
-    return places.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("places")).hint("merge")
+    return places.groupBy("id").agg(F.collect_list(F.struct("start", "size", "key")).alias("places")).hint("merge")
 
 
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """(id, start, size): runs of starts whose ``length`` bytes also start earlier; ``texts`` has id and text."""
+    """Runs of starts whose ``length`` bytes also start earlier: id, start, size; ``texts`` has id and text."""
     parts = partitions(texts)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,27 +155,29 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, "text", 8 * CHUNK):
-                places = batch.column(2)
+            for batch in text_slices(whole.filter(whole.column("places").is_valid()), "text", 8 * CHUNK):
+                places = batch.column("places")
                 row = pc.list_parent_indices(places).to_numpy()
-                start, size = (pc.struct_field(places.flatten(), i).to_numpy().astype(np.int64) for i in (0, 1))
-                buffers = [x.as_buffer() for x in batch.column(1)]
+                start, size, key = (pc.struct_field(places.flatten(), i).to_numpy() for i in range(3))
+                size = size.astype(np.int64)
+                buffers = [x.as_buffer() for x in batch.column("text")]
                 cut = [bytes(buffers[r][s:s + n + length - 1]) for r, s, n in zip(row, start, size)]
                 data = np.frombuffer(b"".join(cut), dtype=np.uint8)
                 ends = np.cumsum(size + (length - 1))
                 each = np.repeat(np.arange(len(size)), size)
                 step = np.arange(len(each)) - np.repeat(np.cumsum(size) - size, size)
                 at = (ends - size - (length - 1))[each] + step
-                yield from _dealt({"key": RangeHashes(data, 3)(at, at + length), "text": RangeHashes(data, 4)(at, at + length),
-                                   "id": batch.column(0).to_numpy()[row][each], "start": start[each] + step,
+                yield from _dealt({"key": key.view(np.uint64)[each], "text": RangeHashes(data, 3)(at, at + length),
+                                   "id": batch.column("id").to_numpy()[row][each], "start": start[each] + step,
                                    "size": np.ones(len(each))}, parts)
 
     rows = texts.where(F.col("id").isNotNull() & (F.length("text") >= length)).select("id", "text")
     places = stored(rows.mapInArrow(parse, PACKED).repartitionById(parts, "part").mapInArrow(_resolve, PLACES), "phrases")
-    looked_up = rows.join(_by_document(places.where(~F.col("repeated"))), "id").select("id", "text", "places")
+    # A left join of all columns, as the caller's: Spark then deals the texts out once for both.
+    looked_up = texts.join(_by_document(places.where(~F.col("repeated"))), "id", "left")
     parts_of_phrases = looked_up.mapInArrow(suffixes, PACKED).repartitionById(parts, "part") \
         .mapInArrow(_resolve_suffixes, PLACES)
-    return places.where("repeated").unionByName(parts_of_phrases).select("id", "start", "size")
+    return places.where("repeated").unionByName(parts_of_phrases)
 
 
 def removed_spans(starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
@@ -199,18 +201,18 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
     what is removed from one is removed from all.  Rows without an id are kept
     as they are and do not count as earlier places.
     """
-    text = F.coalesce(F.encode(documents[text_column], "UTF-8"), F.lit(b""))
-    texts = documents.select(documents[id_column].cast("long").alias("id"), text.alias("text"))
-    runs = _by_document(find_repeats(texts, length))
-    rows = documents.select(documents[id_column], documents[id_column].cast("long").alias("id"), text.alias("_text"), *keep) \
-        .join(runs, "id", "left").select(id_column, "_text", "places", *keep)
+    kind = documents.schema[id_column].dataType.simpleString()
+    texts = documents.select(documents[id_column].cast("long").alias("id"),
+                             F.coalesce(F.encode(documents[text_column], "UTF-8"), F.lit(b"")).alias("text"),
+                             *(documents[c].alias(f"keep_{c}") for c in keep))
+    rows = texts.join(_by_document(find_repeats(texts, length)), "id", "left")
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in text_slices(whole, "_text", 8 * CHUNK):
+            for batch in text_slices(whole, "text", 8 * CHUNK):
                 sizes, spans, left = [], [], []
-                for text, places in zip(batch.column(1), batch.column(2)):
+                for text, places in zip(batch.column("text"), batch.column("places")):
                     raw = text.as_buffer()
                     sizes.append(len(raw))
                     if not places.is_valid:
@@ -224,10 +226,9 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
                     left.append(b"".join(bytes(raw[a:b]) for a, b in zip(edges[::2], edges[1::2])))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(span)),
-                     pa.array(left, pa.binary()), *batch.columns[3:]],
+                     pa.array(left, pa.binary()), *(batch.column(f"keep_{c}") for c in keep)],
                     names=[id_column, "n_bytes", "spans", "kept_bytes", *keep])
 
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    more = "".join(f", `{c}` {kinds[c]}" for c in keep)
-    return rows.mapInArrow(cut, f"`{id_column}` {kinds[id_column]}, n_bytes long, "
-                                f"spans array<struct<start: long, end: long>>, kept_bytes binary{more}")
+    more = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.mapInArrow(cut, f"`{id_column}` long, n_bytes long, spans array<struct<start: long, end: long>>, "
+                                f"kept_bytes binary{more}").withColumn(id_column, F.col(id_column).cast(kind))
