@@ -13,6 +13,7 @@ sequence can be shorter.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
@@ -27,8 +28,10 @@ from touchcredit.session import stored
 
 #: Running totals are summed within blocks first; the number of blocks is fixed.
 BLOCKS = 1024
+#: Text that is encoded at once; words that recur in it are looked up once.
+ENCODED_BYTES = 8 << 20
 #: Ids of words that a Python process remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -43,15 +46,16 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The 16-bit ids of each word."""
         known = self.known
-        found = [known.get(w) for w in words]
+        found = list(map(known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         encoded = self.tokenizer.encode_batch_fast([words[i] for i in missing], add_special_tokens=False)
         for i, one in zip(missing, encoded):
-            found[i] = np.array(one.ids, dtype=np.uint16)
+            found[i] = array("H", one.ids).tobytes()
             if len(known) < CACHED_WORDS and len(words[i]) <= 64:
                 known[words[i]] = found[i]
         return found
@@ -62,14 +66,14 @@ class WordTokenizer:
         split = pc.split_pattern(plain, " ")
         words = pc.dictionary_encode(split.flatten())
         codes = words.indices.to_numpy(zero_copy_only=False)
-        ids = [*self._ids(words.dictionary.to_pylist()), np.array([end], dtype=np.uint16)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ids = [*self._ids(words.dictionary.to_pylist()), array("H", [end]).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 2
         starts = np.cumsum(sizes) - sizes
         word_ends = np.asarray(split.offsets)[1:] - int(split.offsets[0].as_py())
         codes = np.insert(codes, word_ends, len(ids) - 1)
         counts = sizes[codes]
         ends = np.cumsum(counts)
-        flat = np.concatenate(ids)[np.repeat(starts[codes] - (ends - counts), counts) + np.arange(ends[-1])]
+        flat = np.frombuffer(b"".join(ids), dtype=np.uint16)[np.repeat(starts[codes] - (ends - counts), counts) + np.arange(ends[-1])]
         return flat, ends[word_ends + np.arange(len(texts))]
 
 
@@ -88,7 +92,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, end: int, id_column:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokenizer(tokenizer)
         for whole in batches:
-            for batch in text_slices(whole, "_text"):
+            for batch in text_slices(whole, "_text", ENCODED_BYTES):
                 ids, ends = words.encode(batch.column(3), end)
                 sizes = np.diff(ends, prepend=0)
                 offsets = pa.py_buffer(np.concatenate([[0], ends * 2]).astype(np.int32))
