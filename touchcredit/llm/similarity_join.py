@@ -235,11 +235,6 @@ def linked_groups(ids: np.ndarray, sets: list[np.ndarray], percent: int, known:
     return least[roots]
 
 
-def _with_texts(chosen: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add the texts of the chosen ids; their number grows with the corpus, so they are never broadcast."""
-    return rows.join(chosen.hint("merge"), "id")
-
-
 def _compared(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (id, root) that a signature tree finds in every group of members."""
     def compare(table: pa.Table) -> pa.Table:
@@ -315,17 +310,18 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
                    .repartitionById(parts, "part").mapInArrow(pair, "id long, root long, is_set boolean"), "candidates")
     clusters = _components(found.where(~F.col("is_set")))
     sizes = clusters.groupBy("label").agg(_groups(F.count(F.lit(1)), BLOCK).alias("blocks"), F.count(F.lit(1)).alias("members"))
-    clusters = stored(clusters.join(sizes, "label").select("id", F.col("label").alias("cluster"), "members", "blocks"),
-                      "clusters")
+    clusters = clusters.join(sizes, "label").select("id", F.col("label").alias("cluster"), "members", "blocks")
+    # Candidates grow in number with the corpus, so they are never broadcast to its texts.
+    clusters = stored(rows.join(clusters.hint("merge"), "id"), "candidate-texts")
     home = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     leads = F.pmod(F.xxhash64("id", F.lit(1)), F.col("members")) < LEADERS
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = clusters.withColumn("block", F.explode(F.when(leads, everywhere).otherwise(F.array(home)))) \
         .withColumn("chunk", F.lit(0)).withColumn("label", F.col("id"))
-    links = stored(_compared(_with_texts(first, rows), words, percent), "links")
+    links = stored(_compared(first, words, percent), "links")
     labels = _components(links)
 
-    large = clusters.where("blocks > 1").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    large = clusters.where("blocks > 1").drop("text").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     main = large.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("all"),
                                 F.max("n").alias("most")).where(F.col("most") < F.col("all")) \
@@ -336,7 +332,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
             .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         visiting = apart.where(F.col("label") != F.col("main")).withColumn("block", F.explode(everywhere)) \
             .withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(2)), F.col("chunks")).cast("int"))
-        more = _compared(_with_texts(at_home.unionByName(visiting), rows), words, percent)
+        both = at_home.unionByName(visiting).drop("members", "blocks")
+        more = _compared(clusters.where("blocks > 1").select("id", "text").join(both, "id"), words, percent)
         labels = _components(links.unionByName(stored(more, "more-links")))
     return found.where("is_set").groupBy("id").agg(F.max("root").alias("n_shingles")).join(labels, "id", "left") \
         .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("label", "id").alias("component_id"))
