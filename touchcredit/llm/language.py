@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -76,22 +77,26 @@ class LanguageModel:
     languages: list[str]
     pieces: dict[str, tuple[float, ...]]
     floor: tuple[float, ...]
-    longest: int
+    #: Beginnings of pieces; a stretch that is none of them starts no piece.
+    beginnings: frozenset[str]
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def word_log_likelihoods(self, word: str) -> np.ndarray:
         """log P(word) per language, summed over all segmentations."""
-        pieces, floor, size = self.pieces, self.floor, len(word)
+        pieces, floor, beginnings, size = self.pieces, self.floor, self.beginnings, len(word)
         sums = [[0.0] * len(floor) for _ in range(size + 1)]
         sums[0] = [1.0] * len(floor)
         for i in range(size):
             here = sums[i]
-            for j in range(i + 1, min(size, i + self.longest) + 1):
-                chances = pieces.get(word[i:j])
-                if chances is None:
-                    if j > i + 1:
-                        continue
+            for j in range(i + 1, size + 1):
+                stretch = word[i:j]
+                chances = pieces.get(stretch)
+                if chances is None and j == i + 1:
                     chances = floor
-                sums[j] = [s + h * p for s, h, p in zip(sums[j], here, chances)]
+                if chances is not None:
+                    sums[j] = [s + h * p for s, h, p in zip(sums[j], here, chances)]
+                if stretch not in beginnings:
+                    break
         return np.array([math.log(max(s, 1e-300)) for s in sums[size]])
 
 
@@ -103,7 +108,7 @@ def train_language_model(texts: Iterable[tuple[str, str]], pieces: Iterable[str]
     fitted = {language: fit_pieces(words[language], pieces) for language in sorted(words) if words[language]}
     used = {p for table in fitted.values() for p in table if p}
     return LanguageModel(list(fitted), {p: tuple(t.get(p, t[""]) for t in fitted.values()) for p in used},
-                         tuple(t[""] for t in fitted.values()), max(map(len, used), default=1))
+                         tuple(t[""] for t in fitted.values()), frozenset(p[:i] for p in used for i in range(1, len(p))))
 
 
 def learn_languages(labelled: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text",
@@ -115,16 +120,16 @@ def learn_languages(labelled: DataFrame, vocabulary: str, id_column: str = "doc_
 
 
 class _Scorer:
-    """Sums word scores of a text; scores of seen words lie in one table."""
+    """Sums word scores of a text; scores of up to ``limit`` seen words lie in one table."""
 
-    def __init__(self, model: LanguageModel, limit: int = 400_000):
+    def __init__(self, model: LanguageModel, limit: int = 300_000):
         self.model, self.limit = model, limit
         self.clear()
 
     def clear(self) -> None:
+        # Row 0, all zero, is for tokens without letters.
         self.table, self.used = np.zeros((1024, len(self.model.languages)), dtype=np.float32), 1
-        self.tokens = WordCache(self._token, 1 << 62)
-        self.words: dict[str, int] = {}
+        self.rows = WordCache(self._row, 1 << 62)
 
     def _add(self, scores: np.ndarray) -> int:
         if self.used == len(self.table):
@@ -133,23 +138,18 @@ class _Scorer:
         self.used += 1
         return self.used - 1
 
-    def _token(self, token: str) -> int:
-        """Row of the scores of a token; row 0, all zero, is for tokens without letters."""
-        words = letter_words(token)
-        if not words:
-            return 0
-        rows = []
-        for word in words:
-            if word not in self.words:
-                self.words[word] = self._add(self.model.word_log_likelihoods(word))
-            rows.append(self.words[word])
-        return rows[0] if len(rows) == 1 else self._add(self.table[rows].sum(axis=0))
+    def _row(self, token: str) -> int:
+        """Row of the scores of a token as it stands in a text, or of a word that starts with the mark."""
+        if token.startswith(WORD_START):
+            return self._add(self.model.word_log_likelihoods(token))
+        rows = [self.rows[word] for word in letter_words(token)]
+        return rows[0] if len(rows) == 1 else self._add(self.table[rows].sum(axis=0)) if rows else 0
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        tokens = (text or "").split()
-        if self.used > self.limit:
+        tokens = (text or "").replace(WORD_START, " ").split()
+        if len(self.rows) > self.limit:
             self.clear()
-        rows = np.fromiter(map(self.tokens.__getitem__, tokens), np.int64, len(tokens))
+        rows = np.fromiter(map(self.rows.__getitem__, tokens), np.int64, len(tokens))
         if not self.model.languages or not rows.any():
             return UNDETERMINED, 0.0
         totals = self.table[rows].sum(axis=0, dtype=np.float64)
@@ -157,6 +157,17 @@ class _Scorer:
         return self.model.languages[best], float(1 / np.exp(totals - totals[best]).sum())
 
 
+#: The scorer of the model that this process used last, so that its tasks share what it has seen.
+_last_scorer: dict[str, _Scorer] = {}
+
+
+def _scorer(model: LanguageModel) -> _Scorer:
+    if model.name not in _last_scorer:
+        _last_scorer.clear()
+        _last_scorer[model.name] = _Scorer(model)
+    return _last_scorer[model.name]
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
                        text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Most likely language of every text and its posterior: (id, lang_pred, score, *keep).
@@ -168,7 +179,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
     rows = documents.select(id_column, documents[text_column].alias("_text"), *keep)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = _Scorer(model)
+        score = _scorer(model)
         for batch in batches:
             found = [score(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
