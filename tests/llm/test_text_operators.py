@@ -164,7 +164,7 @@ def test_reworded_benchmark_items(spark, documents, empty):
 
 def test_line_rules(spark, empty):
     own = [" ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)) for i in range(20)]
-    shared = " ".join(f"common{chr(97 + k)}" for k in range(26)) * 3
+    shared = " ".join(f"common{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(70))
     rows = [(i, f"{text}\n{shared}", "h") for i, text in enumerate(own)] + [
         (50, f"{shared}\n" + " ".join(f"other{chr(97 + k)}" for k in range(10)), "h"), (51, None, "h"), (52, "a b c " * 30, None)]
     got = {r.doc_id: r for r in apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))

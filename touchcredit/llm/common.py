@@ -48,16 +48,19 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES):
 
 
 class WordCache(dict):
-    """Remembers a value per word; starts anew at ``limit`` words, so that memory stays bounded."""
+    """Remembers a value per word, of the last ``limit`` to ``2 * limit`` distinct words used."""
 
-    def __init__(self, compute, limit: int = 500_000):
+    def __init__(self, compute, limit: int = 250_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, word):
-        value = self.compute(word)
+        value = self.older.pop(word, None)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= 64:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value

@@ -120,39 +120,29 @@ def learn_languages(labelled: DataFrame, vocabulary: str, id_column: str = "doc_
 
 
 class _Scorer:
-    """Sums word scores of a text; scores of up to ``limit`` seen words lie in one table."""
-
-    def __init__(self, model: LanguageModel, limit: int = 300_000):
-        self.model, self.limit = model, limit
-        self.clear()
-
-    def clear(self) -> None:
-        # Row 0, all zero, is for tokens without letters.
-        self.table, self.used = np.zeros((1024, len(self.model.languages)), dtype=np.float32), 1
-        self.rows = WordCache(self._row, 1 << 62)
-
-    def _add(self, scores: np.ndarray) -> int:
-        if self.used == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[self.used] = scores
-        self.used += 1
-        return self.used - 1
-
-    def _row(self, token: str) -> int:
-        """Row of the scores of a token as it stands in a text, or of a word that starts with the mark."""
+    """Sums word scores of a text and remembers those of recent words, as packed 32-bit numbers."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.scores = WordCache(self._score)
+
+    def _score(self, token: str) -> bytes:
+        """Scores of a token as it stands in a text, or of a word that starts with the mark; all 0 without letters."""
         if token.startswith(WORD_START):
-            return self._add(self.model.word_log_likelihoods(token))
-        rows = [self.rows[word] for word in letter_words(token)]
-        return rows[0] if len(rows) == 1 else self._add(self.table[rows].sum(axis=0)) if rows else 0
+            return self.model.word_log_likelihoods(token).astype(np.float32).tobytes()
+        words = [self.scores[word] for word in letter_words(token)]
+        return words[0] if len(words) == 1 else self._sum(words).astype(np.float32).tobytes()
+
+    def _sum(self, scores: list[bytes]) -> np.ndarray:
+        table = np.frombuffer(b"".join(scores), dtype=np.float32)
+        return table.reshape(-1, len(self.model.languages)).sum(axis=0, dtype=np.float64)
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        tokens = (text or "").replace(WORD_START, " ").split()
-        if len(self.rows) > self.limit:
-            self.clear()
-        rows = np.fromiter(map(self.rows.__getitem__, tokens), np.int64, len(tokens))
-        if not self.model.languages or not rows.any():
+        if not self.model.languages or not text:
+            return UNDETERMINED, 0.0
+        totals = self._sum(list(map(self.scores.__getitem__, text.replace(WORD_START, " ").split())))
+        if not totals.any():
             return UNDETERMINED, 0.0
-        totals = self.table[rows].sum(axis=0, dtype=np.float64)
         best = int(totals.argmax())
         return self.model.languages[best], float(1 / np.exp(totals - totals[best]).sum())
 
