@@ -109,3 +109,16 @@ def test_fitted_credit_splits_each_conversion(spark, small_dir):
     with_views = outcomes.where("converted").join(views.select("user_key").distinct(), "user_key").count()
     assert abs(total - with_views) < 1e-6
     assert out.where(F.col("coefficient") < 0).count() == 0
+
+
+def test_credit_from_another_device_is_no_change(spark):
+    from touchcredit.jobs.identity import mart_changes
+
+    # Made-up rows: one login buys on two devices at the same moment, with the same channel.
+    kinds = ("user_id string, user_pseudo_id string, event_name string, event_timestamp long, traffic_source string, "
+             "traffic_medium string, campaign string")
+    old = spark.createDataFrame([("C1", "2.2", "purchase", 5, "a", "b", "c")], kinds)
+    new = old.unionByName(spark.createDataFrame([("C1", "1.1", "purchase", 5, "a", "b", "c"),
+                                                 ("C1", "3.3", "purchase", 5, "a", "b", "c")], kinds))
+    assert mart_changes(old, new).count() == 0
+    assert {r.change for r in mart_changes(old.limit(0), new).collect()} == {"new"}

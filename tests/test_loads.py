@@ -100,3 +100,21 @@ def test_gap_of_exactly_limit_does_not_split(spark):
     df = spark.createDataFrame(rows, "user_key string, event_timestamp long")
     got = sorted((r.user_key, r.n_events) for r in gap_sessions(df, 30).collect())
     assert got == [("a", 1), ("a", 2), ("b", 2)]
+
+
+def test_replacing_writes_leave_no_old_partitions(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from touchcredit.jobs.common import raw_events, stored_staged
+    from touchcredit.plans import tables
+
+    path = str(tmp_path / "staged")
+    staged = stored_staged(spark, small_dir)
+    dates = [r[0] for r in staged.select("event_date").distinct().orderBy("event_date").collect()]
+    tables.write_staged(staged, path)
+    # No raw rows are this old: the backfill leaves the two dates empty and the others alone.
+    raw = raw_events(spark, small_dir).where(F.col("event_date") > dates[-1])
+    after = tables.backfill_partitions(spark, path, raw, dates[0], dates[1])
+    assert after.count() == staged.where(~F.col("event_date").isin(dates[:2])).count()
+    tables.write_staged(staged.where(F.col("event_date") == dates[2]), path)
+    assert [r[0] for r in tables.read_staged_table(spark, path).select("event_date").distinct().collect()] == [dates[2]]

@@ -50,6 +50,10 @@ LINES = [
     (8, 'not json'),
     (9, '{"event_timestamp": 5} trailing'),
     (10, '{"user_pseudo_id": "9.9"}'),
+    (11, '{"event_timestamp": 5}{"event_timestamp": 6}'),
+    (12, '{"event_timestamp": 5}, {"event_timestamp": 6}'),
+    (13, '\t{"event_timestamp": 5}\r'),
+    (14, ''),
 ]
 
 
@@ -57,8 +61,8 @@ def test_every_line_is_parsed_or_rejected(spark):
     df = spark.createDataFrame([(o, None, 1, line) for o, line in LINES], schemas.FEED_LINE)
     parsed = {r.feed_offset: r for r in parsed_events(df).collect()}
     rejected = {r.feed_offset for r in rejected_lines(df).collect()}
-    assert set(parsed) == {0, 7}
-    assert rejected == {1, 2, 3, 4, 5, 6, 8, 9, 10}
+    assert set(parsed) == {0, 7, 13}
+    assert rejected == {1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 14}
     assert parsed[0].event_id == "9.9_1774829198398"
     assert parsed[7].traffic_source == "ré" and parsed[7].event_id is None
     assert parse_lines(df).where(F.col("_valid").isNull()).count() == 0

@@ -50,14 +50,21 @@ def shared_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Purchasers whose first- or last-click credit is new or differs between two loads."""
+    """Purchasers whose first- or last-click credit is new or differs between two loads.
+
+    Credit is the touch's event name, channel, campaign and time; which device
+    or login it came from does not count.
+    """
+    credit = ("event_name", "traffic_source", "traffic_medium", "campaign", "event_ts")
+
     def long(rows: DataFrame) -> DataFrame:
         a = attr.click_attribution(rows)
         return a.select("user_key", F.lit("first").alias("model"), F.col("first").alias("s")).unionByName(
             a.select("user_key", F.lit("last").alias("model"), F.col("last").alias("s")))
     old, new = long(old_rows).withColumnRenamed("s", "o"), long(new_rows).withColumnRenamed("s", "n")
     j = new.join(old, ["model", "user_key"], "left")
-    change = F.when(F.col("o").isNull(), F.lit("new")).when(~F.col("o").eqNullSafe(F.col("n")), F.lit("changed"))
+    differs = ~F.struct(*(F.col(f"o.{c}") for c in credit)).eqNullSafe(F.struct(*(F.col(f"n.{c}") for c in credit)))
+    change = F.when(F.col("o").isNull(), F.lit("new")).when(differs, F.lit("changed"))
     return j.select("model", "user_key", change.alias("change"),
                     F.col("o.traffic_source").alias("old_source"), F.col("o.traffic_medium").alias("old_medium"),
                     F.col("o.event_ts").alias("old_ts"), F.col("n.traffic_source").alias("new_source"),

@@ -71,11 +71,11 @@ def click_attribution(rows: DataFrame) -> DataFrame:
     The last touch may follow the purchase: the purchase itself or a later page
     view can win, and a NULL source is kept rather than skipped.
     """
-    r = touch_rows(rows).where(F.col("user_key").isNotNull())
-    touch = F.when(is_touch(), touch_struct())
+    # A purchase is a touch too, so no other event is needed to tell who buys.
+    r = touch_rows(rows.where(is_touch())).where(F.col("user_key").isNotNull())
     return (r.groupBy("user_key")
             .agg(F.max(is_purchase().cast("int")).alias("_buys"),
-                 F.min(touch).alias("first"), F.max(touch).alias("last"))
+                 F.min(touch_struct()).alias("first"), F.max(touch_struct()).alias("last"))
             .where(F.col("_buys") == 1)
             .drop("_buys"))
 

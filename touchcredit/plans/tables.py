@@ -18,8 +18,9 @@ from touchcredit.operators.staging import stage_events
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+                mode: str = "overwrite", only_partitions: bool = False) -> None:
+    """Write a table; an overwrite replaces all of it, or only the partitions that ``df`` has."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -59,8 +60,8 @@ def filter_new_rows(df: DataFrame, mark, col: str) -> DataFrame:
     return df.where(F.col(col) > F.lit(mark))
 
 
-def write_staged(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    write_table(df.select(*schemas.STAGED_COLUMNS), path, ["event_date"], mode)
+def write_staged(df: DataFrame, path: str, mode: str = "overwrite", only_partitions: bool = False) -> None:
+    write_table(df.select(*schemas.STAGED_COLUMNS), path, ["event_date"], mode, only_partitions)
 
 
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
@@ -91,12 +92,16 @@ def backfill_partitions(spark: SparkSession, target_path: str, raw: DataFrame,
     Target rows dated in the range are replaced whatever their time, with no
     high-water mark; partitions outside the range are not rewritten (dynamic
     partition overwrite).  Running it twice gives the same table.  A date in
-    the range for which the raw export has no rows at all keeps its old
-    partition, because this job never deletes folders it did not create.
+    the range for which the raw export has no rows is left without rows.
     """
-    restaged = stage_events(raw.where(F.col("event_date").between(F.lit(start), F.lit(end))))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_staged(restaged, target_path, "overwrite")
+    in_range = F.col("event_date").between(F.lit(start), F.lit(end))
+    restaged = stage_events(raw.where(in_range))
+    stored = read_staged_table(spark, target_path).where(in_range).select("event_date").distinct()
+    emptied = [r[0] for r in stored.join(restaged.select("event_date").distinct(), "event_date", "left_anti").collect()]
+    write_staged(restaged, target_path, "overwrite", only_partitions=True)
+    columns = [c for c in schemas.STAGED_COLUMNS if c != "event_date"]
+    for date in emptied:
+        write_table(restaged.select(*columns).limit(0), f"{target_path}/event_date={date}")
     return read_staged_table(spark, target_path)
 
 

@@ -46,11 +46,21 @@ def _json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(_field(v, name))
 
 
-def line_is_valid(v: Column, line: Column) -> Column:
-    """True for a line holding exactly one JSON object whose listed fields have their types."""
-    whole_object = (v.isNotNull()
-                    & F.ltrim(line).startswith("{") & F.rtrim(line).endswith("}")
-                    & F.try_variant_get(v, "$", "map<string,variant>").isNotNull())
+def line_value(line: Column) -> Column:
+    """The JSON value of a line that holds exactly one, else null.
+
+    The parser ignores what follows a complete value, so the line is put into a
+    list and into an object: only a single value fits both.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone & held.isNotNull(), F.try_variant_get(held, "$.v", "variant"))
+
+
+def line_is_valid(v: Column) -> Column:
+    """True for the value of a line that is an object whose listed fields have their types."""
+    whole_object = v.isNotNull() & F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     ok = whole_object & _json_type(v, "event_timestamp").isin(*INTEGER_TYPES)
     for name in INTEGER_FIELDS:
         if name != "event_timestamp":
@@ -64,12 +74,12 @@ def line_is_valid(v: Column, line: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``_valid`` and the decoded event columns to feed rows (works on streams and tables)."""
-    v = F.try_parse_json(F.col("line"))
+    v = line_value(F.col("line"))
     with_v = lines.select("feed_offset", "batch_no", "line", v.alias("_v"))
     decoded = [F.variant_get(F.col("_v"), f"$.{k}", "string").alias(k) for k in STRING_FIELDS]
     decoded += [F.try_variant_get(F.col("_v"), f"$.{k}", "bigint").alias(k) for k in INTEGER_FIELDS]
     return with_v.select("feed_offset", "batch_no", "line",
-                         line_is_valid(F.col("_v"), F.col("line")).alias("_valid"), *decoded)
+                         line_is_valid(F.col("_v")).alias("_valid"), *decoded)
 
 
 def parsed_events(lines: DataFrame) -> DataFrame:

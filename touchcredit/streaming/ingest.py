@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.streaming.feed import as_staged, parsed_events, read_deliveries, rejected_lines
+from touchcredit.plans.tables import table_exists
 from touchcredit.streaming.settings import CURRENT_WATERMARK, session_settings
 
 WATERMARK = "1 hour"
@@ -120,10 +121,9 @@ class _LateRowWriter:
         self.spark = spark
         self.newest: int | None = None
         self.last_batch = -1
-        try:
-            last = (spark.read.parquet(self.marks).orderBy(F.col("batch_id").desc()).limit(1).collect())
-        except Exception:
-            last = []
+        last = []
+        if table_exists(spark, self.marks):
+            last = spark.read.parquet(self.marks).orderBy(F.col("batch_id").desc()).limit(1).collect()
         if last:
             self.newest, self.last_batch = last[0]["newest"], last[0]["batch_id"]
 
