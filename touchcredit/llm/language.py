@@ -84,8 +84,7 @@ class LanguageModel:
     def word_log_likelihoods(self, word: str) -> np.ndarray:
         """log P(word) per language, summed over all segmentations."""
         pieces, floor, beginnings, size = self.pieces, self.floor, self.beginnings, len(word)
-        sums = [[0.0] * len(floor) for _ in range(size + 1)]
-        sums[0] = [1.0] * len(floor)
+        sums: list[list[float] | None] = [[1.0] * len(floor)] + [None] * size
         for i in range(size):
             here = sums[i]
             for j in range(i + 1, size + 1):
@@ -94,7 +93,9 @@ class LanguageModel:
                 if chances is None and j == i + 1:
                     chances = floor
                 if chances is not None:
-                    sums[j] = [s + h * p for s, h, p in zip(sums[j], here, chances)]
+                    so_far = sums[j]
+                    sums[j] = [h * p for h, p in zip(here, chances)] if so_far is None \
+                        else [s + h * p for s, h, p in zip(so_far, here, chances)]
                 if stretch not in beginnings:
                     break
         return np.array([math.log(max(s, 1e-300)) for s in sums[size]])
@@ -124,7 +125,7 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.scores = WordCache(self._score)
+        self.scores = WordCache(self._score, 400_000)
 
     def _score(self, token: str) -> bytes:
         """Scores of a token as it stands in a text, or of a word that starts with the mark; all 0 without letters."""
