@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 
 from touchcredit import schemas
 from touchcredit.jobs.common import (
-    FLATTEN_SELECT, RAW_TABLE, TOUCH_ORDER_DESC_SQL, TOUCH_ORDER_SQL, staged_from_raw, staged_rows_sql,
-    stored_staged,
+    FEED_TABLE, FLATTEN_SELECT, PARSED_FEED_SQL, RAW_TABLE, TOUCH_ORDER_DESC_SQL, TOUCH_ORDER_SQL, raw_events,
+    staged_from_raw, staged_rows_sql, stored_staged,
 )
 from touchcredit.jobs.marts import click_select_sql, sequence_select_sql
+from touchcredit.jobs.quality import DEDUPE_ORDER_SQL
+from touchcredit.jobs.reports import REPORT_START
+from touchcredit.operators.quality import clean_channels
+from touchcredit.operators.reports import dashboard_panels
+from touchcredit.operators.staging import stage_with_address_tags
 from touchcredit.plans import tables
-from touchcredit.plans.build import batch_build
+from touchcredit.plans.build import BuildResult, batch_build, joined_marts, write_marts
 from touchcredit.session import new_run_dir
-from touchcredit.sources import scan_event_shards, table_path
+from touchcredit.sources import read_feed, scan_event_shards, table_path
+from touchcredit.streaming.feed import as_staged, parsed_events
 
 # The month of shards an incremental staging run reads.
 LOAD_START, LOAD_END = "20260301", "20260331"
@@ -99,7 +105,46 @@ def attribution_batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.both_marts()
 
 
-# Reference SQL (DuckDB) over views ga_events and staged_events.
+def _live_build(spark: SparkSession, data_dir: str, run: str) -> BuildResult:
+    """The batch build with the feed's events, which are stored in a folder of their own first."""
+    target = _copy_stored_staged(spark, data_dir, run)
+    streamed = f"{run}/streamed_events"
+    tables.write_staged(as_staged(parsed_events(read_feed(spark, table_path(data_dir, FEED_TABLE)))), streamed)
+    return batch_build(spark, _month_of_shards(spark, data_dir), target, run, streamed)
+
+
+def live_batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole build over batch and live events, so that live purchases earn credit."""
+    return _live_build(spark, data_dir, new_run_dir(spark, "live_batch_build")).both_marts()
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store both marts once, then replace the dashboard's panels from them."""
+    run = new_run_dir(spark, "dashboard_refresh")
+    build = _live_build(spark, data_dir, run)
+    return tables.materialize(dashboard_panels(build.first_mart, build.last_mart, REPORT_START), f"{run}/dashboard_panels")
+
+
+def skipped_event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the shards day by day, then add the late rows that those loads skip; returns the added rows."""
+    target = _copy_stored_staged(spark, data_dir, new_run_dir(spark, "skipped_event_recovery"))
+    return tables.recover_skipped(spark, target, tables.load_daily_shards(spark, target, raw_events(spark, data_dir)))
+
+
+def utm_channel_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the staged table, with missing channels taken from the campaign tags of page addresses."""
+    staged = stage_with_address_tags(raw_events(spark, data_dir))
+    return tables.materialize(staged, f"{new_run_dir(spark, 'utm_channel_fill')}/staged_events", ["event_date"])
+
+
+def channel_cleanup_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the staged table with cleaned channel spellings and rebuild both marts on it."""
+    run = new_run_dir(spark, "channel_cleanup_apply")
+    cleaned = tables.materialize(clean_channels(staged_from_raw(spark, data_dir)), f"{run}/staged_events", ["event_date"])
+    return joined_marts(*write_marts(cleaned, run))
+
+
+# Reference SQL (DuckDB) over views ga_events, staged_events and event_feed.
 
 _COLS = ", ".join(schemas.STAGED_COLUMNS)
 
@@ -140,11 +185,93 @@ SELECT * FROM run2 WHERE event_ts > (SELECT max(event_ts) FROM run1)
 """
 
 
-BATCH_BUILD_SQL = staged_rows_sql(_LOADED_SQL) + f"""
+_MARTS_SQL = f"""
 , first_mart AS ({click_select_sql("first", TOUCH_ORDER_SQL)})
 , last_mart AS ({click_select_sql("last", TOUCH_ORDER_DESC_SQL)})
+"""
+
+_BOTH_MARTS_SQL = _MARTS_SQL + """
 SELECT f.user_key, f.event_name AS first_event_name, f.first_click_source, f.first_click_medium,
        f.first_click_campaign, f.first_click_ts, l.event_name AS last_event_name, l.last_click_source,
        l.last_click_medium, l.last_click_campaign, l.last_click_ts
 FROM first_mart f JOIN last_mart l USING (user_key)
 """
+
+BATCH_BUILD_SQL = staged_rows_sql(_LOADED_SQL) + _BOTH_MARTS_SQL
+
+_WITH_LIVE_SQL = _LOADED_SQL + f"""
+  UNION ALL
+  SELECT * FROM ({PARSED_FEED_SQL}
+    SELECT event_date, event_timestamp, user_id, user_pseudo_id, event_name, traffic_source, traffic_medium,
+           campaign, event_value, NULL, NULL, event_id FROM parsed)
+"""
+
+LIVE_BUILD_SQL = staged_rows_sql(_WITH_LIVE_SQL) + _BOTH_MARTS_SQL
+
+DASHBOARD_SQL = staged_rows_sql(_WITH_LIVE_SQL) + _MARTS_SQL + f"""
+, clicks AS (
+  SELECT CAST(first_click_ts AS DATE) AS day, coalesce(first_click_source, '(unknown)') AS source,
+         coalesce(first_click_medium, '') AS medium, 1 AS f, 0 AS l FROM first_mart
+  UNION ALL
+  SELECT CAST(last_click_ts AS DATE), coalesce(last_click_source, '(unknown)'), coalesce(last_click_medium, ''), 0, 1
+  FROM last_mart
+), series AS (
+  SELECT w AS window_days, CAST(DATE '{REPORT_START}' + CAST(i AS INT) AS DATE) AS day,
+         (SELECT coalesce(sum(f), 0) FROM clicks c WHERE c.day = DATE '{REPORT_START}' + CAST(i AS INT)) AS first_count,
+         (SELECT coalesce(sum(l), 0) FROM clicks c WHERE c.day = DATE '{REPORT_START}' + CAST(i AS INT)) AS last_count
+  FROM (VALUES (7), (14), (30)) v(w), range(30) r(i) WHERE i < w
+), channels AS (
+  SELECT source, medium, sum(f) AS first_count, sum(l) AS last_count FROM clicks WHERE day >= DATE '{REPORT_START}'
+  GROUP BY ALL ORDER BY count(*) DESC, source, medium LIMIT 25
+)
+SELECT 'series', window_days, day, NULL, NULL, CAST(first_count AS BIGINT), CAST(last_count AS BIGINT) FROM series
+UNION ALL
+SELECT 'totals', window_days, NULL, NULL, NULL, CAST(sum(first_count) AS BIGINT), CAST(sum(last_count) AS BIGINT)
+FROM series GROUP BY window_days
+UNION ALL
+SELECT 'channels', NULL, NULL, source, medium, CAST(first_count AS BIGINT), CAST(last_count AS BIGINT) FROM channels
+"""
+
+RECOVERY_SQL = f"""
+WITH s AS ({FLATTEN_SELECT}), marks AS (
+  SELECT event_date, greatest((SELECT max(event_timestamp) FROM staged_events), max(max(event_timestamp)) OVER (
+           ORDER BY event_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS mark
+  FROM s GROUP BY event_date
+), judged AS (
+  SELECT s.*, coalesce(event_timestamp <= mark, false) AS skipped FROM s JOIN marks USING (event_date)
+), missing AS (
+  SELECT {_COLS} FROM judged WHERE skipped AND (event_id IS NULL OR event_id NOT IN (
+    SELECT event_id FROM staged_events WHERE event_id IS NOT NULL
+    UNION ALL SELECT event_id FROM judged WHERE NOT skipped AND event_id IS NOT NULL))
+)
+SELECT * FROM missing WHERE event_id IS NULL
+UNION ALL
+SELECT * FROM (SELECT * FROM missing WHERE event_id IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {DEDUPE_ORDER_SQL}) = 1)
+"""
+
+
+def _address_tag_sql(name: str) -> str:
+    written = f"list_filter(tags, lambda x: x[1] = '{name}')[1][2]"
+    return f"""CASE WHEN {written} <> '' THEN
+      CASE WHEN regexp_matches({written}, '%([^0-9A-Fa-f]|.[^0-9A-Fa-f]|.?$)') THEN {written}
+           ELSE url_decode(replace({written}, '+', ' ')) END END"""
+
+
+CHANNEL_FILL_SQL = f"""
+WITH addresses AS (
+  SELECT *, split_part(list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value, '#', 1) AS address
+  FROM ga_events
+), tagged AS (
+  SELECT *, list_transform(string_split(substr(address, strpos(address, '?') + 1), '&'),
+                           lambda x: [split_part(x, '=', 1), substr(x, length(split_part(x, '=', 1)) + 2)]) AS tags
+  FROM addresses
+), s AS ({FLATTEN_SELECT.replace("AS event_id", "AS event_id, tags").replace("FROM ga_events", "FROM tagged")}
+), t AS (SELECT *, coalesce(traffic_source, traffic_medium, campaign) IS NULL AS bare FROM s)
+SELECT event_date, event_timestamp, user_id, user_pseudo_id, event_name,
+       CASE WHEN bare THEN {_address_tag_sql("utm_source")} ELSE traffic_source END AS traffic_source,
+       CASE WHEN bare THEN {_address_tag_sql("utm_medium")} ELSE traffic_medium END AS traffic_medium,
+       CASE WHEN bare THEN {_address_tag_sql("utm_campaign")} ELSE campaign END AS campaign,
+       event_value, event_bundle_sequence_id, event_previous_timestamp, event_id
+FROM t
+"""

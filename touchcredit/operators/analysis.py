@@ -159,12 +159,16 @@ def conversion_paths(rows: DataFrame, lookback_days: int | None = 30, bucket: in
     return segments.groupBy("user_key").agg(spell(F.struct("b", "seg"), "seg").alias("path"))
 
 
+def ranked_paths(paths: DataFrame, by: str, top_n: int) -> DataFrame:
+    """The ``top_n`` rows with the greatest ``by``, ties by path in binary order, ranked without gaps."""
+    order = [F.col(by).desc(), F.col("path").cast("binary").asc()]
+    return paths.orderBy(*order).limit(top_n) \
+        .select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), *paths.columns)
+
+
 def top_paths(paths: DataFrame, top_n: int = 20) -> DataFrame:
-    """The ``top_n`` paths by purchasers, ties by path in binary order, ranked without gaps."""
-    counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("purchasers"))
-    w = Window.orderBy(F.col("purchasers").desc(), F.col("path").cast("binary").asc())
-    return (counts.orderBy(F.col("purchasers").desc(), F.col("path").cast("binary").asc()).limit(top_n)
-            .select(F.row_number().over(w).cast("bigint").alias("rank"), "path", "purchasers"))
+    """The ``top_n`` paths by purchasers."""
+    return ranked_paths(paths.groupBy("path").agg(F.count(F.lit(1)).alias("purchasers")), "purchasers", top_n)
 
 
 def channel_touch_counts(staged: DataFrame, share: float = 0.01) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit import schemas
+from touchcredit.session import stored
 
 
 def audit_unique(staged: DataFrame, key: str = "event_id") -> DataFrame:
@@ -94,10 +95,15 @@ def shard_lateness(raw: DataFrame) -> DataFrame:
 
 
 def canonical_text(s: str | None) -> str | None:
-    """NFKC form, outer white space removed, inner runs made one space, case-folded."""
-    if s is None:
-        return None
-    return " ".join(unicodedata.normalize("NFKC", s).split()).casefold()
+    """NFKC form, outer white space removed, inner runs made one space, case-folded.
+
+    Case folding can undo the normal form of a few letters, so the steps are
+    repeated until the text stays as it is.
+    """
+    before = None
+    while s != before:
+        before, s = s, " ".join(unicodedata.normalize("NFKC", s).split()).casefold()
+    return s
 
 
 @F.pandas_udf(T.StringType())
@@ -115,3 +121,18 @@ def channel_value_variants(staged: DataFrame) -> DataFrame:
               .groupBy(F.col("traffic_source").alias("source_raw"))
               .agg(F.count(F.lit(1)).alias("rows")))
     return counts.select("source_raw", canonical_channel("source_raw").alias("canonical"), "rows")
+
+
+def clean_channels(staged: DataFrame) -> DataFrame:
+    """Staged rows with every source and medium in its canonical form.
+
+    Only the spellings that change go through Python, once each, and into the
+    table that is joined back; NULL stays NULL.
+    """
+    spellings = staged.select(F.explode(F.array("traffic_source", "traffic_medium")).alias("raw")) \
+        .where(F.col("raw").isNotNull()).distinct().select("raw", canonical_channel("raw").alias("clean"))
+    changed = stored(spellings, "channel-spellings").where(F.col("raw") != F.col("clean"))
+    for name in ("traffic_source", "traffic_medium"):
+        staged = staged.join(changed.select(F.col("raw").alias(name), F.col("clean").alias(f"_{name}")), name, "left") \
+            .withColumn(name, F.coalesce(f"_{name}", name)).drop(f"_{name}")
+    return staged.select(*schemas.STAGED_COLUMNS)

@@ -90,6 +90,23 @@ def top_channels(channel_counts: DataFrame, top_n: int = 25) -> DataFrame:
     return channel_counts.orderBy(total.desc(), F.col("source").asc(), F.col("medium").asc()).limit(top_n)
 
 
+def dashboard_panels(first_mart: DataFrame, last_mart: DataFrame, start, windows: tuple[int, ...] = (7, 14, 30),
+                     top_n: int = 25) -> DataFrame:
+    """The daily series and totals of every window length, and the top channels, one row per figure.
+
+    ``panel`` names what a row belongs to; columns that a panel does not use are NULL.
+    """
+    daily = daily_first_last_series(first_mart, last_mart, start, max(windows))
+    series = daily.select("*", F.explode(F.array(*map(F.lit, windows))).alias("window_days")) \
+        .where(F.datediff("day", _date(start)) < F.col("window_days"))
+    totals = series.groupBy("window_days").agg(F.sum("first_count").alias("first_count"),
+                                               F.sum("last_count").alias("last_count"))
+    channels = top_channels(channel_first_last_counts(first_mart, last_mart, start), top_n)
+    named = [f.withColumn("panel", F.lit(n)) for n, f in (("series", series), ("totals", totals), ("channels", channels))]
+    return named[0].unionByName(named[1], allowMissingColumns=True).unionByName(named[2], allowMissingColumns=True) \
+        .select("panel", "window_days", "day", "source", "medium", "first_count", "last_count")
+
+
 def campaign_first_last_counts(first_mart: DataFrame, last_mart: DataFrame, start) -> DataFrame:
     """Purchasers per exact campaign (NULL is one group) by first and last click since ``start``."""
     f = (_since(first_mart, "first_click_ts", start)

@@ -46,36 +46,58 @@ def _pieces(df: DataFrame, key: str, order: Sequence[str], n_pieces: int | None)
     return ranged.withColumn(PIECE, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def ordered_within(df: DataFrame, key: str, order: Sequence[str], *, number: str | None = None,
-                   lead: Sequence[str] = (), lag: Sequence[str] = (),
-                   n_pieces: int | None = None) -> DataFrame:
+def ordered_within(df: DataFrame, key: str, order: Sequence[str], *, n_pieces: int | None = None,
+                   **wanted) -> DataFrame:
     """Add per-key order information, computed without one task per key.
 
     ``order`` columns sort ascending with NULLs first; rows equal in all of them
-    are interchangeable.  NULL keys form one group.  Adds ``number`` (1-based
-    position), ``lead_<c>`` (value of ``c`` on the next row, NULL on the last)
-    and ``lag_<c>`` (value on the previous row).
+    are interchangeable.  NULL keys form one group.  ``wanted`` names the
+    columns to add, see ``_within``.
     """
-    pieces = _pieces(df, key, order, n_pieces)
-    ordering = [F.col(c).asc_nulls_first() for c in order] + [F.col(TIE)]
-    w = Window.partitionBy(PIECE, KEY_NULL, KEY_VAL).orderBy(*ordering)
+    return _within(_pieces(df, key, order, n_pieces), order, **wanted).drop(PIECE, TIE, KEY_NULL, KEY_VAL)
+
+
+def _within(pieces: DataFrame, order: Sequence[str], *, number: str | None = None, lead: Sequence[str] = (),
+            lag: Sequence[str] = (), following: Sequence[str] = (), preceding: Sequence[str] = ()) -> DataFrame:
+    """Order information for rows that ``_pieces`` has dealt out.
+
+    Adds ``number`` (1-based position), ``lead_<c>`` (value of ``c`` on the next
+    row, NULL on the last), ``lag_<c>`` (value on the previous row),
+    ``following_<c>`` (first value that is not NULL from this row on) and
+    ``preceding_<c>`` (last value that is not NULL up to this row).
+    """
+    w = Window.partitionBy(PIECE, KEY_NULL, KEY_VAL).orderBy(*[F.col(c).asc_nulls_first() for c in order], TIE)
+    # A running value over the reverse order costs one step a row; a frame up to the end would be quadratic.
+    back = Window.partitionBy(PIECE, KEY_NULL, KEY_VAL) \
+        .orderBy(*[F.col(c).desc_nulls_last() for c in order], F.col(TIE).desc())
+    running = (Window.unboundedPreceding, Window.currentRow)
     local = pieces.select(
         "*", F.row_number().over(w).alias("_local_rn"),
         *[F.lead(c).over(w).alias(f"_local_lead_{c}") for c in lead],
-        *[F.lag(c).over(w).alias(f"_local_lag_{c}") for c in lag])
+        *[F.lag(c).over(w).alias(f"_local_lag_{c}") for c in lag],
+        *[F.last(c, ignorenulls=True).over(w.rowsBetween(*running)).alias(f"_local_preceding_{c}") for c in preceding],
+        *[F.last(c, ignorenulls=True).over(back.rowsBetween(*running)).alias(f"_local_following_{c}")
+          for c in following])
 
     order_struct = F.struct(*[F.col(c) for c in order], F.col(TIE))
+    filled = lambda c: F.when(F.col(c).isNotNull(), F.struct(order_struct.alias("o"), F.col(c)))
     summary = pieces.groupBy(PIECE, KEY_NULL, KEY_VAL).agg(
         F.count(F.lit(1)).alias("_piece_rows"),
         F.min(F.struct(order_struct.alias("o"), *[F.col(c) for c in lead])).alias("_piece_first"),
-        F.max(F.struct(order_struct.alias("o"), *[F.col(c) for c in lag])).alias("_piece_last"))
+        F.max(F.struct(order_struct.alias("o"), *[F.col(c) for c in lag])).alias("_piece_last"),
+        *[F.max(filled(c)).alias(f"_last_{c}") for c in preceding],
+        *[F.min(filled(c)).alias(f"_first_{c}") for c in following])
     ws = Window.partitionBy(KEY_NULL, KEY_VAL).orderBy(PIECE)
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(KEY_NULL, KEY_VAL).orderBy(F.col(PIECE).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         PIECE, KEY_NULL, KEY_VAL, "_piece_rows",
-        F.coalesce(F.sum("_piece_rows").over(ws.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
+        F.coalesce(F.sum("_piece_rows").over(before), F.lit(0)).alias("_offset"),
         F.lead("_piece_first").over(ws).alias("_next_first"),
-        F.lag("_piece_last").over(ws).alias("_prev_last"))
+        F.lag("_piece_last").over(ws).alias("_prev_last"),
+        *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carried_preceding_{c}") for c in preceding],
+        *[F.last(f"_first_{c}", ignorenulls=True).over(after).alias(f"_carried_following_{c}") for c in following])
 
     joined = local.join(carry, [PIECE, KEY_NULL, KEY_VAL], "inner")
     extra = []
@@ -87,7 +109,10 @@ def ordered_within(df: DataFrame, key: str, order: Sequence[str], *, number: str
     for c in lag:
         extra.append(F.when(F.col("_local_rn") == 1, F.col("_prev_last")[c])
                      .otherwise(F.col(f"_local_lag_{c}")).alias(f"lag_{c}"))
-    return joined.select(*df.columns, *extra)
+    for side, columns in (("following", following), ("preceding", preceding)):
+        extra += [F.coalesce(F.col(f"_local_{side}_{c}"), F.col(f"_carried_{side}_{c}")[c]).alias(f"{side}_{c}")
+                  for c in columns]
+    return joined.select(*pieces.columns, *extra)
 
 
 def event_sequence(staged: DataFrame) -> DataFrame:
@@ -133,3 +158,15 @@ def gap_sessions(rows: DataFrame, gap_minutes_limit: int = 30, key_col: str = "u
                     F.timestamp_micros("t").alias("session_start"),
                     F.timestamp_micros(F.coalesce(F.col("lead_prev_end"), F.col("t_max"))).alias("session_end"),
                     (F.coalesce(F.col("lead_rn"), F.col("n") + 1) - F.col("rn")).cast("long").alias("n_events")))
+
+
+def session_rows(rows: DataFrame, gap_minutes_limit: int = 30) -> DataFrame:
+    """Rows with an identity, each with the ``session_start`` (microseconds) of its session.
+
+    Rows need ``user_key`` and ``t`` (microseconds); sessions are those of ``gap_sessions``.
+    """
+    pieces = _pieces(rows.where(F.col("user_key").isNotNull()), "user_key", ["t"], None)
+    gaps = _within(pieces, ["t"], lag=["t"])
+    new = F.col("lag_t").isNull() | (F.col("t") - F.col("lag_t") > gap_minutes_limit * 60_000_000)
+    return _within(gaps.withColumn("start", F.when(new, F.col("t"))), ["t"], preceding=["start"]) \
+        .select(*rows.columns, F.col("preceding_start").alias("session_start"))

@@ -35,16 +35,42 @@ def staged_projection() -> list[Column]:
     return [cols[c].alias(c) for c in schemas.STAGED_COLUMNS]
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
+def stage_events(raw: DataFrame, *more: Column | str) -> DataFrame:
     """One flat staged row per raw row, copies kept.
 
     Source, medium and campaign are the ``string_value`` of the matching
     parameter; the order value is the ``int_value`` of ``value`` only (a double
     or string never fills it).  A row holding one of these keys twice fails the
-    job; ``stage_with_quarantine`` sets such rows aside instead.
+    job; ``stage_with_quarantine`` sets such rows aside instead.  ``more`` names
+    raw columns to keep beside the staged ones.
     """
     keys = tuple(key for _, key, _ in LOOKUPS)
-    return raw.select("*", event_param_map(keys).alias("_lookups")).select(*staged_projection())
+    return raw.select("*", event_param_map(keys).alias("_lookups")).select(*staged_projection(), *more)
+
+
+def page_address_tag(address: Column, name: str) -> Column:
+    """The decoded value of a query parameter of a page address, NULL when absent or empty.
+
+    The first parameter of that exact name counts.  A value with broken escapes,
+    or whose bytes are not UTF-8, stays as written.
+    """
+    query = F.regexp_extract(F.substring_index(address, "#", 1), r"(?s)\?(.*)$", 1)
+    written = F.regexp_extract(query, f"(?s)^(?:.*?&)??{name}(?:=([^&]*))?(?:&|$)", 1)
+    decoded = F.try_url_decode(written)
+    # The decoder puts U+FFFD in place of bytes that are not UTF-8.
+    lost = F.regexp_count(decoded, F.lit("\ufffd")) > F.regexp_count(written, F.lit("\ufffd|(?i:%EF%BF%BD)"))
+    broken = written.rlike("%(?![0-9A-Fa-f]{2})") | decoded.isNull() | lost
+    return F.when(written != "", F.when(broken, written).otherwise(decoded))
+
+
+def stage_with_address_tags(raw: DataFrame) -> DataFrame:
+    """Staged rows; those without any channel take it from the campaign tags of their page address."""
+    entry = F.get(F.filter("event_params", lambda p: p["key"] == F.lit("page_location")), F.lit(0))
+    staged = stage_events(raw, entry["value"]["string_value"].alias("_address"))
+    tags = {"traffic_source": "utm_source", "traffic_medium": "utm_medium", "campaign": "utm_campaign"}
+    bare = F.coalesce(*tags).isNull()
+    return staged.withColumns({c: F.when(bare, page_address_tag(F.col("_address"), tag)).otherwise(F.col(c))
+                               for c, tag in tags.items()}).select(*schemas.STAGED_COLUMNS)
 
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

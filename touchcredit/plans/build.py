@@ -10,12 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchcredit.operators import attribution as attr
 from touchcredit.operators import quality as q
 from touchcredit.operators.sequence import event_sequence
-from touchcredit.plans.tables import incremental_stage, materialize
+from touchcredit.plans.tables import incremental_stage, materialize, read_staged_table
 
 
 @dataclass
@@ -28,32 +27,39 @@ class BuildResult:
     missing_ids: DataFrame
 
     def both_marts(self) -> DataFrame:
-        """Both marts joined on ``user_key``, one row per purchaser."""
-        first = self.first_mart.withColumnRenamed("event_name", "first_event_name")
-        last = self.last_mart.withColumnRenamed("event_name", "last_event_name")
-        return first.join(last, "user_key", "inner")
+        return joined_marts(self.first_mart, self.last_mart)
 
 
-def batch_build(spark: SparkSession, raw: DataFrame, staged_path: str, out_dir: str) -> BuildResult:
+def write_marts(rows: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the first- and last-click marts under ``out_dir`` from staged or sequence rows."""
+    attributed = materialize(attr.click_attribution(rows), f"{out_dir}/click_attribution")
+    return (materialize(attr.first_click_mart(attributed), f"{out_dir}/mart_attribution_first"),
+            materialize(attr.last_click_mart(attributed), f"{out_dir}/mart_attribution_last"))
+
+
+def joined_marts(first: DataFrame, last: DataFrame) -> DataFrame:
+    """Both marts joined on ``user_key``, one row per purchaser."""
+    return first.withColumnRenamed("event_name", "first_event_name") \
+        .join(last.withColumnRenamed("event_name", "last_event_name"), "user_key")
+
+
+def batch_build(spark: SparkSession, raw: DataFrame, staged_path: str, out_dir: str,
+                streamed_path: str | None = None) -> BuildResult:
     """Run the build over the raw shards in ``raw`` into the staged table at ``staged_path``.
 
+    ``streamed_path`` may name the folder of a live ingest: its rows join the
+    sequence, the marts and the audits, but never decide which batch rows load.
+
     Tables written under ``out_dir``: ``event_sequence``, ``click_attribution``,
     ``mart_attribution_first``, ``mart_attribution_last`` (all replaced) and the
     audit results ``audit_unique_event_id`` and ``audit_not_null_event_id``.
     Audit failures are reported in those tables and never stop the build.
     """
     staged = incremental_stage(spark, staged_path, raw)
+    if streamed_path:
+        staged = staged.unionByName(read_staged_table(spark, streamed_path))
     seq = materialize(event_sequence(staged), f"{out_dir}/event_sequence")
-    attributed = materialize(attr.click_attribution(seq), f"{out_dir}/click_attribution")
-    first = materialize(attr.first_click_mart(attributed), f"{out_dir}/mart_attribution_first")
-    last = materialize(attr.last_click_mart(attributed), f"{out_dir}/mart_attribution_last")
+    first, last = write_marts(seq, out_dir)
     dup = materialize(q.audit_unique(staged), f"{out_dir}/audit_unique_event_id")
     missing = materialize(q.audit_not_null(staged), f"{out_dir}/audit_not_null_event_id")
     return BuildResult(staged, seq, first, last, dup, missing)
-
-
-def audit_counts(result: BuildResult) -> dict[str, int]:
-    """Failing-row counts of both audits, for the build log."""
-    row = (result.duplicate_ids.agg(F.count(F.lit(1)).alias("n")).first()["n"],
-           result.missing_ids.agg(F.count(F.lit(1)).alias("n")).first()["n"])
-    return {"duplicate_event_ids": int(row[0]), "null_event_ids": int(row[1])}

@@ -8,13 +8,15 @@ append is recovered by a full refresh of the affected table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit import schemas
+from touchcredit.operators.quality import dedupe_events
 from touchcredit.operators.sequence import event_sequence
 from touchcredit.operators.staging import stage_events
+from touchcredit.session import stored
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -105,6 +107,31 @@ def backfill_partitions(spark: SparkSession, target_path: str, raw: DataFrame,
     return read_staged_table(spark, target_path)
 
 
+def load_daily_shards(spark: SparkSession, target_path: str, raw: DataFrame) -> DataFrame:
+    """Append what incremental loads of one shard a day would append; return the staged rows they skip.
+
+    The mark of a shard is the newest event of the target and of all earlier
+    shards.  Only one row per shard is needed to find it.
+    """
+    stored_mark = high_water_mark(read_staged_table(spark, target_path), "event_timestamp")
+    earlier = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = raw.groupBy("event_date").agg(F.max("event_timestamp").alias("newest")) \
+        .select("event_date", F.greatest(F.max("newest").over(earlier), F.lit(stored_mark).cast("long")).alias("mark"))
+    staged = stage_events(raw).join(marks, "event_date")
+    loads = F.col("mark").isNull() | (F.col("event_timestamp") > F.col("mark"))
+    write_staged(staged.where(loads), target_path, "append")
+    return staged.where(~loads).select(*schemas.STAGED_COLUMNS)
+
+
+def recover_skipped(spark: SparkSession, target_path: str, skipped: DataFrame) -> DataFrame:
+    """Append the skipped rows whose event the target lacks, one per event id, and return them."""
+    known = read_staged_table(spark, target_path).select("event_id")
+    missing = stored(dedupe_events(skipped).join(known, "event_id", "left_anti").select(*schemas.STAGED_COLUMNS),
+                     "recovered-events")
+    write_staged(missing, target_path, "append")
+    return missing
+
+
 def upsert_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Replace target rows whose key occurs in the delta, insert every delta row.
 
