@@ -6,7 +6,7 @@ import tempfile
 import time
 
 from touchcredit import schemas
-from touchcredit.streaming import ingest
+from touchcredit.streaming import ingest, live
 
 HOUR = 3_600_000_000
 T0 = 1_774_829_000_000_000
@@ -63,3 +63,49 @@ def test_dedup_keeps_first_line_and_drops_late_and_resent(spark):
     late.awaitTermination()
     lr = spark.read.parquet(os.path.join(work, "late")).collect()
     assert [(r.event_id, r.lateness_seconds) for r in lr] == [(f"1.1_{(T0 + HOUR) // 1000}", 7200)]
+
+
+def _landing(batches):
+    work = tempfile.mkdtemp(prefix="live-test-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _deliver(landing, batches)
+    return work, landing
+
+
+def test_an_id_that_returns_is_kept_once(spark):
+    # Invented feed: one id comes again with an event time five hours later.
+    work, landing = _landing([[_line(T0, "page_view", event_id="x")], [_line(T0 + 4 * HOUR, "scroll")],
+                              [_line(T0 + 4 * HOUR, "click")], [_line(T0 + 5 * HOUR, "page_view", event_id="x")]])
+    run = ingest.start_ingest(spark, landing, os.path.join(work, "out"), with_rejects=False)
+    run.await_end()
+    kept = spark.read.schema(schemas.STAGED_EVENT).parquet(run.rows_path).where("event_id = 'x'").collect()
+    assert [r.event_timestamp for r in kept] == [T0]
+
+
+def test_one_delivery_has_no_late_rows(spark):
+    work, landing = _landing([[_line(T0, "page_view")]])
+    late = os.path.join(work, "late")
+    ingest.start_late_rows(spark, landing, late, os.path.join(work, "state")).awaitTermination()
+    assert spark.read.schema("event_id string").parquet(late).count() == 0
+
+
+def test_windowed_reports_count_late_rows_at_any_trigger_size(spark):
+    # Invented kept rows, one file each: the last one has no id and comes five hours late.
+    times = [0, 20, 50, 300, 331, 362, 10]
+    rows_path = tempfile.mkdtemp(prefix="live-test-")
+    for i, minute in enumerate(times):
+        row = ("20260330", T0 + minute * 60_000_000, "u", f"d{i % 2}", "page_view", None, None, None, None, None, None, None)
+        spark.createDataFrame([row], schemas.STAGED_EVENT).coalesce(1).write.mode("append").parquet(rows_path)
+    found = {}
+    for files in (1, 64):
+        for report in (live.HOURLY_CHANNEL_COUNTS, live.ACTIVE_DEVICE_WINDOWS, live.LIVE_SESSIONS):
+            work = tempfile.mkdtemp(prefix="live-test-")
+            out = os.path.join(work, "report")
+            live.start_windowed_report(live.read_kept_rows(spark, rows_path, files), report, out,
+                                       os.path.join(work, "checkpoint")).awaitTermination()
+            found.setdefault(files, []).append(sorted(map(tuple, live.current_report(spark, report, out).collect())))
+    assert found[1] == found[64]
+    hourly, sliding, sessions = found[1]
+    assert sum(r[4] for r in hourly) == 7 and sum(r[2] for r in sliding) == 4 * 7
+    assert [r[3] for r in sessions] == [4, 1, 1, 1]

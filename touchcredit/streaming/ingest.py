@@ -6,12 +6,13 @@ exactly once even when the query is stopped and restarted from its checkpoint.
 They are kept apart from batch-loaded rows so that live times never move the
 batch high-water mark; readers of the staged table union both folders.
 
-The deduplicating ingest bounds its state with a one-hour event-time watermark:
-a row whose event time is more than an hour behind the newest event of earlier
+The deduplicating ingest has a one-hour event-time watermark: a row whose event time is more than an hour behind the newest event of earlier
 micro-batches is late (the query runs with the current watermark as its late
-bound, see ``settings.CURRENT_WATERMARK``).  Late rows with an id are dropped (and can be captured
+bound, see ``settings.INGEST_SETTINGS``).  Late rows with an id are dropped (and can be captured
 by ``start_late_rows``), rows without an id always pass, and of the rest only
-the first row of each ``event_id`` is kept.  Within one delivery the first row
+the first row of each ``event_id`` is kept.  An id is remembered for good, since
+a resend may carry a newer event time; the ids lie in RocksDB on the executors'
+disks, with a copy in the checkpoint, so they take no heap.  Within one delivery the first row
 is the earliest line, because a delivery file is read in arrival order.
 """
 
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.streaming.feed import as_staged, parsed_events, read_deliveries, rejected_lines
-from touchcredit.plans.tables import table_exists
-from touchcredit.streaming.settings import CURRENT_WATERMARK, session_settings
+from touchcredit.plans.tables import table_exists, write_table
+from touchcredit.streaming.settings import INGEST_SETTINGS, session_settings
 
 WATERMARK = "1 hour"
 WATERMARK_MICROS = 3_600_000_000
@@ -41,13 +42,15 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
 
 
 def dedup_live_rows(parsed: DataFrame, delay: str = WATERMARK) -> DataFrame:
-    """Drop resent rows and late rows by event id, bounded by the event-time watermark.
+    """Drop late rows by the event-time watermark, and all but the first row of each event id.
 
     The watermark sees every parsed row; rows without an id bypass the stateful
     step, so they are never dropped, late or not.
     """
     marked = parsed.withWatermark("event_ts", delay)
-    with_id = marked.where(F.col("event_id").isNotNull()).dropDuplicatesWithinWatermark(["event_id"])
+    # The time is read after the stateful step: a column that nobody needs is pruned, and its watermark with it.
+    with_id = marked.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"]) \
+        .withColumn("event_timestamp", F.unix_micros("event_ts"))
     without_id = marked.where(F.col("event_id").isNull())
     return with_id.unionByName(without_id)
 
@@ -86,7 +89,7 @@ def start_ingest(spark: SparkSession, landing: str, out_dir: str, dedup: bool =
     ckpt = f"{out_dir}/_checkpoints"
     parsed = parsed_events(read_deliveries(spark, landing, files_per_trigger))
     kept = dedup_live_rows(parsed) if dedup else parsed
-    with session_settings(spark, CURRENT_WATERMARK if dedup else {}):
+    with session_settings(spark, INGEST_SETTINGS if dedup else {}):
         rows = _file_sink(as_staged(kept), rows_path, f"{ckpt}/rows", ["event_date"], available_now)
     rejects = (start_rejects(spark, landing, rejects_path, f"{ckpt}/rejects", available_now, files_per_trigger)
                if with_rejects else None)
@@ -133,18 +136,18 @@ class _LateRowWriter:
             newest_before = (self.spark.read.parquet(self.marks)
                              .where(F.col("batch_id") < batch_id)
                              .agg(F.max("newest")).first()[0])
-        if newest_before is not None:
-            behind = F.lit(newest_before) - F.col("event_timestamp")
-            late = batch.where(F.col("event_id").isNotNull() & (behind > F.lit(WATERMARK_MICROS)))
-            (late.select("feed_offset", "batch_no", "event_id", "event_ts",
-                         F.floor(behind / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
-                         F.lit(batch_id).cast("bigint").alias("batch_id"))
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.out_path))
+        # Nothing is late in the first micro-batch, but the table exists from then on.
+        behind = F.lit(newest_before).cast("bigint") - F.col("event_timestamp")
+        late = batch.where(F.col("event_id").isNotNull() & (behind > F.lit(WATERMARK_MICROS)))
+        write_table(late.select("feed_offset", "batch_no", "event_id", "event_ts",
+                                F.floor(behind / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
+                                F.lit(batch_id).cast("bigint").alias("batch_id")),
+                    self.out_path, ["batch_id"], only_partitions=True)
         batch_newest = batch.agg(F.max("event_timestamp")).first()[0]
         newest = max(v for v in (newest_before, batch_newest) if v is not None) \
             if (newest_before is not None or batch_newest is not None) else None
-        (self.spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest bigint")
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.marks))
+        write_table(self.spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest bigint"),
+                    self.marks, ["batch_id"], only_partitions=True)
         self.newest, self.last_batch = newest, batch_id
 
 
@@ -154,7 +157,6 @@ def start_late_rows(spark: SparkSession, landing: str, out_path: str, state: str
     One micro-batch per delivery file, as in the ingest, so lateness is measured
     against the same newest time the ingest's watermark uses.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     parsed = parsed_events(read_deliveries(spark, landing, 1))
     return (parsed.writeStream.foreachBatch(_LateRowWriter(spark, out_path, state))
             .option("checkpointLocation", f"{state}/checkpoint")

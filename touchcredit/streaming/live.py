@@ -2,36 +2,36 @@
 
 Each report is its own streaming query over the streamed-rows folder that the
 deduplicating ingest writes.  That folder is read through the file sink's
-commit log, so no directory is listed and many deliveries can go into one
-micro-batch: kept rows are never behind the ingest's watermark, so they are
-never late here either.
+commit log, so no directory is listed.
 
-Windowed reports run in append mode with a one-hour watermark, so a window's
-state is dropped as soon as it is final.  A bounded run (a replay or a
-backfill) ends with ``close_input``, an end-of-input marker whose event time
-lies past every window, so the last open windows and sessions are emitted too.
+Windowed reports hold no state.  A micro-batch is summed up per window and
+device (or per stretch of activity of an identity) and written as parts, and
+readers merge the parts.  So a row counts however late it comes, and the result
+does not depend on how many deliveries a micro-batch takes.
 
 Reports that are not windowed (the per-purchaser marts, the live panel) are
-upserted from ``foreachBatch``: each micro-batch writes its changed rows into
-the ``batch_id`` partition of a change table, replacing that partition if the
-batch is replayed, and readers take the newest row per key.
+upserted.  All reports write from ``foreachBatch`` into the ``batch_id``
+partition of a table, which replaces that partition if the batch is replayed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit import schemas
 from touchcredit.functions import channel_medium, channel_source, is_purchase, is_touch, touch_struct, user_key
-from touchcredit.streaming.ingest import WATERMARK
+from touchcredit.plans.tables import write_table
 
-# Event time of the end-of-input marker: far past any event, so it closes every window.
-END_OF_INPUT_TS = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+# A session window closes at its gap, so a pause of exactly 30 minutes needs a longer one.
 SESSION_GAP = "30 minutes 1 microsecond"
+SESSION_GAP_MICROS = 30 * 60_000_000
+# Length and step of the sliding windows; the length is a multiple of the step.
+WINDOW, SLIDE = "1 hour", "15 minutes"
 # How often a continuously running report refreshes (the live panel's default refresh).
 REFRESH = "5 seconds"
 PANEL_ORDER = ["event_ts", "event_name", "user_pseudo_id", "traffic_source", "traffic_medium",
@@ -40,35 +40,14 @@ PANEL_COLUMNS = ["event_ts", "user_pseudo_id", "user_id", "event_name", "traffic
                  "traffic_medium", "campaign", "event_id"]
 
 
-def close_input(spark: SparkSession, control_dir: str) -> None:
-    """Write the end-of-input marker into a report's control folder.
-
-    The marker goes out as two deliveries, read one per micro-batch: the first
-    moves the watermark past every window, and the second runs a micro-batch
-    under that watermark, which emits and evicts all remaining state.
-    """
-    micros = int(END_OF_INPUT_TS.timestamp()) * 1_000_000
-    row = [(None, micros, None, None, None, None, None, None, None, None, None, None)]
-    marker = spark.createDataFrame(row, schemas.STAGED_EVENT).coalesce(1)
-    for _ in range(2):
-        marker.write.mode("append").parquet(control_dir)
+def _with_event_ts(rows: DataFrame) -> DataFrame:
+    return rows.select(*schemas.STAGED_COLUMNS, F.timestamp_micros("event_timestamp").alias("event_ts"))
 
 
-def read_kept_rows(spark: SparkSession, rows_path: str, control_dir: str | None = None,
-                   files_per_trigger: int = 64) -> DataFrame:
-    """The deduplicated live rows as a stream, with ``event_ts``.
-
-    When ``control_dir`` is given, end-of-input markers written there are
-    merged in; windowed reports drop them after the watermark has seen them.
-    """
-    def stream(path: str, marker: bool) -> DataFrame:
-        return (spark.readStream.schema(schemas.STAGED_EVENT)
-                .option("maxFilesPerTrigger", 1 if marker else files_per_trigger).parquet(path)
-                .select(*schemas.STAGED_COLUMNS, F.timestamp_micros("event_timestamp").alias("event_ts")))
-    rows = stream(rows_path, False)
-    if control_dir is not None:
-        rows = rows.unionByName(stream(control_dir, True))
-    return rows
+def read_kept_rows(spark: SparkSession, rows_path: str, files_per_trigger: int = 64) -> DataFrame:
+    """The deduplicated live rows as a stream, with ``event_ts``."""
+    return _with_event_ts(spark.readStream.schema(schemas.STAGED_EVENT)
+                          .option("maxFilesPerTrigger", files_per_trigger).parquet(rows_path))
 
 
 def _trigger(writer, available_now: bool, every: str = REFRESH):
@@ -76,73 +55,84 @@ def _trigger(writer, available_now: bool, every: str = REFRESH):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
 
 
-def _append_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start(path)
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the partition of one micro-batch."""
+    write_table(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"], only_partitions=True)
 
 
-def _before_end(rows: DataFrame, also: Column | None = None) -> DataFrame:
-    """Drop end-of-input markers (and rows failing ``also``) with one unsplittable predicate.
+@dataclass(frozen=True)
+class WindowedReport:
+    """A report as the parts that one micro-batch adds and the merge of all parts."""
+    parts: Callable[[DataFrame], DataFrame]
+    merged: Callable[[DataFrame], DataFrame]
 
-    The predicate reads the event time on purpose, and ``coalesce`` keeps the
-    optimizer from splitting it: a filter on other columns alone would be
-    pushed below the watermark, which would then never see the marker.
-    """
-    cond = F.col("event_ts") < F.lit(END_OF_INPUT_TS)
-    if also is not None:
-        cond = cond & also
-    return rows.where(F.coalesce(cond, F.lit(False)))
 
+def _hourly_parts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.date_trunc("hour", "event_ts").alias("window_start"), channel_source().alias("source"),
+                        channel_medium().alias("medium"), "event_name", "user_pseudo_id") \
+        .agg(F.count(F.lit(1)).alias("n"))
 
-def _with_watermark(rows: DataFrame, delay: str = WATERMARK, also: Column | None = None) -> DataFrame:
-    """Watermark on every row, markers included, then drop the markers."""
-    return _before_end(rows.withWatermark("event_ts", delay), also)
 
+def _counted(parts: DataFrame, *by) -> DataFrame:
+    return parts.groupBy(*by).agg(F.sum("n").alias("events"), F.count_distinct("user_pseudo_id").alias("devices"))
 
-def hourly_channel_counts(rows: DataFrame) -> DataFrame:
-    """Rows and distinct devices per event hour, source, medium and event name."""
-    w = _with_watermark(rows)
-    g = w.groupBy(F.window("event_ts", "1 hour").alias("w"), channel_source().alias("source"),
-                  channel_medium().alias("medium"), F.col("event_name"))
-    return g.agg(F.count(F.lit(1)).alias("events"),
-                 F.size(F.collect_set("user_pseudo_id")).cast("bigint").alias("devices")) \
-        .select(F.col("w.start").alias("window_start"), "source", "medium", "event_name", "events", "devices")
 
+def _slot_parts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.window("event_ts", SLIDE).start.alias("slot"), "user_pseudo_id") \
+        .agg(F.count(F.lit(1)).alias("n"))
 
-def active_device_windows(rows: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    """Rows and distinct devices in sliding windows of event time."""
-    w = _with_watermark(rows)
-    return (w.groupBy(F.window("event_ts", length, slide).alias("w"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.size(F.collect_set("user_pseudo_id")).cast("bigint").alias("devices"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "events", "devices"))
 
+def _sliding_merged(parts: DataFrame) -> DataFrame:
+    return _counted(parts, F.window("slot", WINDOW, SLIDE).alias("w")) \
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "devices")
 
-def live_sessions(rows: DataFrame) -> DataFrame:
-    """Sessions per identity, closed after more than 30 minutes without an event.
 
-    A session window extends while the next event comes before the last one
-    plus the gap; the gap is 30 minutes and one microsecond so that a pause of
-    exactly 30 minutes stays in the session.
-    """
-    w = _with_watermark(rows, also=user_key().isNotNull()).select(user_key().alias("user_key"), "event_ts")
-    return (w.groupBy("user_key", F.session_window("event_ts", SESSION_GAP))
-            .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("n_events"))
-            .select("user_key", "session_start", "session_end", "n_events"))
+def _session_parts(rows: DataFrame) -> DataFrame:
+    return rows.select(user_key().alias("user_key"), "event_ts").where(F.col("user_key").isNotNull()) \
+        .groupBy("user_key", F.session_window("event_ts", SESSION_GAP)) \
+        .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
+             F.count(F.lit(1)).alias("n_events")).drop("session_window")
+
+
+def _sessions_merged(parts: DataFrame) -> DataFrame:
+    """Join an identity's stretches no more than 30 minutes apart; a busy one has few a micro-batch."""
+    so_far = Window.partitionBy("user_key").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("session_start") - F.unix_micros(reached)
+    numbered = parts.withColumn("new", F.when(gap <= SESSION_GAP_MICROS, 0).otherwise(1)) \
+        .withColumn("session", F.sum("new").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("user_key", "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_events").alias("n_events")).drop("session")
+
 
+#: Rows and distinct devices per event hour, source, medium and event name.
+HOURLY_CHANNEL_COUNTS = WindowedReport(
+    _hourly_parts, lambda parts: _counted(parts, "window_start", "source", "medium", "event_name"))
+#: Rows and distinct devices in sliding windows of event time.
+ACTIVE_DEVICE_WINDOWS = WindowedReport(_slot_parts, _sliding_merged)
+#: Sessions per identity, split where more than 30 minutes pass without an event.
+LIVE_SESSIONS = WindowedReport(_session_parts, _sessions_merged)
 
-def start_windowed_report(report: DataFrame, out_path: str, checkpoint: str,
+
+def start_windowed_report(rows: DataFrame, report: WindowedReport, out_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    return _append_sink(report, out_path, checkpoint, available_now)
+    """Write the parts of every micro-batch of ``rows`` to ``out_path``."""
+    w = rows.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(report.parts(batch), out_path, batch_id))
+    return _trigger(w.option("checkpointLocation", checkpoint), available_now).start()
+
+
+def current_report(spark: SparkSession, report: WindowedReport, out_path: str) -> DataFrame:
+    """The report over all rows read so far, windows and sessions still open included."""
+    parts = report.parts(_with_event_ts(spark.createDataFrame([], schemas.STAGED_EVENT)))
+    return report.merged(spark.read.schema(parts.schema).parquet(out_path))
 
 
 # Per-purchaser first and last touch: a running aggregate per identity.
 
 def attribution_updates(rows: DataFrame) -> DataFrame:
     """Running first touch, last touch and purchase flag per identity, in update mode."""
-    r = _before_end(rows).select(
+    r = rows.select(
         user_key().alias("user_key"), "user_id", "user_pseudo_id", "event_name", "traffic_source",
         "traffic_medium", "campaign", "event_ts").where(F.col("user_key").isNotNull())
     touch = F.when(is_touch(), touch_struct())
@@ -150,23 +140,11 @@ def attribution_updates(rows: DataFrame) -> DataFrame:
                                      F.min(touch).alias("first"), F.max(touch).alias("last"))
 
 
-class _ChangeWriter:
-    """foreachBatch sink: write a batch's changed rows into its ``batch_id`` partition."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.path))
-
-
 def start_attribution_state(rows: DataFrame, changes_path: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Upsert the running attribution of every identity touched by each micro-batch."""
     w = (attribution_updates(rows).writeStream.outputMode("update")
-         .foreachBatch(_ChangeWriter(changes_path)).option("checkpointLocation", checkpoint))
+         .foreachBatch(lambda batch, batch_id: _write_batch(batch, changes_path, batch_id)).option("checkpointLocation", checkpoint))
     return _trigger(w, available_now).start()
 
 
@@ -213,17 +191,14 @@ class _PanelWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        rows = _before_end(batch).select(*PANEL_COLUMNS)
+        rows = batch.select(*PANEL_COLUMNS)
         if batch_id > 0:
             prev = (spark.read.parquet(f"{self.path}/panel")
                     .where(F.col("batch_id") == batch_id - 1).select(*PANEL_COLUMNS))
             rows = rows.unionByName(prev)
-        panel = newest_rows(rows, self.limit).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        panel.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.path}/panel")
+        _write_batch(newest_rows(rows, self.limit), f"{self.path}/panel", batch_id)
         stored = spark.read.parquet(f"{self.path}/panel").where(F.col("batch_id") == batch_id)
-        (panel_stats(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.path}/stats"))
+        _write_batch(panel_stats(stored), f"{self.path}/stats", batch_id)
 
 
 def start_live_panel(rows: DataFrame, out_path: str, checkpoint: str, limit: int = 50,

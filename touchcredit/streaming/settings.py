@@ -28,7 +28,12 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 # watermark of the micro-batch before the previous one, so that chained
 # operators agree.  The ingest has a single stateful step and its rule is the
 # newest event of all earlier micro-batches, which is the current watermark.
-CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# Ids that are remembered for good stay on disk, not in the executors' heap.
+INGEST_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+}
 
 
 @contextmanager
