@@ -32,6 +32,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 INGEST_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A micro-batch stores its changes only, not the files of the whole store.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
