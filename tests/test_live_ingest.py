@@ -109,3 +109,21 @@ def test_windowed_reports_count_late_rows_at_any_trigger_size(spark):
     hourly, sliding, sessions = found[1]
     assert sum(r[4] for r in hourly) == 7 and sum(r[2] for r in sliding) == 4 * 7
     assert [r[3] for r in sessions] == [4, 1, 1, 1]
+
+
+def test_attribution_state_and_panel_follow_the_rows(spark):
+    # Invented kept rows, one file each, so that each is a micro-batch of its own.
+    rows_path = tempfile.mkdtemp(prefix="live-test-")
+    events = [(5, "page_view", "b"), (9, "purchase", "c"), (1, "page_view", "a")]
+    for minute, name, source in events:
+        row = ("20260330", T0 + minute * 60_000_000, "u", "d", name, source, None, None, None, None, None, None)
+        spark.createDataFrame([row], schemas.STAGED_EVENT).coalesce(1).write.mode("append").parquet(rows_path)
+    work = tempfile.mkdtemp(prefix="live-test-")
+    state, panel = os.path.join(work, "state"), os.path.join(work, "panel")
+    rows = live.read_kept_rows(spark, rows_path, 1)
+    live.start_attribution_state(rows, state, os.path.join(work, "checkpoint-1")).awaitTermination()
+    live.start_live_panel(rows, panel, os.path.join(work, "checkpoint-2"), 2).awaitTermination()
+    credit = live.current_attribution(spark, state).collect()
+    assert [(r.user_key, r.first_click_source, r.last_click_source) for r in credit] == [("u", "a", "c")]
+    assert [r.traffic_source for r in live.current_panel(spark, panel).collect()] == ["c", "b"]
+    assert live.current_panel_stats(spark, panel).first().active_devices == 1
