@@ -27,7 +27,7 @@ from touchcredit.operators.reports import dashboard_panels
 from touchcredit.operators.staging import stage_with_address_tags
 from touchcredit.plans import tables
 from touchcredit.plans.build import BuildResult, batch_build, joined_marts, write_marts
-from touchcredit.session import new_run_dir
+from touchcredit.session import new_run_dir, stored
 from touchcredit.sources import read_feed, scan_event_shards, table_path
 from touchcredit.streaming.feed import as_staged, parsed_events
 
@@ -74,8 +74,8 @@ def upsert_staged_by_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a re-exported batch into a staged table by event id.
 
     The target is the staged rows of the shards before the 16th, the delta those
-    from the 14th on.  The merge is written as the next version of the table
-    (Parquet cannot overwrite a folder that the same plan reads).
+    from the 14th on.  The merge is stored first and then takes the target's place, since
+    Parquet cannot overwrite a folder that the same plan reads.
     """
     run = new_run_dir(spark, "upsert_staged_by_event_id")
     staged = staged_from_raw(spark, data_dir)
@@ -83,8 +83,8 @@ def upsert_staged_by_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.write_staged(staged.where(F.col("event_date") < F.lit(UPSERT_TARGET_BEFORE)), target_path)
     delta = staged.where(F.col("event_date") >= F.lit(UPSERT_DELTA_FROM))
     merged = tables.upsert_by_key(tables.read_staged_table(spark, target_path), delta, "event_id")
-    return tables.materialize(merged.select(*schemas.STAGED_COLUMNS), f"{run}/staged_events_v2",
-                              ["event_date"])
+    merged = stored(merged.select(*schemas.STAGED_COLUMNS), "merged-events")
+    return tables.materialize(merged, target_path, ["event_date"])
 
 
 def incremental_sequence_load(spark: SparkSession, data_dir: str) -> DataFrame:
