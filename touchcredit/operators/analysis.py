@@ -76,28 +76,22 @@ def conversion_funnel(rows: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> D
 
     The earliest qualifying time of each step is found greedily: step k takes
     the first row of its event at or after the time chosen for step k-1, which
-    reaches a step whenever any ordered choice does.  Each step is one join of
-    that step's rows with the per-identity times of the step before.
+    reaches a step whenever any ordered choice does.  One row per identity
+    carries the times from step to step, so each step's rows are read once.
     """
     base = rows.select(user_key().alias("user_key"), "event_name", F.col("event_timestamp").alias("t")) \
         .where(F.col("user_key").isNotNull() & F.col("event_name").isin(*steps))
-    reached = base.where(F.col("event_name") == steps[0]).groupBy("user_key").agg(F.min("t").alias("t"))
-    counts = [reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(1).alias("step"), "users")]
-    for k, name in enumerate(steps[1:], start=2):
-        step_rows = base.where(F.col("event_name") == name).select("user_key", F.col("t").alias("s"))
-        reached = (step_rows.join(reached, "user_key").where(F.col("s") >= F.col("t"))
-                   .groupBy("user_key").agg(F.min("s").alias("t")))
-        counts.append(reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(k).alias("step"), "users"))
-    spark = rows.sparkSession
-    names = spark.createDataFrame([(i + 1, n) for i, n in enumerate(steps)], "step int, event_name string")
-    allc = counts[0]
-    for c in counts[1:]:
-        allc = allc.unionByName(c)
-    out = names.join(allc, "step", "left").select("step", "event_name",
-                                                  F.coalesce(F.col("users"), F.lit(0)).cast("bigint").alias("users"))
-    first = F.first(F.when(F.col("step") == 1, F.col("users")), ignorenulls=True).over(Window.partitionBy())
-    return out.select("step", "event_name", "users",
-                      F.when(first > 0, F.col("users") / first).alias("rate"))
+    times = [f"t{k}" for k in range(len(steps))]
+    reached = base.where(F.col("event_name") == steps[0]).groupBy("user_key").agg(F.min("t").alias(times[0]))
+    for k, name in enumerate(steps[1:], start=1):
+        step_rows = base.where(F.col("event_name") == name).select("user_key", "t")
+        reached = reached.join(step_rows, "user_key", "left").groupBy("user_key", *times[:k]) \
+            .agg(F.min(F.when(F.col("t") >= F.col(times[k - 1]), F.col("t"))).alias(times[k]))
+    users = reached.agg(*[F.count(t).alias(t) for t in times])
+    lines = [F.struct(F.lit(k + 1).alias("step"), F.lit(name).alias("event_name"), F.col(times[k]).alias("users"),
+                      F.when(F.col(times[0]) > 0, F.col(times[k]) / F.col(times[0])).alias("rate"))
+             for k, name in enumerate(steps)]
+    return users.select(F.inline(F.array(*lines)))
 
 
 def revenue_by_last_click(staged: DataFrame, last_mart: DataFrame) -> DataFrame:
