@@ -74,11 +74,6 @@ SEQUENCE_COLUMNS = [
     "event_name", "event_ts", "next_event_raw", "diff_minutes", "rn", "session_id",
 ]
 
-FIRST_MART_COLUMNS = ["user_key", "event_name", "first_click_source", "first_click_medium",
-                      "first_click_campaign", "first_click_ts"]
-LAST_MART_COLUMNS = ["user_key", "event_name", "last_click_source", "last_click_medium",
-                     "last_click_campaign", "last_click_ts"]
-
 # The live feed: one JSON line per delivered event.
 FEED_LINE = T.StructType([
     T.StructField("feed_offset", T.LongType()),
