@@ -162,6 +162,17 @@ def test_reworded_benchmark_items(spark, documents, empty):
     assert contaminated_documents(documents, benchmark).count() == contaminated_documents(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_in_other_case_and_layout(spark):
+    # A word problem made up for the test.
+    item = ("On the way home Maria gives Peter 12 apples, and then Peter gives Clara 5 of them while Maria buys Clara "
+            "7 pears at the market. How many pieces of fruit do Clara and Peter have after Maria has gone home")
+    copies = [item, item.lower(), item.upper(), item.title(), item.replace(" ", "\n"), item.replace(" ", " \t "),
+              item.lower().replace("12", "31"), item.replace("Maria", "Anna")]
+    texts = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = contaminated_documents(texts, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.coverage, r.reworded) for r in found} == {i: (1.0, i > 5) for i in range(len(copies))}
+
+
 def test_line_rules(spark, empty):
     own = [" ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)) for i in range(20)]
     shared = " ".join(f"common{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(70))

@@ -34,29 +34,41 @@ def plain_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " "))
 
 
-def template_words(text: Column) -> Column:
-    """The words of ``plain_words`` in lower case, with placeholders for slots.
-
-    A name is a capitalised word after a lower-case one.
-    """
-    marked = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+(?![\p{L}\p{N}])", "0name0")
-    lower = F.lower(plain_words(marked))
-    named = F.regexp_replace(lower, r"(?<![^ ])0name0(?![^ ])", NAME)
-    numbered = F.regexp_replace(named, r"(?<![^ ])[^ ]*\p{N}[^ ]*", NUMBER)
-    return F.regexp_replace(numbered, rf"(?<={NUMBER} )(?:{'|'.join(UNITS)})(?![^ ])", UNIT)
-
-
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, even where ``use`` reads it in a lambda."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def templates(text: Column) -> Column:
+    """The words of ``plain_words`` in lower case with placeholders for slots, then the same with names as words.
+
+    A name is a capitalised word after a lower-case one.  Texts in other case
+    than the benchmark agree with it in the second form, which is left out if
+    there are no names.
+    """
+    marked = F.regexp_replace(text, r"(?<=[\p{Ll},;])[\s\p{Z}]+(\p{Lu}\p{Ll}+)(?![\p{L}\p{N}])", " 0name0$1")
+    named = F.regexp_replace(F.lower(plain_words(marked)), r"(?<![^ ])0name0(?=\p{L})", NAME)
+    numbered = F.regexp_replace(named, r"(?<![^ ])[^ ]*\p{N}[^ ]*", NUMBER)
+    slotted = F.regexp_replace(numbered, rf"(?<={NUMBER} ){NAME}?(?:{'|'.join(UNITS)})(?![^ ])", UNIT)
+    return with_value(slotted, lambda words: F.array_distinct(F.array(
+        F.regexp_replace(words, f"{NAME}[^ ]+", NAME), F.replace(words, F.lit(NAME), F.lit("")))))
+
+
 def window_hashes(template: Column, size: int = WINDOW) -> Column:
     """Hashes of all windows of ``size`` words; none for a shorter text."""
     return with_value(F.split(template, " "), lambda words: F.when(F.size(words) >= size, F.transform(
         F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: F.xxhash64(F.slice(words, i, size)))))
 
 
+def benchmark_windows(items: DataFrame) -> DataFrame:
+    """(item_id, item_at, item_window, window): a window of an item may be found by either form of its words."""
+    both = items.select("item_id", window_hashes(F.get("templates", F.lit(0))).alias("slotted"),
+                        window_hashes(F.element_at("templates", -1)).alias("worded"))
+    return both.select("item_id", F.posexplode(F.arrays_zip("slotted", "worded")).alias("item_at", "hashes")) \
+        .select("item_id", "item_at", F.col("hashes.slotted").alias("item_window"),
+                F.explode(F.array_distinct(F.array("hashes.slotted", "hashes.worded"))).alias("window"))
+
+
 def _one_each(found: DataFrame, id_column: str) -> DataFrame:
     """One row per document and item."""
     return found.groupBy(id_column, "item_id").agg(*(F.max(c).alias(c) for c in ("matched", "coverage", "reworded")))
@@ -72,22 +84,22 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     document must hold.  Null and empty texts, and items shorter than a window,
     match nothing; repeated rows of a document are reported once.
     """
-    items = benchmark.select(benchmark[item_column].alias("item_id"), benchmark[item_text_column].alias("item_text"))
-    windows = stored(items.select("item_id", F.posexplode(window_hashes(template_words(F.col("item_text"))))
-                                  .alias("item_at", "window")), "benchmark-windows")
+    items = benchmark.select(benchmark[item_column].alias("item_id"), benchmark[item_text_column].alias("item_text")) \
+        .withColumn("templates", templates(F.col("item_text")))
+    windows = stored(benchmark_windows(items), "benchmark-windows")
     small = windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    sizes = windows.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
+    sizes = windows.groupBy("item_id").agg(F.count_distinct("item_window").alias("windows"))
     found = documents.where(documents[text_column].isNotNull()) \
-        .select(documents[id_column].alias("id"), window_hashes(template_words(documents[text_column])).alias("hashes")) \
-        .select("id", F.posexplode("hashes").alias("at", "window")) \
+        .select(documents[id_column].alias("id"), F.explode(templates(documents[text_column])).alias("template")) \
+        .select("id", F.posexplode(window_hashes(F.col("template"))).alias("at", "window")) \
         .join(F.broadcast(windows) if small else windows, "window")
-    shifts = found.groupBy("id", "item_id", "window").agg(F.min(F.col("at") - F.col("item_at")).alias("shift"))
+    shifts = found.groupBy("id", "item_id", "item_window").agg(F.min(F.col("at") - F.col("item_at")).alias("shift"))
     covered = shifts.groupBy("id", "item_id").agg(F.count(F.lit(1)).alias("matched"), F.mode("shift", True).alias("shift")) \
         .join(sizes, "item_id").withColumn("coverage", F.col("matched") / F.col("windows")) \
         .where(F.col("coverage") >= coverage)
     covered = stored(covered.select("id", "item_id", "matched", "coverage", "shift"), "covered-items")
 
-    items = items.withColumn("kinds", F.split(template_words(F.col("item_text")), " "))
+    items = items.withColumn("kinds", F.split(F.get("templates", F.lit(0)), " ")).drop("templates")
     has_slots = F.exists("kinds", lambda kind: kind.isin(NUMBER, NAME, UNIT))
     columns = (F.col("id").alias(id_column), "item_id", "matched", "coverage", "reworded")
     plain = covered.join(items.where(~has_slots).select("item_id"), "item_id", "left_semi") \
