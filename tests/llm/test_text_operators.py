@@ -173,6 +173,19 @@ def test_benchmark_items_in_other_case_and_layout(spark):
     assert {r.doc_id: (r.coverage, r.reworded) for r in found} == {i: (1.0, i > 5) for i in range(len(copies))}
 
 
+def test_each_copy_of_a_benchmark_item_is_checked(spark):
+    # A word problem made up for the test.
+    item = ("A shop sells 12 pens and 30 books in the morning, then 12 more pens at noon and 30 books in the evening. "
+            "Each of the 12 pens costs 4 dollars and each of the 30 books costs 9 dollars, so how much money is in the till "
+            "when the owner counts it at night and takes 4 dollars out for the bus ride home")
+    words, altered = item.split(), item.replace("12", "15", 1)
+    copies = [" ".join(words[:20] + ["really"] + words[20:]), " ".join(words[:33] + words[34:]), f"{altered}. {item}",
+              " ".join(words[:len(words) * 6 // 10]) + " " + item, " ".join(words[:30] + ["aside"] * 60 + words[30:]), altered]
+    texts = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = contaminated_documents(texts, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.reworded) for r in found} == {(i, False) for i in range(5)}
+
+
 def test_line_rules(spark, empty):
     own = [" ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)) for i in range(20)]
     shared = " ".join(f"common{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(70))

@@ -2,9 +2,9 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders.  Windows of template words are hashed and joined with those of
-the benchmark; an item that a document covers is then checked slot by slot:
-each value of the item must stand for one value throughout the document's
-copy, and the other way round.  Everything runs in DataFrame functions.
+the benchmark; each copy of an item that a document holds is then checked slot
+by slot: each value of the item must stand for one value throughout the copy,
+and the other way round.  Everything runs in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -54,10 +54,15 @@ def templates(text: Column) -> Column:
         F.regexp_replace(words, f"{NAME}[^ ]+", NAME), F.replace(words, F.lit(NAME), F.lit("")))))
 
 
+def each_window(text: Column, use: Callable[[Column], Column], size: int = WINDOW) -> Column:
+    """``use`` of all windows of ``size`` words; null for a shorter text."""
+    return with_value(F.split(text, " "), lambda words: F.when(F.size(words) >= size, F.transform(
+        F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: use(F.slice(words, i, size)))))
+
+
 def window_hashes(template: Column, size: int = WINDOW) -> Column:
-    """Hashes of all windows of ``size`` words; none for a shorter text."""
-    return with_value(F.split(template, " "), lambda words: F.when(F.size(words) >= size, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: F.xxhash64(F.slice(words, i, size)))))
+    """Hashes of all windows of ``size`` words; null for a shorter text."""
+    return each_window(template, F.xxhash64, size)
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
@@ -69,9 +74,51 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
                 F.explode(F.array_distinct(F.array("hashes.slotted", "hashes.worded"))).alias("window"))
 
 
+def consistent_copies(texts: DataFrame, windows: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
+    """Copies whose slots stand for one value each: (id, item_id, matched, coverage, reworded).
+
+    ``texts`` has (id, row, text), ``items`` (item_id, windows, n_words, slots).
+    A match's shift is where its copy would start.  Matches are gathered around
+    every shift, as far as half an item away, and once for the whole text, for
+    copies with long insertions.  Of several matches the nearest one counts, and
+    each slot is read from a window that holds it, so inserted and dropped words
+    do no harm.
+    """
+    words = each_window(F.lower(plain_words(F.col("text"))), lambda window: window)
+    reach = F.ceil(F.col("n_words") / 2)
+    hits = texts.select("id", "row", words.alias("words"), F.explode(templates(F.col("text"))).alias("template")) \
+        .select("id", "row", F.posexplode(F.arrays_zip(window_hashes(F.col("template")).alias("window"), "words"))
+                .alias("at", "found")) \
+        .select("id", "row", "at", F.col("found.window").alias("window"), F.col("found.words").alias("words")) \
+        .join(windows, "window").join(items.select("item_id", "n_words"), "item_id") \
+        .withColumn("shift", F.col("at") - F.col("item_at")).withColumn("place", F.floor(F.col("shift") / reach))
+    near = F.explode(F.array(F.col("place") - 1, F.col("place"), F.col("place") + 1, F.lit(None)))
+    gathered = hits.withColumn("place", near).groupBy("id", "row", "item_id", "place").agg(
+        F.mode("shift", True).alias("main"), F.collect_set(F.struct("item_at", "shift", "item_window", "words")).alias("hits"))
+    starts = F.when(F.col("place").isNull(), F.array("main")).otherwise(F.array_distinct(F.filter(
+        F.transform("hits", lambda hit: hit["shift"]), lambda shift: F.floor(shift / reach) == F.col("place"))))
+    copies = gathered.join(items, "item_id").withColumn("start", F.explode(starts)).withColumn("hits", F.filter(
+        "hits", lambda hit: F.col("place").isNull() | (F.abs(hit["shift"] - F.col("start")) <= reach))) \
+        .withColumn("matched", F.size(F.array_distinct(F.transform("hits", lambda hit: hit["item_window"]))).cast("long")) \
+        .withColumn("coverage", F.col("matched") / F.col("windows")).where(F.col("coverage") >= coverage)
+
+    def value(slot: Column) -> Column:
+        holding = F.filter("hits", lambda hit: slot["at"].between(hit["item_at"], hit["item_at"] + (WINDOW - 1)))
+        nearest = F.array_min(F.transform(holding, lambda hit: F.struct(
+            F.abs(hit["shift"] - F.col("start")), F.get(hit["words"], slot["at"] - hit["item_at"]).alias("value"))))
+        return nearest["value"]
+
+    read = F.transform("slots", lambda slot: F.struct(slot["item"].alias("item"), value(slot).alias("found")))
+    pairs = F.size(F.array_distinct("read"))
+    return copies.withColumn("read", read).withColumn("read", F.filter("read", lambda s: s["found"].isNotNull())) \
+        .where((pairs == F.size(F.array_distinct("read.item"))) & (pairs == F.size(F.array_distinct("read.found")))) \
+        .select("id", "item_id", "matched", "coverage", F.exists("read", lambda s: s["item"] != s["found"]).alias("reworded"))
+
+
 def _one_each(found: DataFrame, id_column: str) -> DataFrame:
     """One row per document and item."""
-    return found.groupBy(id_column, "item_id").agg(*(F.max(c).alias(c) for c in ("matched", "coverage", "reworded")))
+    return found.groupBy(F.col("id").alias(id_column), "item_id").agg(
+        F.max("matched").alias("matched"), F.max("coverage").alias("coverage"), F.min("reworded").alias("reworded"))
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.8,
@@ -80,8 +127,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     """Documents that hold a benchmark item, as it is or with other slot values.
 
     Returns one row per document and item: (id, item_id, matched, coverage,
-    reworded).  ``coverage`` is the least share of the item's windows that the
-    document must hold.  Null and empty texts, and items shorter than a window,
+    reworded); it is reworded if no copy has the item's own values.
+    ``coverage`` is the least share of the item's windows that the document must
+    hold.  Null and empty texts, and items shorter than a window,
     match nothing; repeated rows of a document are reported once.
     """
     items = benchmark.select(benchmark[item_column].alias("item_id"), benchmark[item_text_column].alias("item_text")) \
@@ -93,35 +141,25 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
         .select(documents[id_column].alias("id"), F.explode(templates(documents[text_column])).alias("template")) \
         .select("id", F.posexplode(window_hashes(F.col("template"))).alias("at", "window")) \
         .join(F.broadcast(windows) if small else windows, "window")
-    shifts = found.groupBy("id", "item_id", "item_window").agg(F.min(F.col("at") - F.col("item_at")).alias("shift"))
-    covered = shifts.groupBy("id", "item_id").agg(F.count(F.lit(1)).alias("matched"), F.mode("shift", True).alias("shift")) \
-        .join(sizes, "item_id").withColumn("coverage", F.col("matched") / F.col("windows")) \
-        .where(F.col("coverage") >= coverage)
-    covered = stored(covered.select("id", "item_id", "matched", "coverage", "shift"), "covered-items")
-
-    items = items.withColumn("kinds", F.split(F.get("templates", F.lit(0)), " ")).drop("templates")
-    has_slots = F.exists("kinds", lambda kind: kind.isin(NUMBER, NAME, UNIT))
-    columns = (F.col("id").alias(id_column), "item_id", "matched", "coverage", "reworded")
-    plain = covered.join(items.where(~has_slots).select("item_id"), "item_id", "left_semi") \
-        .withColumn("reworded", F.lit(False)).select(*columns)
-    to_check = stored(covered.join(items.where(has_slots), "item_id"), "items-with-slots")
+    covered = found.select("id", "item_id", "item_window").distinct().groupBy("id", "item_id") \
+        .agg(F.count(F.lit(1)).alias("matched")).join(sizes, "item_id") \
+        .withColumn("coverage", F.col("matched") / F.col("windows")).where(F.col("coverage") >= coverage)
+    covered = stored(covered.select("id", "item_id", "matched", "coverage"), "covered-items")
+
+    kinds = F.split(F.get("templates", F.lit(0)), " ")
+    values = F.split(F.lower(plain_words(F.col("item_text"))), " ")
+    slots = F.filter(F.transform("kinds", lambda kind, i: F.struct(
+        kind.alias("kind"), i.alias("at"), F.get("values", i).alias("item"))), lambda s: s["kind"].isin(NUMBER, NAME, UNIT))
+    items = items.select("item_id", kinds.alias("kinds"), values.alias("values")) \
+        .select("item_id", F.size("kinds").alias("n_words"), slots.alias("slots"))
+    has_slots = F.size("slots") > 0
+    plain = covered.join(items.where(~has_slots), "item_id", "left_semi").withColumn("reworded", F.lit(False))
+    to_check = covered.join(items.where(has_slots), "item_id", "left_semi").select("id").distinct()
     if not to_check.limit(1).count():
         return _one_each(plain, id_column)
-    texts = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
     # Copies of items grow in number with the corpus, so they are not broadcast to its texts.
-    beside = texts.join(to_check.hint("merge"), "id")
-    aligned = with_value(F.split(F.lower(plain_words(F.col("text"))), " "), lambda words: F.slice(
-        words, F.greatest(F.col("shift"), F.lit(0)) + 1, F.greatest(F.lit(0), F.size("kinds") + F.least("shift", F.lit(0)))))
-    skipped = F.greatest(-F.col("shift"), F.lit(0))
-    beside = beside.withColumn("values", F.split(F.lower(plain_words(F.col("item_text"))), " ")) \
-        .withColumn("aligned", aligned).drop("text", "item_text")
-    slots = F.filter(
-        F.transform("kinds", lambda kind, i: F.struct(
-            kind.alias("kind"), F.get("values", i).alias("item"), F.get("aligned", i - skipped).alias("found"))),
-        lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT) & slot["found"].isNotNull())
-    pairs = F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["item"], s["found"]))))
-    consistent = (pairs == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))) \
-        & (pairs == F.size(F.array_distinct(F.transform("slots", lambda s: s["found"]))))
-    checked = beside.withColumn("slots", slots).where(consistent) \
-        .withColumn("reworded", F.exists("slots", lambda s: s["item"] != s["found"])).select(*columns)
+    texts = stored(documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
+                   .join(to_check.hint("merge"), "id", "left_semi")
+                   .withColumn("row", F.monotonically_increasing_id()), "texts-to-check")
+    checked = consistent_copies(texts, windows, items.where(has_slots).join(sizes, "item_id"), coverage)
     return _one_each(plain.unionByName(checked), id_column)
