@@ -186,6 +186,14 @@ def test_each_copy_of_a_benchmark_item_is_checked(spark):
     assert {(r.doc_id, r.reworded) for r in found} == {(i, False) for i in range(5)}
 
 
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(1, "Maria has 5 apples and 3 pears"), (2, "What is love?"), (3, "?")], "item_id long, text string")
+    texts = spark.createDataFrame([(1, "the question was Maria has 5 apples and 3 pears"), (2, "So what\nis LOVE"),
+                                   (3, "what is this love"), (4, "what is lovely"), (5, "?")], "doc_id long, text string")
+    found = contaminated_documents(texts, items).collect()
+    assert {(r.doc_id, r.item_id, r.coverage, r.reworded) for r in found} == {(1, 1, 1.0, False), (2, 2, 1.0, False)}
+
+
 def test_line_rules(spark, empty):
     own = [" ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)) for i in range(20)]
     shared = " ".join(f"common{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(70))

@@ -25,6 +25,8 @@ UNITS = ("km", "m", "cm", "mm", "miles", "mile", "feet", "foot", "inches", "inch
 #: Placeholders; no other template word has a capital letter.
 NUMBER, NAME, UNIT = "N", "P", "U"
 WINDOW = 5
+#: Items of fewer words are also found by all their words in a row: one changed window would cost them too much.
+SHORT_ITEM = 10
 #: The most benchmark windows that are sent to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 2_000_000
 
@@ -74,6 +76,27 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
                 F.explode(F.array_distinct(F.array("hashes.slotted", "hashes.worded"))).alias("window"))
 
 
+def short_items(documents: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Short items whose words a document holds as they are: (id, item_id, matched, coverage, reworded).
+
+    None if the benchmark has no short items.
+    """
+    words = F.lower(plain_words(F.col("item_text")))
+    short = items.select("item_id", words.alias("words"), F.size(F.split(words, " ")).alias("n_words")) \
+        .where((F.col("words") != "") & (F.col("n_words") < SHORT_ITEM))
+    sizes = [row["n_words"] for row in short.select("n_words").distinct().collect()]
+    whole = short.select("item_id", F.xxhash64(F.split("words", " ")).alias("window"))
+    if not sizes:
+        return None
+    small = whole.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+    hashes = with_value(F.lower(plain_words(F.col("text"))), lambda text: F.array_distinct(F.flatten(F.array(
+        *(F.coalesce(window_hashes(text, size), F.array().cast("array<bigint>")) for size in sizes)))))
+    return documents.select("id", F.explode(hashes).alias("window")) \
+        .join(F.broadcast(whole) if small else whole, "window") \
+        .select("id", "item_id", F.lit(1).cast("long").alias("matched"), F.lit(1.0).alias("coverage"),
+                F.lit(False).alias("reworded"))
+
+
 def consistent_copies(texts: DataFrame, windows: DataFrame, items: DataFrame, coverage: float) -> DataFrame:
     """Copies whose slots stand for one value each: (id, item_id, matched, coverage, reworded).
 
@@ -129,16 +152,19 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     Returns one row per document and item: (id, item_id, matched, coverage,
     reworded); it is reworded if no copy has the item's own values.
     ``coverage`` is the least share of the item's windows that the document must
-    hold.  Null and empty texts, and items shorter than a window,
-    match nothing; repeated rows of a document are reported once.
+    hold.  Items of fewer than ``SHORT_ITEM`` words are also found by their plain
+    words in a row.  Null and empty texts match nothing; repeated rows of a
+    document are reported once.
     """
     items = benchmark.select(benchmark[item_column].alias("item_id"), benchmark[item_text_column].alias("item_text")) \
         .withColumn("templates", templates(F.col("item_text")))
     windows = stored(benchmark_windows(items), "benchmark-windows")
     small = windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     sizes = windows.groupBy("item_id").agg(F.count_distinct("item_window").alias("windows"))
-    found = documents.where(documents[text_column].isNotNull()) \
-        .select(documents[id_column].alias("id"), F.explode(templates(documents[text_column])).alias("template")) \
+    texts = documents.where(documents[text_column].isNotNull()) \
+        .select(documents[id_column].alias("id"), documents[text_column].alias("text"))
+    short = short_items(texts, items)
+    found = texts.select("id", F.explode(templates(F.col("text"))).alias("template")) \
         .select("id", F.posexplode(window_hashes(F.col("template"))).alias("at", "window")) \
         .join(F.broadcast(windows) if small else windows, "window")
     covered = found.select("id", "item_id", "item_window").distinct().groupBy("id", "item_id") \
@@ -154,12 +180,13 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
         .select("item_id", F.size("kinds").alias("n_words"), slots.alias("slots"))
     has_slots = F.size("slots") > 0
     plain = covered.join(items.where(~has_slots), "item_id", "left_semi").withColumn("reworded", F.lit(False))
+    if short is not None:
+        plain = plain.unionByName(short)
     to_check = covered.join(items.where(has_slots), "item_id", "left_semi").select("id").distinct()
     if not to_check.limit(1).count():
         return _one_each(plain, id_column)
     # Copies of items grow in number with the corpus, so they are not broadcast to its texts.
-    texts = stored(documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
-                   .join(to_check.hint("merge"), "id", "left_semi")
+    texts = stored(texts.join(to_check.hint("merge"), "id", "left_semi")
                    .withColumn("row", F.monotonically_increasing_id()), "texts-to-check")
     checked = consistent_copies(texts, windows, items.where(has_slots).join(sizes, "item_id"), coverage)
     return _one_each(plain.unionByName(checked), id_column)
