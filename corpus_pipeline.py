@@ -25,6 +25,14 @@ PIECES, WORD_TOKENS = "piece_bpe_32k.model", "word_bpe_49k.json"
 LEAST_SCORE = 0.5
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of their own, in the order of their ids; the id itself if it is unique."""
+    if docs.groupBy("doc_id").count().where((F.col("count") > 1) | F.col("doc_id").isNull()).isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last())
+    return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters, and those whose language stays open."""
     judged = identify_languages(docs, learn_languages(docs, tokenizer_file(PIECES)), keep=COLUMNS[1:])
@@ -33,9 +41,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    groups = similar_documents(docs)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    docs = with_row_keys(docs)
+    groups = similar_documents(docs, id_column="row_key")
+    copies = groups.where(F.col("component_id") != F.col("row_key")).select("row_key")
+    return docs.join(copies, "row_key", "left_anti").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A cut inside a character removes the whole character.
     """
-    left = remove_repeats(docs, keep=COLUMNS[1:])
+    left = remove_repeats(with_row_keys(docs), id_column="row_key", keep=COLUMNS)
     text = F.when(F.size("spans") == 0, F.col("text")) \
         .otherwise(F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit("")))
     return left.withColumn("text", text).where((F.size("spans") == 0) | F.col("text").rlike(r"\S")) \
@@ -52,8 +61,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = contaminated_documents(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    docs = with_row_keys(docs)
+    leaks = contaminated_documents(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), id_column="row_key")
+    return docs.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from touchcredit.llm import similarity_join
 from touchcredit.llm.common import tokenizer_file
 from touchcredit.llm.decontamination import contaminated_documents
@@ -194,6 +195,20 @@ def test_short_benchmark_items(spark):
     assert {(r.doc_id, r.item_id, r.coverage, r.reworded) for r in found} == {(1, 1, 1.0, False), (2, 2, 1.0, False)}
 
 
+def test_rows_that_repeat_an_id_are_judged_each(spark, tmp_path):
+    draw = random.Random(5)
+    a, b, c, leak = (" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (2, b), (2, b), (3, a), (3, c), (4, leak), (4, c[::-1]), (None, b[::-1])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.cut_repeated_passages,
+                  corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(
+        [(1, a), (2, b), (3, c), (4, c[::-1]), (None, b[::-1])])
+
+
 def test_line_rules(spark, empty):
     own = [" ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)) for i in range(20)]
     shared = " ".join(f"common{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(70))
