@@ -34,8 +34,15 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, and those whose language stays open."""
-    judged = identify_languages(docs, learn_languages(docs, tokenizer_file(PIECES)), keep=COLUMNS[1:])
+    """Drop documents without text or letters, and those whose language stays open.
+
+    Languages are learned from the documents' own labels; without any, no
+    document could be judged, which is an error.
+    """
+    model = learn_languages(docs, tokenizer_file(PIECES))
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no document with text has a language in column lang, so languages cannot be learned")
+    judged = identify_languages(docs, model, keep=COLUMNS[1:])
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(*COLUMNS)
 
 

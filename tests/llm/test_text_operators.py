@@ -209,6 +209,14 @@ def test_rows_that_repeat_an_id_are_judged_each(spark, tmp_path):
         [(1, a), (2, b), (3, c), (4, c[::-1]), (None, b[::-1])])
 
 
+def test_documents_without_any_language_label_are_an_error(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "s", 9)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    with pytest.raises(ValueError, match="column lang"):
+        corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
 def test_line_rules(spark, empty):
     own = [" ".join(f"w{chr(97 + i)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)) for i in range(20)]
     shared = " ".join(f"common{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(70))
