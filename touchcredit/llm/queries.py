@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.common import tokenizer_file
 from touchcredit.llm.decontamination import contaminated_documents
+from touchcredit.llm.exact_copies import exact_copies
 from touchcredit.llm.labelled_urls import LABELLED_URLS
 from touchcredit.llm.language import identify_languages, learn_languages
 from touchcredit.llm.line_rules import apply_line_rules
@@ -101,3 +102,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similar_documents(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the last one of its exact copies, upper and lower case of A-Z being equal."""
+    return exact_copies(_table(spark, data_dir, "documents"))
+
+
+#: Reference SQL (DuckDB) of ``copies_of_documents``, over a view named documents.
+EXACT_COPIES_SQL = """
+WITH plain AS (
+  SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM plain WINDOW same AS (PARTITION BY text)
+"""
