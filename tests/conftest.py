@@ -20,7 +20,7 @@ from touchcredit.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("ga_events", "staged_events", "event_feed")
+TABLES = ("ga_events", "staged_events", "event_feed", "events", "documents")
 
 
 def data_root() -> str:
