@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from touchcredit.session import stored
 
-#: Addresses that a bucket may hold, and by how many bits buckets may go below the average depth.
-BUCKET_SIZE, EXTRA_DEPTH = 4096, 8
+#: Addresses that a bucket may hold, and by how many bits its depth may differ from the average.
+BUCKET_SIZE, SPREAD = 4096, 3
 
 
 def normalised(text: Column) -> Column:
@@ -42,10 +42,12 @@ def bucket_directory(addresses: DataFrame, size: int = BUCKET_SIZE) -> tuple[Dat
     Returns (slot, depth, bucket) of every used slot: depth is the least number
     of leading bits by which at most ``size`` addresses agree with the slot's.
     Addresses that still agree in all the bits read stay in one overfull bucket.
+    Addresses are hashes, so depths far from the average do not occur and are not tried.
     """
-    bits = min(62, max(0, math.ceil(math.log2(max(1, addresses.count()) / size))) + EXTRA_DEPTH)
+    average = max(0, math.ceil(math.log2(max(1, addresses.count()) / size)))
+    bits = min(62, average + SPREAD)
     slots = addresses.groupBy(F.shiftrightunsigned("address", 64 - bits).alias("slot")).count()
-    doubled = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits)))) \
+    doubled = slots.withColumn("depth", F.explode(F.sequence(F.lit(max(0, average - SPREAD)), F.lit(bits)))) \
         .withColumn("bucket", F.expr(f"shiftright(slot, {bits} - depth)"))
     fitting = doubled.groupBy("depth", "bucket").agg(F.sum("count").alias("held")) \
         .where((F.col("held") <= size) | (F.col("depth") == bits)).select("depth", "bucket")
