@@ -5,8 +5,12 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from touchcredit import schemas
+from touchcredit.plans.running import RunningTable
 from touchcredit.streaming import ingest, live
+from touchcredit.streaming.settings import session_settings
 
 HOUR = 3_600_000_000
 T0 = 1_774_829_000_000_000
@@ -102,7 +106,7 @@ def test_windowed_reports_count_late_rows_at_any_trigger_size(spark):
         for report in (live.HOURLY_CHANNEL_COUNTS, live.ACTIVE_DEVICE_WINDOWS, live.LIVE_SESSIONS):
             work = tempfile.mkdtemp(prefix="live-test-")
             out = os.path.join(work, "report")
-            live.start_windowed_report(live.read_kept_rows(spark, rows_path, files), report, out,
+            live.start_report(live.read_kept_rows(spark, rows_path, files), report, out,
                                        os.path.join(work, "checkpoint")).awaitTermination()
             found.setdefault(files, []).append(sorted(map(tuple, live.current_report(spark, report, out).collect())))
     assert found[1] == found[64]
@@ -121,9 +125,64 @@ def test_attribution_state_and_panel_follow_the_rows(spark):
     work = tempfile.mkdtemp(prefix="live-test-")
     state, panel = os.path.join(work, "state"), os.path.join(work, "panel")
     rows = live.read_kept_rows(spark, rows_path, 1)
-    live.start_attribution_state(rows, state, os.path.join(work, "checkpoint-1")).awaitTermination()
-    live.start_live_panel(rows, panel, os.path.join(work, "checkpoint-2"), 2).awaitTermination()
-    credit = live.current_attribution(spark, state).collect()
+    live.start_report(rows, live.LIVE_ATTRIBUTION, state, os.path.join(work, "checkpoint-1")).awaitTermination()
+    live.start_report(rows, live.live_panel(2), panel, os.path.join(work, "checkpoint-2")).awaitTermination()
+    credit = live.current_report(spark, live.LIVE_ATTRIBUTION, state).collect()
     assert [(r.user_key, r.first_click_source, r.last_click_source) for r in credit] == [("u", "a", "c")]
-    assert [r.traffic_source for r in live.current_panel(spark, panel).collect()] == ["c", "b"]
-    assert live.current_panel_stats(spark, panel).first().active_devices == 1
+    assert [r.traffic_source for r in live.current_report(spark, live.live_panel(2), panel).collect()] == ["c", "b"]
+    assert live.current_panel_stats(spark, panel, 2).first().active_devices == 1
+
+
+def test_first_line_is_kept_however_a_delivery_is_split(spark):
+    # Invented feed: each id comes twice.  The later lines are longer, so their splits are read first.
+    import pyarrow.parquet as pq
+
+    lines = [_line(T0 + i, "first", event_id=f"id{i}") for i in range(300)] + \
+        [_line(T0 + i, "second" + str(i) * 300, event_id=f"id{i}") for i in range(300)]
+    kept = {}
+    for rows_in_group in (600, 60):
+        work, landing = _landing([lines])
+        path = os.path.join(landing, "delivery-0001.parquet")
+        pq.write_table(pq.read_table(path), path, row_group_size=rows_in_group, compression="none", use_dictionary=False)
+        small = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+        with session_settings(spark, small if rows_in_group < 600 else {}):
+            assert (spark.read.parquet(landing).rdd.getNumPartitions() > 5) == (rows_in_group < 600)
+            run = ingest.start_ingest(spark, landing, os.path.join(work, "out"), with_rejects=False)
+            run.await_end()
+        kept[rows_in_group] = sorted(map(tuple, spark.read.schema(schemas.STAGED_EVENT).parquet(run.rows_path).collect()))
+    assert kept[600] == kept[60] and {r[4] for r in kept[60]} == {"first"} and len(kept[60]) == 300
+
+
+def _folders(path):
+    return sum(len(folders) for _, folders, _ in os.walk(path))
+
+
+def test_running_tables_stay_small_and_survive_restarts(spark):
+    work = tempfile.mkdtemp(prefix="live-test-")
+    schema = spark.createDataFrame([], "k long, n long").schema
+    table = RunningTable(work, schema, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), every=4)
+    want, folders = {}, []
+    for i in range(30):
+        part = spark.createDataFrame([(k, i) for k in range(i % 3)], schema)
+        table.add(part, i)
+        if i % 7 == 3:
+            table.add(part, i)  # the same part again, as after a restart
+        for k in range(i % 3):
+            want[k] = want.get(k, 0) + i
+        assert {r.k: r.n for r in table.current(spark).collect()} == want
+        folders.append(_folders(work))
+    assert folders[-1] == folders[-6] == 2 + 2 + 6 and table.next_number(spark) == 30
+
+
+def test_closed_sessions_are_readable_while_the_feed_goes_on(spark):
+    # Invented kept rows: one session ends long before the newest event, one is still open.
+    rows_path, work = tempfile.mkdtemp(prefix="live-test-"), tempfile.mkdtemp(prefix="live-test-")
+    sessions = {}
+    for minutes in ([0, 10, 200], [20]):
+        for minute in minutes:
+            row = ("20260330", T0 + minute * 60_000_000, "u", "d", "page_view", None, None, None, None, None, None, None)
+            spark.createDataFrame([row], schemas.STAGED_EVENT).coalesce(1).write.mode("append").parquet(rows_path)
+        live.start_report(live.read_kept_rows(spark, rows_path, 1), live.LIVE_SESSIONS, f"{work}/out", f"{work}/state",
+                          merge_every=2).awaitTermination()
+        sessions[len(minutes)] = [r.n_events for r in live.closed_sessions(spark, f"{work}/out").collect()]
+    assert sessions == {3: [2], 1: [3]}  # the late row still counts

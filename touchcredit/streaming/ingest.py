@@ -12,8 +12,10 @@ bound, see ``settings.INGEST_SETTINGS``).  Late rows with an id are dropped (and
 by ``start_late_rows``), rows without an id always pass, and of the rest only
 the first row of each ``event_id`` is kept.  An id is remembered for good, since
 a resend may carry a newer event time; the ids lie in RocksDB on the executors'
-disks, with a copy in the checkpoint, so they take no heap.  Within one delivery the first row
-is the earliest line, because a delivery file is read in arrival order.
+disks, with a copy in the checkpoint, so they take no heap.  The rows of a
+micro-batch are ordered by id and feed position before they meet the known ids,
+so the first row is the earliest line, into however many splits a delivery file
+is cut.
 """
 
 from __future__ import annotations
@@ -45,11 +47,13 @@ def dedup_live_rows(parsed: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """Drop late rows by the event-time watermark, and all but the first row of each event id.
 
     The watermark sees every parsed row; rows without an id bypass the stateful
-    step, so they are never dropped, late or not.
+    step, so they are never dropped, late or not.  The order within partitions has
+    the expressions and the partitions of the stateful step, so it reaches it as it is.
     """
     marked = parsed.withWatermark("event_ts", delay)
     # The time is read after the stateful step: a column that nobody needs is pruned, and its watermark with it.
-    with_id = marked.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"]) \
+    with_id = marked.where(F.col("event_id").isNotNull()) \
+        .repartition("event_id").sortWithinPartitions("event_id", "feed_offset").dropDuplicates(["event_id"]) \
         .withColumn("event_timestamp", F.unix_micros("event_ts"))
     without_id = marked.where(F.col("event_id").isNull())
     return with_id.unionByName(without_id)

@@ -4,14 +4,12 @@ Each report is its own streaming query over the streamed-rows folder that the
 deduplicating ingest writes.  That folder is read through the file sink's
 commit log, so no directory is listed.
 
-Windowed reports hold no state.  A micro-batch is summed up per window and
-device (or per stretch of activity of an identity) and written as parts, and
-readers merge the parts.  So a row counts however late it comes, and the result
-does not depend on how many deliveries a micro-batch takes.
-
-Reports that are not windowed (the per-purchaser marts, the live panel) are
-upserted.  All reports write from ``foreachBatch`` into the ``batch_id``
-partition of a table, which replaces that partition if the batch is replayed.
+The queries hold no state in Spark.  A micro-batch is summed up into a part
+(per window and device, per stretch of activity of an identity, per purchaser, or
+as its newest rows), and the part goes into a running table, which merges parts
+as it grows.  So a row counts however late it comes, the result does not depend
+on how many deliveries a micro-batch takes, and a reader always finds one
+snapshot and a few parts.
 """
 
 from __future__ import annotations
@@ -24,12 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit import schemas
-from touchcredit.functions import channel_medium, channel_source, is_purchase, is_touch, touch_struct, user_key
-from touchcredit.plans.tables import write_table
+from touchcredit.functions import channel_medium, channel_source, user_key
+from touchcredit.operators.attribution import credited, merged_touch_state, touch_state
+from touchcredit.plans.running import RunningTable
 
 # A session window closes at its gap, so a pause of exactly 30 minutes needs a longer one.
 SESSION_GAP = "30 minutes 1 microsecond"
 SESSION_GAP_MICROS = 30 * 60_000_000
+# How far the newest event must be past a session's end before the session counts as closed:
+# the gap, and the hour that the ingest waits for late rows.
+CLOSED_AFTER = "90 minutes"
 # Length and step of the sliding windows; the length is a multiple of the step.
 WINDOW, SLIDE = "1 hour", "15 minutes"
 # How often a continuously running report refreshes (the live panel's default refresh).
@@ -55,16 +57,20 @@ def _trigger(writer, available_now: bool, every: str = REFRESH):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
 
 
-def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the partition of one micro-batch."""
-    write_table(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"], only_partitions=True)
+@dataclass(frozen=True)
+class LiveReport:
+    """A report as the part that one micro-batch adds, the merge of parts into one, and what readers see of it."""
+    part: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    shown: Callable[[DataFrame], DataFrame]
 
+    def table(self, spark: SparkSession, path: str, every: int = 32) -> RunningTable:
+        nothing = _with_event_ts(spark.createDataFrame([], schemas.STAGED_EVENT))
+        return RunningTable(path, self.part(nothing).schema, self.merge, every)
 
-@dataclass(frozen=True)
-class WindowedReport:
-    """A report as the parts that one micro-batch adds and the merge of all parts."""
-    parts: Callable[[DataFrame], DataFrame]
-    merged: Callable[[DataFrame], DataFrame]
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*[c for c in parts.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
 
 def _hourly_parts(rows: DataFrame) -> DataFrame:
@@ -106,63 +112,41 @@ def _sessions_merged(parts: DataFrame) -> DataFrame:
         F.sum("n_events").alias("n_events")).drop("session")
 
 
+def _marts(states: DataFrame) -> DataFrame:
+    fields = {"source": "traffic_source", "medium": "traffic_medium", "campaign": "campaign", "ts": "event_ts"}
+    return credited(states).select("user_key", *[F.col(f"{end}.{field}").alias(f"{end}_click_{short}")
+                                                 for end in ("first", "last") for short, field in fields.items()])
+
+
 #: Rows and distinct devices per event hour, source, medium and event name.
-HOURLY_CHANNEL_COUNTS = WindowedReport(
-    _hourly_parts, lambda parts: _counted(parts, "window_start", "source", "medium", "event_name"))
+HOURLY_CHANNEL_COUNTS = LiveReport(
+    _hourly_parts, _summed, lambda parts: _counted(parts, "window_start", "source", "medium", "event_name"))
 #: Rows and distinct devices in sliding windows of event time.
-ACTIVE_DEVICE_WINDOWS = WindowedReport(_slot_parts, _sliding_merged)
+ACTIVE_DEVICE_WINDOWS = LiveReport(_slot_parts, _summed, _sliding_merged)
 #: Sessions per identity, split where more than 30 minutes pass without an event.
-LIVE_SESSIONS = WindowedReport(_session_parts, _sessions_merged)
+LIVE_SESSIONS = LiveReport(_session_parts, _sessions_merged, _sessions_merged)
+#: First and last click of every purchaser.
+LIVE_ATTRIBUTION = LiveReport(touch_state, merged_touch_state, lambda parts: _marts(merged_touch_state(parts)))
 
 
-def start_windowed_report(rows: DataFrame, report: WindowedReport, out_path: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
-    """Write the parts of every micro-batch of ``rows`` to ``out_path``."""
-    w = rows.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(report.parts(batch), out_path, batch_id))
+def start_report(rows: DataFrame, report: LiveReport, out_path: str, checkpoint: str, available_now: bool = True,
+                 merge_every: int = 32) -> StreamingQuery:
+    """Keep the report at ``out_path`` current with every micro-batch of ``rows``."""
+    table = report.table(rows.sparkSession, out_path, merge_every)
+    w = rows.writeStream.foreachBatch(lambda batch, batch_id: table.add(report.part(batch), batch_id))
     return _trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 
-def current_report(spark: SparkSession, report: WindowedReport, out_path: str) -> DataFrame:
+def current_report(spark: SparkSession, report: LiveReport, out_path: str) -> DataFrame:
     """The report over all rows read so far, windows and sessions still open included."""
-    parts = report.parts(_with_event_ts(spark.createDataFrame([], schemas.STAGED_EVENT)))
-    return report.merged(spark.read.schema(parts.schema).parquet(out_path))
-
-
-# Per-purchaser first and last touch: a running aggregate per identity.
-
-def attribution_updates(rows: DataFrame) -> DataFrame:
-    """Running first touch, last touch and purchase flag per identity, in update mode."""
-    r = rows.select(
-        user_key().alias("user_key"), "user_id", "user_pseudo_id", "event_name", "traffic_source",
-        "traffic_medium", "campaign", "event_ts").where(F.col("user_key").isNotNull())
-    touch = F.when(is_touch(), touch_struct())
-    return r.groupBy("user_key").agg(F.max(is_purchase().cast("int")).alias("buys"),
-                                     F.min(touch).alias("first"), F.max(touch).alias("last"))
-
-
-def start_attribution_state(rows: DataFrame, changes_path: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Upsert the running attribution of every identity touched by each micro-batch."""
-    w = (attribution_updates(rows).writeStream.outputMode("update")
-         .foreachBatch(lambda batch, batch_id: _write_batch(batch, changes_path, batch_id)).option("checkpointLocation", checkpoint))
-    return _trigger(w, available_now).start()
-
-
-def current_attribution(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The mart as it stands: the newest change per identity, purchasers only."""
-    changes = spark.read.parquet(changes_path)
-    latest = changes.groupBy("user_key").agg(
-        F.max_by(F.struct("buys", "first", "last"), "batch_id").alias("s"))
-    return (latest.where(F.col("s.buys") == 1)
-            .select("user_key",
-                    F.col("s.first.traffic_source").alias("first_click_source"),
-                    F.col("s.first.traffic_medium").alias("first_click_medium"),
-                    F.col("s.first.campaign").alias("first_click_campaign"),
-                    F.col("s.first.event_ts").alias("first_click_ts"),
-                    F.col("s.last.traffic_source").alias("last_click_source"),
-                    F.col("s.last.traffic_medium").alias("last_click_medium"),
-                    F.col("s.last.campaign").alias("last_click_campaign"),
-                    F.col("s.last.event_ts").alias("last_click_ts")))
+    return report.shown(report.table(spark, out_path).rows(spark))
+
+
+def closed_sessions(spark: SparkSession, out_path: str) -> DataFrame:
+    """The live sessions that no event in time can extend any more, as they close while the feed goes on."""
+    sessions = current_report(spark, LIVE_SESSIONS, out_path)
+    newest = sessions.agg((F.max("session_end") - F.expr(f"INTERVAL {CLOSED_AFTER}")).alias("closed_before"))
+    return sessions.join(newest, F.col("session_end") < F.col("closed_before")).drop("closed_before")
 
 
 # The live panel: the newest rows, refreshed after every micro-batch.
@@ -179,43 +163,13 @@ def panel_stats(panel: DataFrame) -> DataFrame:
                      F.count_distinct("user_pseudo_id").alias("active_devices"))
 
 
-class _PanelWriter:
-    """foreachBatch sink: panel of batch N is the newest rows of panel N-1 and batch N.
-
-    Panel and figures are stored per ``batch_id``; a replayed batch recomputes
-    the same panel from the stored panel of the batch before it.
-    """
+def live_panel(limit: int = 50) -> LiveReport:
+    """The ``limit`` newest rows."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, limit)
 
-    def __init__(self, path: str, limit: int):
-        self.path, self.limit = path, limit
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*PANEL_COLUMNS)
-        if batch_id > 0:
-            prev = (spark.read.parquet(f"{self.path}/panel")
-                    .where(F.col("batch_id") == batch_id - 1).select(*PANEL_COLUMNS))
-            rows = rows.unionByName(prev)
-        _write_batch(newest_rows(rows, self.limit), f"{self.path}/panel", batch_id)
-        stored = spark.read.parquet(f"{self.path}/panel").where(F.col("batch_id") == batch_id)
-        _write_batch(panel_stats(stored), f"{self.path}/stats", batch_id)
-
-
-def start_live_panel(rows: DataFrame, out_path: str, checkpoint: str, limit: int = 50,
-                     available_now: bool = True) -> StreamingQuery:
-    w = rows.writeStream.foreachBatch(_PanelWriter(out_path, limit)).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now).start()
-
-
-def _latest_batch(df: DataFrame) -> DataFrame:
-    last = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(last, "batch_id", "left_semi")
-
-
-def current_panel(spark: SparkSession, out_path: str) -> DataFrame:
-    order = [F.col(c).desc_nulls_last() for c in PANEL_ORDER]
-    return _latest_batch(spark.read.parquet(f"{out_path}/panel")).select(*PANEL_COLUMNS).orderBy(*order)
+    return LiveReport(newest, newest, newest)
 
 
-def current_panel_stats(spark: SparkSession, out_path: str) -> DataFrame:
-    return _latest_batch(spark.read.parquet(f"{out_path}/stats")).select("latest_event_ts", "active_devices")
+def current_panel_stats(spark: SparkSession, out_path: str, limit: int = 50) -> DataFrame:
+    return panel_stats(current_report(spark, live_panel(limit), out_path))
