@@ -30,6 +30,23 @@ def event_ts(micros: str = "event_timestamp") -> Column:
     return F.timestamp_micros(F.col(micros))
 
 
+def event_micros(ts: Column) -> Column:
+    """A timestamp as the microseconds since the epoch that event tables store."""
+    return F.unix_micros(ts)
+
+
+def as_utc(ts: Column) -> Column:
+    """A time without a zone, taken as UTC whatever the session's zone is."""
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                            F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))
+
+
+def event_date_text(micros: Column) -> Column:
+    """The UTC date of an event time in microseconds, as ``yyyyMMdd``."""
+    days = F.floor(micros / F.lit(24 * 60 * MICROS_PER_MINUTE)).cast("int")
+    return F.replace(F.date_from_unix_date(days).cast("string"), F.lit("-"), F.lit(""))
+
+
 def is_touch() -> Column:
     return F.col("event_name").isin(*TOUCH_EVENTS)
 

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchcredit.jobs.common import STAGED_ROWS_SQL, TOUCH_ORDER_SQL, staged_from_raw
 from touchcredit.operators import acquisition
+from touchcredit.operators.propensity import learn_propensity, purchase_chances
+from touchcredit.session import new_run_dir
+
+# The moment up to which behaviour is known when chances to buy are asked for.
+PROPENSITY_CUT = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
 
 
 def acquisition_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +27,16 @@ def session_acquisition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.session_report(staged_from_raw(spark, data_dir))
 
 
+def purchase_propensity(spark: SparkSession, data_dir: str, cut: dt.datetime = PROPENSITY_CUT,
+                        out_dir: str | None = None) -> DataFrame:
+    """Chance of every identity seen before ``cut`` to buy in the seven days from then on; stores the fitted model."""
+    path = f"{out_dir or new_run_dir(spark, 'purchase_propensity')}/propensity_model"
+    moment = int(cut.timestamp()) * 1_000_000
+    staged = staged_from_raw(spark, data_dir).where(F.col("event_timestamp") < moment).distinct()
+    learn_propensity(staged, moment).write().overwrite().save(path)
+    return purchase_chances(staged, PipelineModel.load(path), moment)
+
+
 # Reference SQL (DuckDB) over a view named ga_events.
 
 COHORT_VALUE_SQL = STAGED_ROWS_SQL + f"""

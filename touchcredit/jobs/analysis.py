@@ -10,7 +10,10 @@ from touchcredit.jobs.marts import LAST_CLICK_SQL
 from touchcredit.operators import analysis as an
 from touchcredit.operators import attribution as attr
 from touchcredit.operators import multitouch as mt
+from touchcredit.operators.reach import daily_device_sketches, rolling_reach
 from touchcredit.operators.sequence import event_sequence
+from touchcredit.plans.tables import materialize
+from touchcredit.session import new_run_dir
 
 LOOKBACK_DAYS = 30
 
@@ -80,6 +83,12 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.gap_quantiles(event_sequence(staged_from_raw(spark, data_dir)))
 
 
+def rolling_device_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a device sketch per day, then answer every 7, 14 and 30 days from the sketches."""
+    path = f"{out_dir or new_run_dir(spark, 'rolling_device_reach')}/daily_devices"
+    return rolling_reach(materialize(daily_device_sketches(raw_events(spark, data_dir)), path))
+
+
 # Reference SQL (DuckDB) over a view named ga_events.
 
 _CREDITED = STAGED_ROWS_SQL + f"""
@@ -223,3 +232,11 @@ HEAVY_HITTERS_SQL = STAGED_ROWS_SQL + """
 SELECT source, medium, CAST(n AS DOUBLE) AS approx_touches FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
 
+
+#: Exact figures that the estimates of ``rolling_device_reach`` are near.
+EXACT_REACH_SQL = """
+WITH seen AS (SELECT DISTINCT CAST(make_timestamp(event_timestamp) AS DATE) AS day, user_pseudo_id FROM ga_events)
+SELECT d.day, CAST(w AS INTEGER) AS window_days, CAST(count(DISTINCT user_pseudo_id) AS DOUBLE) AS devices
+FROM (SELECT DISTINCT day FROM seen) d, (VALUES (7), (14), (30)) v(w), seen s
+WHERE s.day BETWEEN d.day - CAST(w - 1 AS INTEGER) AND d.day GROUP BY ALL
+"""

@@ -32,9 +32,9 @@ def identity_stitch_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(spark, data_dir)
 
 
-def stitched_first_click(spark: SparkSession, data_dir: str) -> DataFrame:
+def stitched_first_click(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First touch per purchasing person, after building the identity components."""
-    run = new_run_dir(spark, "stitched_first_click")
+    run = out_dir or new_run_dir(spark, "stitched_first_click")
     persons = materialize(_components(spark, data_dir), f"{run}/identity_components")
     rows = ident.person_of_rows(attr.touch_rows(staged_from_raw(spark, data_dir)), persons)
     touch = F.when(attr.is_touch(), touch_struct())
@@ -92,6 +92,11 @@ def data_driven_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fitted_channel_credit(staged_from_raw(spark, data_dir))
 
 
+def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit of every channel under six attribution models."""
+    return models.compared_models(staged_from_raw(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over views ga_events and staged_events.
 
 _MEMBER_ROWS = """

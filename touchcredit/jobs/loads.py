@@ -24,9 +24,10 @@ from touchcredit.jobs.quality import DEDUPE_ORDER_SQL
 from touchcredit.jobs.reports import REPORT_START
 from touchcredit.operators.quality import clean_channels
 from touchcredit.operators.reports import dashboard_panels
-from touchcredit.operators.staging import stage_with_address_tags
+from touchcredit.operators.sequence import event_sequence
+from touchcredit.operators.staging import stage_events, stage_with_address_tags
 from touchcredit.plans import tables
-from touchcredit.plans.build import BuildResult, batch_build, joined_marts, write_marts
+from touchcredit.plans.build import BuildResult, batch_build, joined_marts, load_into_marts, write_marts
 from touchcredit.session import new_run_dir, stored
 from touchcredit.sources import read_feed, scan_event_shards, table_path
 from touchcredit.streaming.feed import as_staged, parsed_events
@@ -39,6 +40,8 @@ BACKFILL_START, BACKFILL_END = "20260301", "20260303"
 UPSERT_TARGET_BEFORE, UPSERT_DELTA_FROM = "20260316", "20260314"
 # The first incremental sequence run takes events before this UTC time.
 SEQUENCE_FIRST_RUN_BEFORE = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+# The last shard of the stored sequence that the repair starts from.
+SEQUENCE_STORED_UNTIL = "20260315"
 
 
 def _micros(t: dt.datetime) -> int:
@@ -55,41 +58,36 @@ def _month_of_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_event_shards(spark, table_path(data_dir, RAW_TABLE), LOAD_START, LOAD_END)
 
 
-def incremental_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_stage_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the month's staged rows newer than the stored table's latest event."""
-    run = new_run_dir(spark, "incremental_stage_load")
+    run = out_dir or new_run_dir(spark, "incremental_stage_load")
     target = _copy_stored_staged(spark, data_dir, run)
     return tables.incremental_stage(spark, target, _month_of_shards(spark, data_dir))
 
 
-def backfill_stage_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_stage_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-stage three shards and replace only their date partitions."""
-    run = new_run_dir(spark, "backfill_stage_partitions")
+    run = out_dir or new_run_dir(spark, "backfill_stage_partitions")
     target = _copy_stored_staged(spark, data_dir, run)
     raw = tables.read_table(spark, table_path(data_dir, RAW_TABLE), schemas.RAW_EVENT)
     return tables.backfill_partitions(spark, target, raw, BACKFILL_START, BACKFILL_END)
 
 
-def upsert_staged_by_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_staged_by_event_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a re-exported batch into a staged table by event id.
 
     The target is the staged rows of the shards before the 16th, the delta those
-    from the 14th on.  The merge is stored first and then takes the target's place, since
-    Parquet cannot overwrite a folder that the same plan reads.
+    from the 14th on.
     """
-    run = new_run_dir(spark, "upsert_staged_by_event_id")
+    target_path = f"{out_dir or new_run_dir(spark, 'upsert_staged_by_event_id')}/staged_events"
     staged = staged_from_raw(spark, data_dir)
-    target_path = f"{run}/staged_events"
     tables.write_staged(staged.where(F.col("event_date") < F.lit(UPSERT_TARGET_BEFORE)), target_path)
-    delta = staged.where(F.col("event_date") >= F.lit(UPSERT_DELTA_FROM))
-    merged = tables.upsert_by_key(tables.read_staged_table(spark, target_path), delta, "event_id")
-    merged = stored(merged.select(*schemas.STAGED_COLUMNS), "merged-events")
-    return tables.materialize(merged, target_path, ["event_date"])
+    return tables.upsert_partitions(spark, target_path, staged.where(F.col("event_date") >= F.lit(UPSERT_DELTA_FROM)))
 
 
-def incremental_sequence_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_sequence_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two runs of the incremental sequence load: early events, then all events."""
-    run = new_run_dir(spark, "incremental_sequence_load")
+    run = out_dir or new_run_dir(spark, "incremental_sequence_load")
     path = f"{run}/event_sequence"
     staged = staged_from_raw(spark, data_dir)
     cut = _micros(SEQUENCE_FIRST_RUN_BEFORE)
@@ -97,9 +95,9 @@ def incremental_sequence_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.incremental_sequence(spark, path, staged)
 
 
-def attribution_batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_batch_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Incremental staging of the month, sequence rebuild, both marts and both audits."""
-    run = new_run_dir(spark, "attribution_batch_build")
+    run = out_dir or new_run_dir(spark, "attribution_batch_build")
     target = _copy_stored_staged(spark, data_dir, run)
     result = batch_build(spark, _month_of_shards(spark, data_dir), target, run)
     return result.both_marts()
@@ -113,37 +111,56 @@ def _live_build(spark: SparkSession, data_dir: str, run: str) -> BuildResult:
     return batch_build(spark, _month_of_shards(spark, data_dir), target, run, streamed)
 
 
-def live_batch_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_batch_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole build over batch and live events, so that live purchases earn credit."""
-    return _live_build(spark, data_dir, new_run_dir(spark, "live_batch_build")).both_marts()
+    return _live_build(spark, data_dir, out_dir or new_run_dir(spark, "live_batch_build")).both_marts()
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store both marts once, then replace the dashboard's panels from them."""
-    run = new_run_dir(spark, "dashboard_refresh")
+    run = out_dir or new_run_dir(spark, "dashboard_refresh")
     build = _live_build(spark, data_dir, run)
     return tables.materialize(dashboard_panels(build.first_mart, build.last_mart, REPORT_START), f"{run}/dashboard_panels")
 
 
-def skipped_event_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_event_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the shards day by day, then add the late rows that those loads skip; returns the added rows."""
-    target = _copy_stored_staged(spark, data_dir, new_run_dir(spark, "skipped_event_recovery"))
+    target = _copy_stored_staged(spark, data_dir, out_dir or new_run_dir(spark, "skipped_event_recovery"))
     return tables.recover_skipped(spark, target, tables.load_daily_shards(spark, target, raw_events(spark, data_dir)))
 
 
-def utm_channel_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def utm_channel_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the staged table, with missing channels taken from the campaign tags of page addresses."""
     staged = stage_with_address_tags(raw_events(spark, data_dir))
-    return tables.materialize(staged, f"{new_run_dir(spark, 'utm_channel_fill')}/staged_events", ["event_date"])
+    return tables.materialize(staged, f"{out_dir or new_run_dir(spark, 'utm_channel_fill')}/staged_events", ["event_date"])
 
 
-def channel_cleanup_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_cleanup_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the staged table with cleaned channel spellings and rebuild both marts on it."""
-    run = new_run_dir(spark, "channel_cleanup_apply")
+    run = out_dir or new_run_dir(spark, "channel_cleanup_apply")
     cleaned = tables.materialize(clean_channels(staged_from_raw(spark, data_dir)), f"{run}/staged_events", ["event_date"])
     return joined_marts(*write_marts(cleaned, run))
 
 
+def incremental_attribution_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the daily shards one by one, bringing both marts up to date from the shard and the stored state alone."""
+    run = out_dir or new_run_dir(spark, "incremental_attribution_marts")
+    raw = raw_events(spark, data_dir)
+    marts = None
+    for (shard,) in raw.select("event_date").distinct().orderBy("event_date").collect():
+        marts = load_into_marts(stage_events(raw.where(F.col("event_date") == shard)), run)
+    return joined_marts(*(marts or load_into_marts(stage_events(raw), run)))
+
+
+def sequence_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Two loads of the sequence table that lose late rows, then its repair; returns the repair's changes."""
+    path = f"{out_dir or new_run_dir(spark, 'sequence_repair')}/event_sequence"
+    staged = staged_from_raw(spark, data_dir)
+    tables.write_sequence(event_sequence(staged.where(F.col("event_date") <= SEQUENCE_STORED_UNTIL)), path)
+    tables.incremental_sequence(spark, path, staged)
+    return tables.repair_sequence(spark, path, staged)
+
+
 # Reference SQL (DuckDB) over views ga_events, staged_events and event_feed.
 
 _COLS = ", ".join(schemas.STAGED_COLUMNS)
@@ -184,6 +201,16 @@ UNION ALL
 SELECT * FROM run2 WHERE event_ts > (SELECT max(event_ts) FROM run1)
 """
 
+SEQUENCE_REPAIR_SQL = staged_rows_sql() + f"""
+, early AS (SELECT * FROM keyed WHERE event_date <= '{SEQUENCE_STORED_UNTIL}')
+, run1 AS ({sequence_select_sql("early")})
+, due AS ({sequence_select_sql("keyed")})
+, kept AS (SELECT * FROM run1 UNION ALL SELECT * FROM due WHERE event_ts > (SELECT max(event_ts) FROM run1))
+SELECT 'remove', * FROM (SELECT * FROM kept EXCEPT ALL SELECT * FROM due)
+UNION ALL
+SELECT 'add', * FROM (SELECT * FROM due EXCEPT ALL SELECT * FROM kept)
+"""
+
 
 _MARTS_SQL = f"""
 , first_mart AS ({click_select_sql("first", TOUCH_ORDER_SQL)})
@@ -197,6 +224,8 @@ SELECT f.user_key, f.event_name AS first_event_name, f.first_click_source, f.fir
 FROM first_mart f JOIN last_mart l USING (user_key)
 """
 
+INCREMENTAL_MARTS_SQL = staged_rows_sql() + _BOTH_MARTS_SQL
+
 BATCH_BUILD_SQL = staged_rows_sql(_LOADED_SQL) + _BOTH_MARTS_SQL
 
 _WITH_LIVE_SQL = _LOADED_SQL + f"""

@@ -19,15 +19,15 @@ def build_marts(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return materialize(attr.click_attribution(seq), f"{run}/click_attribution")
 
 
-def first_click_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_click_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage, sequence, then replace the first-click mart; returns the mart."""
-    run = new_run_dir(spark, "first_click_mart")
+    run = out_dir or new_run_dir(spark, "first_click_mart")
     attributed = build_marts(spark, data_dir, run)
     return materialize(attr.first_click_mart(attributed), f"{run}/mart_attribution_first")
 
 
-def last_click_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "last_click_mart")
+def last_click_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "last_click_mart")
     attributed = build_marts(spark, data_dir, run)
     return materialize(attr.last_click_mart(attributed), f"{run}/mart_attribution_last")
 
@@ -60,9 +60,9 @@ def unattributable_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.unattributable_purchases(staged_from_raw(spark, data_dir))
 
 
-def build_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_event_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full refresh of the sequence table over all staged rows."""
-    run = new_run_dir(spark, "build_event_sequence")
+    run = out_dir or new_run_dir(spark, "build_event_sequence")
     return materialize(event_sequence(staged_from_raw(spark, data_dir)), f"{run}/event_sequence")
 
 

@@ -11,10 +11,10 @@ from touchcredit.plans.tables import materialize
 from touchcredit.session import new_run_dir
 
 
-def order_attribution_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_attribution_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the order mart: first and last click within 30 days before every order."""
     mart = orders.order_attribution(staged_from_raw(spark, data_dir))
-    return materialize(mart, f"{new_run_dir(spark, 'order_attribution_mart')}/mart_attribution_order")
+    return materialize(mart, f"{out_dir or new_run_dir(spark, 'order_attribution_mart')}/mart_attribution_order")
 
 
 def product_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,14 @@ def top_conversion_paths_weighted(spark: SparkSession, data_dir: str) -> DataFra
     return ranked_paths(orders.order_paths(staged_from_raw(spark, data_dir)), "revenue", 20)
 
 
+def order_value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the order ledger, and the report of orders that have no usable value."""
+    run = out_dir or new_run_dir(spark, "order_value_ledger")
+    ledger = materialize(orders.order_ledger(raw_events(spark, data_dir)), f"{run}/order_ledger")
+    materialize(ledger.where("order_value IS NULL"), f"{run}/orders_without_value")
+    return ledger
+
+
 # Reference SQL (DuckDB) over a view named ga_events.
 
 _ORDERS_SQL = STAGED_ROWS_SQL + f"""
@@ -91,3 +99,31 @@ WEIGHTED_PATHS_SQL = _ORDERS_SQL + f"""
 )
 SELECT row_number() OVER (ORDER BY revenue DESC, CAST(path AS BLOB)) AS rank, * FROM sums QUALIFY rank <= 20
 """
+
+ORDER_LEDGER_SQL = _ORDERS_SQL + """
+, raw AS (
+  SELECT DISTINCT *, list_filter(event_params, lambda p: p.key = 'transaction_id')[1].value.string_value AS transaction_id,
+         list_filter(event_params, lambda p: p.key = 'currency')[1].value.string_value AS currency,
+         list_filter(event_params, lambda p: p.key = 'value')[1].value AS v
+  FROM ga_events WHERE event_name = 'purchase'
+), sold AS (
+  SELECT *, coalesce(user_id, user_pseudo_id) AS user_key,
+         list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value AS own_source,
+         list_filter(event_params, lambda p: p.key = 'medium')[1].value.string_value AS own_medium,
+         CASE WHEN isfinite(v.double_value) THEN v.double_value END AS d,
+         CASE WHEN isfinite(v.float_value) THEN v.float_value END AS f,
+         CASE WHEN regexp_full_match(trim(v.string_value), '-?[0-9]+([.][0-9]+)?') THEN CAST(trim(v.string_value) AS DOUBLE) END AS s
+  FROM raw QUALIFY transaction_id IS NULL OR row_number() OVER (
+    PARTITION BY transaction_id ORDER BY event_date DESC NULLS LAST, event_timestamp DESC NULLS LAST,
+      event_bundle_sequence_id DESC NULLS LAST, user_id DESC NULLS LAST, user_pseudo_id DESC NULLS LAST) = 1
+)
+SELECT transaction_id, r.user_key, make_timestamp(r.event_timestamp) AS order_ts, currency,
+       coalesce(CAST(v.int_value AS DOUBLE), d, f, s) AS order_value,
+       CASE WHEN v.int_value IS NOT NULL THEN 'int' WHEN d IS NOT NULL THEN 'double' WHEN f IS NOT NULL THEN 'float'
+            WHEN s IS NOT NULL THEN 'string' END AS value_field,
+       CASE WHEN r.user_key IS NOT NULL THEN
+         coalesce(CASE WHEN l.ordered IS NULL THEN own_source ELSE l.traffic_source END, '(unknown)') END AS source,
+       CASE WHEN r.user_key IS NOT NULL THEN
+         coalesce(CASE WHEN l.ordered IS NULL THEN own_medium ELSE l.traffic_medium END, '') END AS medium
+FROM sold r LEFT JOIN l ON l.user_key = r.user_key AND l.ordered = r.event_timestamp
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions import (
-    TOUCH_ORDER_COLUMNS, is_purchase, is_touch, touch_struct, user_key,
+    TOUCH_ORDER_COLUMNS, event_micros, is_purchase, is_touch, touch_struct, user_key,
 )
 from touchcredit.operators.sequence import ordered_within
 
@@ -31,7 +31,7 @@ def touch_rows(rows: DataFrame) -> DataFrame:
         t = F.col("event_timestamp")
         ts = F.timestamp_micros(t)
     else:
-        t = F.unix_micros(F.col("event_ts"))
+        t = event_micros(F.col("event_ts"))
         ts = F.col("event_ts")
     return rows.select(user_key().alias("user_key"), "user_id", "user_pseudo_id", "event_name",
                        "traffic_source", "traffic_medium", "campaign",
@@ -64,6 +64,28 @@ def touch_order_ranks(rows: DataFrame) -> DataFrame:
                     (F.col("_n") + 1 - F.col("first_rank")).cast("long").alias("last_rank")))
 
 
+def touch_state(rows: DataFrame) -> DataFrame:
+    """(user_key, buys, first, last) of every identity with a touch: its first and last one, and whether it has bought.
+
+    States of parts of the rows can be merged with ``merged_touch_state``, in any order and more than once.
+    """
+    # A purchase is a touch too, so no other event is needed to tell who buys.
+    r = touch_rows(rows.where(is_touch())).where(F.col("user_key").isNotNull())
+    return r.groupBy("user_key").agg(F.max(is_purchase()).alias("buys"), F.min(touch_struct()).alias("first"),
+                                     F.max(touch_struct()).alias("last"))
+
+
+def merged_touch_state(states: DataFrame) -> DataFrame:
+    """One state per identity from the states of several loads."""
+    return states.groupBy("user_key").agg(F.max("buys").alias("buys"), F.min("first").alias("first"),
+                                          F.max("last").alias("last"))
+
+
+def credited(states: DataFrame) -> DataFrame:
+    """(user_key, first, last) of the identities that have bought."""
+    return states.where("buys").drop("buys")
+
+
 def click_attribution(rows: DataFrame) -> DataFrame:
     """Per purchaser, its first and last touch over all history, in one aggregation.
 
@@ -71,13 +93,7 @@ def click_attribution(rows: DataFrame) -> DataFrame:
     The last touch may follow the purchase: the purchase itself or a later page
     view can win, and a NULL source is kept rather than skipped.
     """
-    # A purchase is a touch too, so no other event is needed to tell who buys.
-    r = touch_rows(rows.where(is_touch())).where(F.col("user_key").isNotNull())
-    return (r.groupBy("user_key")
-            .agg(F.max(is_purchase().cast("int")).alias("_buys"),
-                 F.min(touch_struct()).alias("first"), F.max(touch_struct()).alias("last"))
-            .where(F.col("_buys") == 1)
-            .drop("_buys"))
+    return credited(touch_state(rows))
 
 
 def _mart(col: str, prefix: str, name_col: str = "event_name") -> list[Column]:

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.functions import channel_medium, channel_source
-from touchcredit.operators.attribution import purchase_anchors, touch_rows
+from touchcredit.operators.attribution import first_click_lookback, last_click_lookback, purchase_anchors, touch_rows
+from touchcredit.operators.multitouch import linear_credit, position_credit, time_decay_credit
 from touchcredit.operators.sequence import ordered_within
+from touchcredit.session import stored
 
 START, CONV, NULL = "(start)", "(conversion)", "(null)"
 # Channels are the states of the chain and the features of the model; both are
@@ -166,3 +168,29 @@ def fitted_channel_credit(rows: DataFrame, reg: float = 0.01, max_iter: int = 10
                     F.coalesce(F.col("credit"), F.lit(0.0)).alias("credit")))
 
 
+
+
+def compared_models(staged: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """The credit that every channel earns under each attribution model, side by side.
+
+    Every model gives each purchaser one credit, so all columns have the same sum.
+    """
+    rows = stored(staged.select("user_id", "user_pseudo_id", "event_name", "traffic_source", "traffic_medium", "campaign",
+                                "event_timestamp"), "journey-events")
+
+    def clicks(mart: DataFrame, end: str) -> DataFrame:
+        return mart.groupBy(channel_source(f"{end}_click_source").alias("source"),
+                            channel_medium(f"{end}_click_medium").alias("medium")).agg(F.count(F.lit(1)).alias("credit"))
+
+    credit = {
+        "first_click": clicks(first_click_lookback(rows, lookback_days), "first"),
+        "last_click": clicks(last_click_lookback(rows, lookback_days), "last"),
+        "linear": linear_credit(rows, lookback_days), "position": position_credit(rows, lookback_days),
+        "time_decay": time_decay_credit(rows, lookback_days), "markov": markov_removal_effects(rows),
+    }
+    every = None
+    for name, found in credit.items():
+        found = found.select("source", "medium", F.lit(name).alias("model"), F.col("credit").cast("double"))
+        every = found if every is None else every.unionByName(found)
+    return every.groupBy("source", "medium").agg(
+        *[F.coalesce(F.sum(F.when(F.col("model") == name, F.col("credit"))), F.lit(0.0)).alias(name) for name in credit])

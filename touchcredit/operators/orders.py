@@ -105,3 +105,39 @@ def order_paths(staged: DataFrame, lookback_days: int = 30, bucket: int = 4096)
         spelled(F.col("text").isNotNull(), "stretch", "text").alias("path"), F.sum("orders").alias("orders"),
         F.sum("revenue").alias("revenue")) \
         .groupBy("path").agg(F.sum("orders").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+
+
+def order_ledger(raw: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """One clean row per order: id, buyer, time, currency, value and last-click channel.
+
+    Rows that share a transaction id are one order; the one exported last counts,
+    so a corrected value replaces the first.  Without an id, identical rows are one
+    order.  The value may be stored as a whole number, a number or a text that is a
+    plain decimal; ``value_field`` tells which, and is NULL with the value if none is.
+    """
+    def parameter(key: str) -> Column:
+        return F.get(F.filter("event_params", lambda p: p["key"] == F.lit(key)), F.lit(0))["value"]
+
+    bought = raw.where(is_purchase()).withColumn("transaction_id", parameter("transaction_id")["string_value"])
+    latest = ["event_date", "event_timestamp", "event_bundle_sequence_id", "user_id", "user_pseudo_id"]
+    with_id = bought.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id") \
+        .agg(F.max_by(F.struct(*raw.columns), F.struct(*latest)).alias("row")).select("row.*", "transaction_id")
+    orders = with_id.unionByName(bought.where(F.col("transaction_id").isNull()).distinct())
+
+    value, finite = F.col("value"), lambda c: F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c)
+    text = F.trim(value["string_value"])
+    usable = {"int": value["int_value"].cast("double"), "double": finite(value["double_value"]),
+              "float": finite(value["float_value"]),
+              "string": F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), finite(text.try_cast("double")))}
+    rows = stage_events(orders, "transaction_id", parameter("currency")["string_value"].alias("currency"),
+                        parameter("value").alias("value")) \
+        .withColumns({"order_value": F.coalesce(*usable.values()),
+                      "value_field": F.coalesce(*[F.when(v.isNotNull(), F.lit(k)) for k, v in usable.items()])})
+    known = _with_clicks(rows.where(user_key().isNotNull()), stage_events(raw), lookback_days).withColumns(
+        {"source": channel_source("last.traffic_source"), "medium": channel_medium("last.traffic_medium")})
+    unknown = rows.where(user_key().isNull()).withColumn("event_ts", event_ts())
+    columns = ["transaction_id", "user_key", F.col("event_ts").alias("order_ts"), "currency", "order_value", "value_field",
+               "source", "medium"]
+    nothing = F.lit(None).cast("string")
+    return known.select(*columns).unionByName(
+        unknown.withColumns({"user_key": nothing, "source": nothing, "medium": nothing}).select(*columns))

@@ -16,6 +16,7 @@ consecutive ranges of one total order.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -115,19 +116,29 @@ def _within(pieces: DataFrame, order: Sequence[str], *, number: str | None = Non
     return joined.select(*pieces.columns, *extra)
 
 
-def event_sequence(staged: DataFrame) -> DataFrame:
+def event_sequence(staged: DataFrame, after: dt.datetime | None = None) -> DataFrame:
     """The sequence table: every staged row with its identity's order information.
 
     ``rn`` is the 1-based position in touch order among the rows of the same
     ``user_key`` (NULL keys form one group), ``next_event_raw`` the next row's
     microseconds, ``diff_minutes`` the truncated whole minutes until it, and
     ``session_id`` is ``<user_key>_<micros>`` (it may repeat).
+
+    With ``after``, only the rows later than that time are returned, and only they
+    are ordered: the rows up to it are counted per identity.
     """
     base = staged.select(
         "user_id", "user_pseudo_id", "traffic_source", "traffic_medium", "campaign", "event_name",
         "event_timestamp", F.timestamp_micros("event_timestamp").alias("event_ts"),
         user_key().alias("user_key"), session_key().alias("session_id"))
+    if after is not None:
+        old = F.coalesce(F.col("event_ts") <= F.lit(after), F.lit(True))
+        earlier = base.where(old).groupBy(F.col("user_key").alias("owner")).agg(F.count(F.lit(1)).alias("earlier"))
+        base = base.where(~old)
     seq = ordered_within(base, "user_key", TOUCH_ORDER_COLUMNS, number="rn", lead=["event_timestamp"])
+    if after is not None:
+        seq = seq.join(earlier, F.col("user_key").eqNullSafe(F.col("owner")), "left") \
+            .withColumn("rn", F.col("rn") + F.coalesce("earlier", F.lit(0)))
     return seq.select(
         "user_id", "user_pseudo_id", "traffic_source", "traffic_medium", "campaign", "event_name",
         "event_ts", F.col("lead_event_timestamp").alias("next_event_raw"),

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchcredit import schemas
-from touchcredit.functions import batch_event_id, event_param_map, repeated_lookup_key
+from touchcredit.functions import (
+    as_utc, batch_event_id, event_date_text, event_micros, event_param_map, repeated_lookup_key,
+)
 
 # Parameter keys lifted into staged columns, and the value field read from each.
 LOOKUPS = (
@@ -48,6 +51,17 @@ def stage_events(raw: DataFrame, *more: Column | str) -> DataFrame:
     return raw.select("*", event_param_map(keys).alias("_lookups")).select(*staged_projection(), *more)
 
 
+def encode_event_time(rows: DataFrame, time_column: str = "ts") -> DataFrame:
+    """Add ``event_date`` and ``event_timestamp``, as event tables store them, from a column of times.
+
+    Times without a zone are UTC.  NULL gives NULL in both.
+    """
+    ts = rows[time_column]
+    zoned = isinstance(rows.schema[time_column].dataType, T.TimestampType)
+    micros = event_micros(ts if zoned else as_utc(ts))
+    return rows.withColumn("event_timestamp", micros).withColumn("event_date", event_date_text(F.col("event_timestamp")))
+
+
 def page_address_tag(address: Column, name: str) -> Column:
     """The decoded value of a query parameter of a page address, NULL when absent or empty.
 
@@ -88,7 +102,7 @@ def stage_with_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Checks applied to raw rows before staging, as (reason, failing-row predicate).
 def validation_checks() -> list[tuple[str, Column]]:
     params = F.col("event_params")
-    utc_day = F.date_format(F.timestamp_micros(F.col("event_timestamp")), "yyyyMMdd")
+    utc_day = event_date_text(F.col("event_timestamp"))
     value_not_int = F.exists(params, lambda p: (p["key"] == F.lit("value")) & p["value"]["int_value"].isNull())
     return [
         ("no_identity", F.col("user_id").isNull() & F.col("user_pseudo_id").isNull()),

@@ -10,11 +10,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchcredit.operators import attribution as attr
 from touchcredit.operators import quality as q
+from touchcredit.operators.privacy import erased_ids, without_erased
 from touchcredit.operators.sequence import event_sequence
-from touchcredit.plans.tables import incremental_stage, materialize, read_staged_table
+from touchcredit.plans.running import RunningTable
+from touchcredit.plans.tables import (
+    empty_dates, incremental_stage, materialize, read_staged_table, write_staged, write_table,
+)
+from touchcredit.session import stored
 
 
 @dataclass
@@ -37,6 +43,44 @@ def write_marts(rows: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
             materialize(attr.last_click_mart(attributed), f"{out_dir}/mart_attribution_last"))
 
 
+def load_into_marts(staged: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bring both marts under ``out_dir`` up to date with the staged rows of one load.
+
+    Reads these rows and a stored row per identity (first touch, last touch,
+    whether it has bought), not the history.  Loads may come in any order and
+    more than once.
+    """
+    spark, states = staged.sparkSession, attr.touch_state(staged)
+    table = RunningTable(f"{out_dir}/touch_state", states.schema, attr.merged_touch_state, every=1)
+    table.add(states, table.next_number(spark))
+    buyers = attr.credited(table.rows(spark))
+    return (materialize(attr.first_click_mart(buyers), f"{out_dir}/mart_attribution_first"),
+            materialize(attr.last_click_mart(buyers), f"{out_dir}/mart_attribution_last"))
+
+
+def erase_people(spark: SparkSession, staged_path: str, requested: DataFrame, out_dir: str) -> DataFrame:
+    """Erase all events of the people in ``requested`` (user_id) from the staged table and both marts.
+
+    The erased ids are added to ``erased_ids``, with which later loads keep these
+    people out (``without_erased``); ``erasure_report`` says how many rows went.
+    Only the dates that held such rows are written again.  Returns the table.
+    """
+    staged = read_staged_table(spark, staged_path)
+    ids = stored(erased_ids(staged, requested), "erased-ids")
+    write_table(ids, f"{out_dir}/erased_ids", mode="append")
+    kept = without_erased(staged, ids)
+    before, after = (rows.groupBy("event_date").count() for rows in (staged, kept))
+    report = materialize(before.withColumnRenamed("count", "rows").join(after, "event_date", "left").select(
+        "event_date", (F.col("rows") - F.coalesce("count", F.lit(0))).alias("erased"), F.coalesce("count", F.lit(0)).alias("left")),
+        f"{out_dir}/erasure_report")
+    changed = {r.event_date: r.left for r in report.where("erased > 0").collect()}
+    write_staged(kept.where(F.col("event_date").isin(*changed)), staged_path, only_partitions=True)
+    empty_dates(staged, staged_path, [date for date, left in changed.items() if not left])
+    staged = read_staged_table(spark, staged_path)
+    write_marts(staged, out_dir)
+    return staged
+
+
 def joined_marts(first: DataFrame, last: DataFrame) -> DataFrame:
     """Both marts joined on ``user_key``, one row per purchaser."""
     return first.withColumnRenamed("event_name", "first_event_name") \

@@ -101,9 +101,7 @@ def backfill_partitions(spark: SparkSession, target_path: str, raw: DataFrame,
     stored = read_staged_table(spark, target_path).where(in_range).select("event_date").distinct()
     emptied = [r[0] for r in stored.join(restaged.select("event_date").distinct(), "event_date", "left_anti").collect()]
     write_staged(restaged, target_path, "overwrite", only_partitions=True)
-    columns = [c for c in schemas.STAGED_COLUMNS if c != "event_date"]
-    for date in emptied:
-        write_table(restaged.select(*columns).limit(0), f"{target_path}/event_date={date}")
+    empty_dates(restaged, target_path, emptied)
     return read_staged_table(spark, target_path)
 
 
@@ -144,6 +142,32 @@ def upsert_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(delta)
 
 
+def upsert_partitions(spark: SparkSession, path: str, delta: DataFrame, key: str = "event_id") -> DataFrame:
+    """``upsert_by_key`` into the staged table at ``path``, writing only the dates that it changes.
+
+    The key column alone tells which dates hold rows to replace.  The merged rows
+    are written beside the old ones and take their place at the end, so each is
+    written once.
+    """
+    delta = stored(delta.select(*schemas.STAGED_COLUMNS), "upsert-rows")
+    target = read_staged_table(spark, path)
+    keys = delta.select(key).where(F.col(key).isNotNull()).distinct().withColumn("replaced", F.lit(True))
+    by_date = target.select("event_date", key).join(keys, key, "left").groupBy("event_date") \
+        .agg(F.count("replaced").alias("replaced"), F.count(F.lit(1)).alias("rows")).where("replaced > 0").collect()
+    arriving = {r[0] for r in delta.select("event_date").distinct().collect()}
+    dates = arriving | {r.event_date for r in by_date}
+    merged = upsert_by_key(target.where(F.col("event_date").isin(*dates)), delta, key)
+    write_staged(merged, path, only_partitions=True)
+    empty_dates(delta, path, [r.event_date for r in by_date if r.replaced == r.rows and r.event_date not in arriving])
+    return read_staged_table(spark, path)
+
+
+def empty_dates(staged: DataFrame, path: str, dates: list[str]) -> None:
+    """Replace the partitions of dates that have no rows any more."""
+    for date in dates:
+        write_table(staged.select(*[c for c in schemas.STAGED_COLUMNS if c != "event_date"]).limit(0), f"{path}/event_date={date}")
+
+
 def write_sequence(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_table(df.select(*schemas.SEQUENCE_COLUMNS), path, None, mode)
 
@@ -161,15 +185,32 @@ SEQUENCE_SCHEMA = T.StructType([
 def incremental_sequence(spark: SparkSession, target_path: str, staged: DataFrame) -> DataFrame:
     """Append sequence rows strictly after the latest stored ``event_ts``.
 
-    The sequence is computed over the whole staged input, so appended rows carry
-    ranks and next times over all history, while stored rows are never revised
-    (the last stored row of an identity keeps a NULL next time).  A full
-    refresh (``event_sequence`` written with overwrite) is the recovery after a
-    backfill.
+    Appended rows carry ranks over all of the staged input, late rows included, but
+    only they are ordered; the history is counted.  Stored rows are never revised
+    (the last stored row of an identity keeps a NULL next time): that is what
+    ``repair_sequence`` is for.
     """
     mark = None
     if table_exists(spark, target_path):
         mark = high_water_mark(read_table(spark, target_path, SEQUENCE_SCHEMA), "event_ts")
-    new_rows = filter_new_rows(event_sequence(staged), mark, "event_ts")
-    write_sequence(new_rows, target_path, "append")
+    write_sequence(event_sequence(staged, mark), target_path, "append")
     return read_table(spark, target_path, SEQUENCE_SCHEMA)
+
+
+def repair_sequence(spark: SparkSession, target_path: str, staged: DataFrame) -> DataFrame:
+    """Make the stored sequence what ``event_sequence`` gives for the staged rows; return the changes.
+
+    A change has the sequence columns and ``change``: 'remove' for a stored row
+    that is stale or not due, 'add' for one that was missing.  Copies count one
+    by one.  A second repair finds nothing and writes nothing.
+    """
+    due = stored(event_sequence(staged), "due-sequence")
+    signed = read_table(spark, target_path, SEQUENCE_SCHEMA).withColumn("n", F.lit(-1)) \
+        .unionByName(due.withColumn("n", F.lit(1)))
+    differing = signed.groupBy(*schemas.SEQUENCE_COLUMNS).agg(F.sum("n").cast("int").alias("n")).where("n <> 0")
+    change = F.when(F.col("n") < 0, "remove").otherwise("add")
+    changes = stored(differing.withColumn("change", F.explode(F.array_repeat(change, F.abs("n"))))
+                     .select("change", *schemas.SEQUENCE_COLUMNS), "sequence-changes")
+    if not changes.isEmpty():
+        write_sequence(due, target_path)
+    return changes

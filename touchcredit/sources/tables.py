@@ -34,6 +34,22 @@ def scan_event_shards(spark: SparkSession, path: str, start: str, end: str) -> D
             .where(F.col("event_date").between(F.lit(start), F.lit(end))))
 
 
+def shard_times(raw: DataFrame) -> DataFrame:
+    """The time index of the daily shards: the oldest and newest event of each."""
+    return raw.groupBy("event_date").agg(F.min("event_timestamp").alias("oldest"), F.max("event_timestamp").alias("newest"))
+
+
+def scan_event_times(spark: SparkSession, path: str, times: DataFrame, since: int, until: int) -> DataFrame:
+    """Raw events that happened in [since, until), in microseconds, whenever they were exported.
+
+    Events arrive up to some days late, so the shard's name does not tell; only
+    shards whose index entry in ``times`` meets the range are read.
+    """
+    near = times.where((F.col("newest") >= since) & (F.col("oldest") < until)).select("event_date").collect()
+    return read_raw_events(spark, path).where(F.col("event_date").isin(*[r[0] for r in near])
+                                              & (F.col("event_timestamp") >= since) & (F.col("event_timestamp") < until))
+
+
 def read_staged(spark: SparkSession, path: str, *more_paths: str) -> DataFrame:
     """The staged table; extra paths (such as the streamed-rows folder) are unioned."""
     frames = [spark.read.schema(schemas.STAGED_EVENT).parquet(p).select(*schemas.STAGED_COLUMNS)
