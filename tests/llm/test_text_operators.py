@@ -277,3 +277,23 @@ def test_archives_round_trip(spark, tmp_path):
     one = read_archives(spark, str(tmp_path / "archives"), payload=True).where("record_id = 'urn:page:1'").collect()
     assert [bytes(r.payload).decode() for r in one] == [page]
     assert archived_pages(pages.limit(0)).count() == 0
+
+
+def test_special_marks_are_encoded_as_the_tokenizer_does(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    texts = ["a <|endoftext|> b", "no mark", "x<|startoftext|>y<|endoftext|>", "<|ENDOFTEXT|> is none", None, "last"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'s' AS source")
+    got = {r.doc_id: np.frombuffer(r.ids, dtype="<u4").tolist() for r in pack_documents(rows.coalesce(1), path).collect()}
+    assert got == {i: [*plain.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
+def test_items_made_of_numbers_are_found_by_their_own_numbers(spark):
+    sum_item = "12 + 7 + 30 + 45 + 9 + 3 + 8 + 11 + 2 + 5 = ?"
+    documents = spark.createDataFrame(
+        [(1, "The table lists 2001 2002 2003 2004 2005 2006 2007 2008 2009 2010 2011 and so on"), (2, f"Work out {sum_item} now")],
+        "doc_id long, text string")
+    items = spark.createDataFrame([("sum", sum_item)], "item_id string, text string")
+    assert [r.doc_id for r in contaminated_documents(documents, items).collect()] == [2]

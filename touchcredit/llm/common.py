@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 4 << 20
+T = TypeVar("T")
 
 
 def partitions(frame: DataFrame) -> int:
@@ -47,6 +50,26 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES):
         yield batch.slice(start)
 
 
+_kept: dict[object, object] = {}
+
+
+def kept_in_process(key: object, make: Callable[[], T]) -> T:
+    """``make()``, kept for the next tasks of this process until they ask for something else.
+
+    Processes outlive the queries that they work for, so what one operator has
+    remembered must go when another one needs the memory.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def forget_kept() -> None:
+    """Free what ``kept_in_process`` holds, for operators that keep nothing and need the memory."""
+    _kept.clear()
+
+
 class WordCache(dict):
     """Remembers a value per word, of the last ``limit`` to ``2 * limit`` distinct words used."""
 

@@ -152,7 +152,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     Returns one row per document and item: (id, item_id, matched, coverage,
     reworded); it is reworded if no copy has the item's own values.
     ``coverage`` is the least share of the item's windows that the document must
-    hold.  Items of fewer than ``SHORT_ITEM`` words are also found by their plain
+    hold.  An item with fewer than ``WINDOW`` words besides its slots is found only
+    with its own values.  Items of fewer than ``SHORT_ITEM`` words are also found by their plain
     words in a row.  Null and empty texts match nothing; repeated rows of a
     document are reported once.
     """
@@ -189,4 +190,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, coverage:
     texts = stored(texts.join(to_check.hint("merge"), "id", "left_semi")
                    .withColumn("row", F.monotonically_increasing_id()), "texts-to-check")
     checked = consistent_copies(texts, windows, items.where(has_slots).join(sizes, "item_id"), coverage)
+    # Any numbers in a row fit an item that is little else, so only its own values tell it.
+    telling = items.select("item_id", (F.col("n_words") - F.size("slots") >= WINDOW).alias("telling"))
+    checked = checked.join(telling, "item_id").where(F.col("telling") | ~F.col("reworded")).drop("telling")
     return _one_each(plain.unionByName(checked), id_column)

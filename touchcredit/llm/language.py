@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchcredit.llm.common import WordCache, bounded_sample
+from touchcredit.llm.common import WordCache, bounded_sample, kept_in_process
 from touchcredit.llm.vocabulary import WORD_START, read_pieces
 
 UNDETERMINED = "und"
@@ -148,17 +148,6 @@ class _Scorer:
         return self.model.languages[best], float(1 / np.exp(totals - totals[best]).sum())
 
 
-#: The scorer of the model that this process used last, so that its tasks share what it has seen.
-_last_scorer: dict[str, _Scorer] = {}
-
-
-def _scorer(model: LanguageModel) -> _Scorer:
-    if model.name not in _last_scorer:
-        _last_scorer.clear()
-        _last_scorer[model.name] = _Scorer(model)
-    return _last_scorer[model.name]
-
-
 def identify_languages(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
                        text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Most likely language of every text and its posterior: (id, lang_pred, score, *keep).
@@ -167,15 +156,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel, id_column: st
     rows are judged each; ``keep`` names further columns to carry along.
     """
     # The model has a few thousand pieces per language and goes to the tasks with the function.
-    rows = documents.select(id_column, documents[text_column].alias("_text"), *keep)
+    # A text that is carried along is sent once.
+    rows = documents.select(id_column, *keep, *([] if text_column in keep else [documents[text_column].alias("_text")]))
+    at = 1 + (keep.index(text_column) if text_column in keep else len(keep))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = _scorer(model)
+        score = kept_in_process(("languages", model.name), lambda: _Scorer(model))
         for batch in batches:
-            found = [score(text.as_py()) for text in batch.column(1)]
+            found = [score(text.as_py()) for text in batch.column(at)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64()), *batch.columns[2:]],
+                 pa.array([x[1] for x in found], pa.float64()), *batch.columns[1:1 + len(keep)]],
                 names=[id_column, "lang_pred", "score", *keep])
 
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema.fields}

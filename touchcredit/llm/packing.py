@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.common import text_slices
+from touchcredit.llm.common import kept_in_process, text_slices
 from touchcredit.session import stored
 
 #: Running totals are summed within blocks first; the number of blocks is fixed.
@@ -37,7 +36,8 @@ CACHED_WORDS = 1_000_000
 class WordTokenizer:
     """Token ids of whole texts, each distinct word of a batch being encoded once.
 
-    Holds for tokenizers that never join text across a space or a line end.
+    Holds for tokenizers that never join text across a space or a line end.  Texts
+    that hold a special mark, such as the one for the end of a text, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -45,7 +45,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _ids(self, words: list[str]) -> list[bytes]:
@@ -62,6 +62,20 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, ``end`` after each, and where each text's ids end."""
+        marked = np.zeros(len(texts), dtype=bool)
+        for mark in self.marks:  # in any case, since the words are put into lower case
+            found = pc.match_substring(texts, mark, ignore_case=True)
+            marked |= pc.fill_null(found, False).to_numpy(zero_copy_only=False)
+        if not marked.any():
+            return self._encode_words(texts, end)
+        flat, ends = self._encode_words(pc.if_else(pa.array(marked), None, texts), end)
+        ids = np.split(flat, ends[:-1])
+        for i in np.flatnonzero(marked):
+            whole = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
+            ids[i] = np.array([*whole, end], dtype=np.uint16)
+        return np.concatenate(ids), np.cumsum([len(one) for one in ids])
+
+    def _encode_words(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         plain = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
         split = pc.split_pattern(plain, " ")
         words = pc.dictionary_encode(split.flatten())
@@ -77,11 +91,6 @@ class WordTokenizer:
         return flat, ends[word_ends + np.arange(len(texts))]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def encode_documents(documents: DataFrame, tokenizer: str, end: int, id_column: str = "doc_id",
                      text_column: str = "text", source_column: str = "source") -> DataFrame:
     """(id, row_key, queue, doc_tokens, ids): ids are 16-bit, with the id ``end`` after each document."""
@@ -90,7 +99,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, end: int, id_column:
                             documents[text_column].alias("_text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizer(tokenizer)
+        words = kept_in_process(("word tokens", tokenizer), lambda: WordTokenizer(tokenizer))
         for whole in batches:
             for batch in text_slices(whole, "_text", ENCODED_BYTES):
                 ids, ends = words.encode(batch.column(3), end)

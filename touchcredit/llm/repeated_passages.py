@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.llm.common import partitions, text_slices
+from touchcredit.llm.common import forget_kept, partitions, text_slices
 from touchcredit.llm.hashing import RangeHashes, byte_chunks, first_of_each, mixed, packed, unpacked
 from touchcredit.session import stored
 
@@ -147,6 +147,7 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
     parts = partitions(texts)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         for whole in batches:
             for batch in text_slices(whole, "text", 8 * CHUNK):
                 found = phrases([x.as_buffer().to_pybytes() for x in batch.column(1)], length)

@@ -10,13 +10,14 @@ nodes that cannot reach the threshold are cut off, and so are pairs that other
 links have connected already.
 
 Large groups are dealt to blocks.  A few leaders go to every block and tie the
-blocks together; texts that stay apart from the main component are compared
-with every block in a second pass, so no link is lost.
+blocks together.  A second pass compares the texts that have a segment in common
+and are still apart, so no link is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.llm.common import partitions, text_slices
+from touchcredit.llm.common import forget_kept, partitions, text_slices
 from touchcredit.llm.hashing import RangeHashes, first_of_each, mixed, packed, unpacked
 from touchcredit.operators.identity import connected_components
 from touchcredit.session import stored
@@ -97,26 +98,38 @@ def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray
     return shingles[new], np.bincount(row[new], minlength=len(texts))
 
 
+@lru_cache
+def size_classes(percent: int, most: int) -> np.ndarray:
+    """The largest size of each class; linked sets are of one class or of neighbouring ones."""
+    ends, start = [0], 1
+    while start <= most:
+        ends.append(max(start * 100 // percent, start + start // 64))
+        start = ends[-1] + 1
+    return np.array(ends)
+
+
 def segment_signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(signature, row) of every segment of every set.
 
     Linked sets differ in at most (100 - percent) / percent times the smaller
-    size.  The number of segments follows from the size class (powers of two)
-    of the smaller set, so a set is also cut as its smaller partners are.
+    size.  The number of segments follows from the size class of the smaller
+    set, so a set is also cut as its smaller partners are.
 
     Segments with few shingles agree by chance, so each set leaves out those
     with fewer than h, h being as large as it can be with more segments left
     than linked sets can differ in.  Of two linked sets, the one with the larger
     h still has a segment that agrees, and the other one has it too.
     """
-    kinds = np.ceil(np.log2(sizes + 1)).astype(np.int64)
-    lower = (sizes * percent + 99) // 100 < (1 << np.maximum(kinds - 1, 0))
+    ends = size_classes(percent, 1 << int(sizes.max(initial=1)).bit_length())
+    kinds = np.searchsorted(ends, sizes)
+    lower = (sizes * percent + 99) // 100 <= ends[np.maximum(kinds - 1, 0)]
     found, owners = [], []
     every = np.repeat(np.arange(len(sizes)), sizes)
     for down in (0, 1):
         kind = kinds - down
         chosen = (sizes > 0) & (kind > 0) & (lower if down else True)
-        segments = ((100 - percent) * (1 << kind.clip(0)) // percent + 1) * 5 // 4 + 1
+        smaller = ends[kind.clip(0)]
+        segments = ((100 - percent) * smaller // percent + 1) * 5 // 4 + 1
         used = chosen[every]
         row, hashes = every[used], shingles[used]
         if not len(row):
@@ -125,7 +138,7 @@ def segment_signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) ->
         first = np.flatnonzero(first_of_each(row, segment))
         content = np.add.reduceat(mixed(hashes), first)
         owner, place, filled = row[first], segment[first], np.diff(np.append(first, len(row)))
-        differing = (100 - percent) * sizes // percent
+        differing = (100 - percent) * np.minimum(sizes, smaller) // percent
         least = np.zeros(len(sizes), dtype=np.int64)
         for held in range(1, MOST_HELD + 1):
             least[np.bincount(owner[filled >= held], minlength=len(sizes)) > differing] = held
@@ -135,7 +148,7 @@ def segment_signatures(shingles: np.ndarray, sizes: np.ndarray, percent: int) ->
             empty = np.setdiff1d(np.arange(segments[one], dtype=np.uint64), place[owner == one])
             owner, place = np.append(owner, np.full(len(empty), one)), np.append(place, empty)
             content = np.append(content, np.zeros(len(empty), dtype=np.uint64))
-        mark = place * np.uint64(64) + kind[owner].astype(np.uint64)
+        mark = place * np.uint64(1 << 16) + kind[owner].astype(np.uint64)
         found.append(mixed(content + mixed(mark)))
         owners.append(owner)
     return (np.concatenate(found), np.concatenate(owners)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
@@ -241,8 +254,11 @@ def _compared(members: DataFrame, words: int, percent: int) -> DataFrame:
         ids, one = np.unique(table["id"].to_numpy(), return_index=True)
         table = table.take(pa.array(one))
         shingles, sizes = shingle_sets([x.as_buffer().to_pybytes() for x in table["text"]], words)
-        roots = linked_groups(ids, np.split(shingles, np.cumsum(sizes)[:-1]), percent, table["label"].to_numpy())
-        return pa.table({"id": ids, "root": roots})
+        known = table["label"].to_numpy()
+        roots = linked_groups(ids, np.split(shingles, np.cumsum(sizes)[:-1]), percent, known)
+        # What was connected before needs no link again: one between the old labels is enough.
+        links = np.unique(np.stack([known, known[np.searchsorted(ids, roots)]], axis=1), axis=0)
+        return pa.table({"id": links[:, 0], "root": links[:, 1]})
 
     return members.select("cluster", "block", "chunk", "id", "label", "text").groupBy("cluster", "block", "chunk") \
         .applyInArrow(compare, "id long, root long").where(F.col("id") != F.col("root"))
@@ -256,6 +272,47 @@ def _components(links: DataFrame) -> DataFrame:
         .select(F.col("member").alias("id"), F.col("person_id").alias("label"))
 
 
+def _open_groups(texts: DataFrame, labels: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, label, cluster, block, chunk) of texts that are still to be compared with each other.
+
+    Texts that may be linked have a segment in common, so only the texts of segments
+    that are not all connected yet are compared.  Small segments share clusters, those
+    with the same first text the same one.  The texts of large ones are taken together,
+    and those apart from their main component are compared with every block.
+    """
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
+        for whole in batches:
+            for batch in text_slices(whole, "text", 8 * CHUNK):
+                shingles, sizes = shingle_sets([x.as_buffer().to_pybytes() for x in batch.column(1)], words)
+                signature, row = segment_signatures(shingles, sizes, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row]), pa.array(signature.view(np.int64))],
+                                                 names=["id", "segment"])
+
+    held = stored(texts.select("id", "text").mapInArrow(sign, "id long, segment long").distinct().join(labels, "id", "left")
+                  .withColumn("label", F.coalesce("label", "id")), "segments")
+    mixed_ones = held.groupBy("segment").agg(F.min("label").alias("one"), F.max("label").alias("other"),
+                                             F.min("id").alias("first"), F.count(F.lit(1)).alias("members")).where("one <> other")
+    held = stored(held.join(mixed_ones.select("segment", "first", "members"), "segment"), "open-segments")
+    small = held.where(F.col("members") <= BLOCK // 4)
+    shared = max(1, small.select("id", "first").distinct().count() * 2 // BLOCK)
+    small = small.select("id", "label", F.pmod(F.xxhash64("first"), F.lit(shared)).alias("cluster")).distinct() \
+        .withColumns({"block": F.lit(-1), "chunk": F.lit(0)})
+
+    large = held.where(F.col("members") > BLOCK // 4).select("id", "label").distinct().join(texts.select("id", "cluster"), "id")
+    main = large.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")) \
+        .select("cluster", "main", _groups(F.col("all"), BLOCK).alias("blocks"), _groups(F.col("all") - F.col("most"), BLOCK).alias("chunks"))
+    large = large.join(main, "cluster")
+    home = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    at_home = large.withColumn("block", home).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    visiting = large.where(F.col("label") != F.col("main")) \
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(2)), F.col("chunks")).cast("int"))
+    columns = ["id", "label", "cluster", "block", "chunk"]
+    return small.select(*columns).unionByName(at_home.select(*columns)).unionByName(visiting.select(*columns)).distinct()
+
+
 def _groups(count: Column, size: int) -> Column:
     """How many groups of about ``size`` hold ``count`` rows."""
     return F.greatest(F.lit(1), F.ceil(count / size)).cast("int")
@@ -277,8 +334,9 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
         .where(F.col("id").isNotNull())
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         for whole in batches:
-            for batch in text_slices(whole, "text", 16 * CHUNK):
+            for batch in text_slices(whole, "text", 8 * CHUNK):
                 ids = batch.column(0).to_numpy()
                 shingles, sizes = shingle_sets([x.as_buffer().to_pybytes() for x in batch.column(1)], words)
                 signature, row = segment_signatures(shingles, sizes, percent)
@@ -321,19 +379,10 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80, i
     links = stored(_compared(first, words, percent), "links")
     labels = _components(links)
 
-    large = clusters.where("blocks > 1").drop("text").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    main = large.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("cluster").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("all"),
-                                F.max("n").alias("most")).where(F.col("most") < F.col("all")) \
-        .select("cluster", "main", _groups(F.col("all") - F.col("most"), BLOCK).alias("chunks"))
-    apart = stored(large.join(main, "cluster"), "large-clusters")
-    if apart.limit(1).count():
-        at_home = apart.withColumn("block", home) \
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        visiting = apart.where(F.col("label") != F.col("main")).withColumn("block", F.explode(everywhere)) \
-            .withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(2)), F.col("chunks")).cast("int"))
-        both = at_home.unionByName(visiting).drop("members", "blocks")
-        more = _compared(clusters.where("blocks > 1").select("id", "text").join(both, "id"), words, percent)
+    large = clusters.where("blocks > 1")
+    if not large.isEmpty():
+        open_groups = stored(_open_groups(large.select("id", "text", "cluster"), labels, words, percent), "open-groups")
+        more = _compared(large.select("id", "text").join(open_groups, "id"), words, percent)
         labels = _components(links.unionByName(stored(more, "more-links")))
     return found.where("is_set").groupBy("id").agg(F.max("root").alias("n_shingles")).join(labels, "id", "left") \
         .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("label", "id").alias("component_id"))

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchcredit.llm.common import WordCache
+from touchcredit.llm.common import WordCache, kept_in_process
 from touchcredit.llm.vocabulary import WORD_START, read_pieces
 
 
@@ -72,9 +71,8 @@ class PieceCounter:
         return total
 
 
-@lru_cache(maxsize=2)
 def _word_lengths(vocabulary: str) -> WordCache:
-    return WordCache(PieceCounter(read_pieces(vocabulary)).count)
+    return kept_in_process(("piece counts", vocabulary), lambda: WordCache(PieceCounter(read_pieces(vocabulary)).count))
 
 
 def count_tokens(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
