@@ -2,17 +2,18 @@
 
 Members are ``d:<device id>`` and ``u:<login id>``; every event carrying both
 links them.  Persons are the connected components, labelled by their smallest
-member.  Components are found by label propagation with pointer jumping: each
-round a member takes the smallest label among its neighbours, then the label
-of its label.  Links are written once and labels after every step, to the
-shared checkpoint folder, so lineage stays short and a lost executor only
-repeats one step.  A shared device is one hot key in the edge
-table; adaptive execution splits it in the joins.
+member.  They are found by contraction: in each round every member joins the
+first of its neighbours and itself, and links between members that have come
+together go.  So each round works on what the one before left open, and finished
+components cost nothing more.  Every step is written to the shared checkpoint
+folder, so lineage stays short and a lost executor only repeats one step.  A
+shared device is one hot key in the links; adaptive execution splits it in the
+joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchcredit.session import stored
@@ -38,22 +39,40 @@ def identity_links(*frames: DataFrame) -> tuple[DataFrame, DataFrame]:
 def connected_components(members: DataFrame, edges: DataFrame) -> DataFrame:
     """(member, person_id): the smallest member of each member's component.
 
-    ``edges`` has both directions of every link, as (a, b).  Rounds go on until
-    no label changes; labels only ever fall, so that point is always reached.
+    ``edges`` has links as (a, b), in one direction or both.  Which neighbour is
+    the first is decided by name in the first round, which settles stars around
+    their smallest member, and by a fresh hash in later ones, so that long chains
+    shrink by a constant share a round as well.
     """
-    edges = stored(edges.select("a", "b"), "component-edges")
-    labels = stored(members.select("member", F.col("member").alias("label")), "component-labels")
-    while True:
-        offered = edges.join(labels, edges.b == labels.member).groupBy(F.col("a").alias("member")) \
-            .agg(F.min("label").alias("offer"))
-        best = stored(labels.join(offered, "member", "left").select(
-            "member", F.least("label", "offer").alias("label"), F.col("label").alias("old")), "component-labels")
-        hop = best.select(F.col("member").alias("label"), F.col("label").alias("next"))
-        labels = stored(best.join(hop, "label", "left").select(
-            "member", F.least("label", "next").alias("label"), "old"), "component-labels")
-        if labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels.select("member", F.col("label").alias("person_id"))
-        labels = labels.drop("old")
+    edges = stored(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct(),
+                   "component-edges")
+    rounds: list[DataFrame] = []
+    while not edges.isEmpty():
+        seed = len(rounds)
+
+        def ranked(name: str) -> Column:
+            return F.struct((F.xxhash64(name, F.lit(seed)) if seed else F.col(name)).alias("rank"), F.col(name).alias("at"))
+
+        ends = edges.select(F.col("a").alias("member"), ranked("b").alias("near")) \
+            .unionByName(edges.select(F.col("b").alias("member"), ranked("a").alias("near")))
+        joined = stored(ends.groupBy("member").agg(F.min("near").alias("near"))
+                        .select("member", F.least("near", ranked("member"))["at"].alias("label")), "component-labels")
+        rounds.append(joined)
+        for end in ("a", "b"):
+            edges = edges.join(joined.select(F.col("member").alias(end), F.col("label").alias(f"to_{end}")), end)
+        edges = stored(edges.where("to_a <> to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+                       .distinct(), "component-edges")
+    if not rounds:
+        return members.select("member", F.col("member").alias("person_id"))
+    labels = rounds.pop()
+    while rounds:  # what a member joined may have joined another later
+        later = labels.select(F.col("member").alias("label"), F.col("label").alias("then"))
+        labels = rounds.pop().join(later, "label", "left").select("member", F.coalesce("then", "label").alias("label"))
+        if len(rounds) % 4 == 0:
+            labels = stored(labels, "component-labels")
+    persons = labels.groupBy("label").agg(F.min("member").alias("person_id"))
+    return members.join(labels.join(persons, "label").select("member", "person_id"), "member", "left") \
+        .select("member", F.coalesce("person_id", "member").alias("person_id"))
 
 
 def person_of_rows(rows: DataFrame, persons: DataFrame) -> DataFrame:
