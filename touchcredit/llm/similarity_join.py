@@ -280,17 +280,20 @@ def _open_groups(texts: DataFrame, labels: DataFrame, words: int, percent: int)
     with the same first text the same one.  The texts of large ones are taken together,
     and those apart from their main component are compared with every block.
     """
+    texts = texts.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    apart = texts.groupBy("cluster").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one <> other")
+    texts = stored(texts.join(apart.select("cluster"), "cluster", "left_semi"), "open-texts")
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_kept()
         for whole in batches:
             for batch in text_slices(whole, "text", 8 * CHUNK):
                 shingles, sizes = shingle_sets([x.as_buffer().to_pybytes() for x in batch.column(1)], words)
                 signature, row = segment_signatures(shingles, sizes, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row]), pa.array(signature.view(np.int64))],
-                                                 names=["id", "segment"])
+                yield pa.RecordBatch.from_arrays([*(pa.array(batch.column(c).to_numpy()[row]) for c in ("id", "label")),
+                                                  pa.array(signature.view(np.int64))], names=["id", "label", "segment"])
 
-    held = stored(texts.select("id", "text").mapInArrow(sign, "id long, segment long").distinct().join(labels, "id", "left")
-                  .withColumn("label", F.coalesce("label", "id")), "segments")
+    held = stored(texts.select("id", "text", "label").mapInArrow(sign, "id long, label long, segment long").distinct(), "segments")
     mixed_ones = held.groupBy("segment").agg(F.min("label").alias("one"), F.max("label").alias("other"),
                                              F.min("id").alias("first"), F.count(F.lit(1)).alias("members")).where("one <> other")
     held = stored(held.join(mixed_ones.select("segment", "first", "members"), "segment"), "open-segments")
