@@ -68,6 +68,7 @@ def kept_in_process(key: object, make: Callable[[], T]) -> T:
 def forget_kept() -> None:
     """Free what ``kept_in_process`` holds, for operators that keep nothing and need the memory."""
     _kept.clear()
+    pa.default_memory_pool().release_unused()
 
 
 class WordCache(dict):

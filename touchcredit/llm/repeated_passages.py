@@ -1,20 +1,20 @@
 """Removal of every passage that also occurs earlier in the corpus.
 
-The text is parsed as for a prefix-free parse: in each stretch of ``length``
-bytes the ``TRIGGER``-byte string with the smallest rolling hash is its
-trigger, so equal stretches have equal triggers wherever they lie.  The starts
-that share a trigger form a phrase, which reaches ``length`` - 1 bytes into the
-next one.  Phrases are grouped across the corpus:
-
-* A phrase that occurs again is stored once, in the dictionary, with its first
-  place; all later places are repeats as a whole.
-* Dictionary phrases with the same trigger but different text may still share
-  part of it.  Their suffixes are put into one order by their first ``length``
-  bytes, which brings equal ones together, the first in corpus order in front.
-
-Suffixes are ordered by a 128-bit hash of those bytes instead of the bytes
-themselves, so only fixed-size keys move.  Texts move only to have phrases of
-the second kind looked up and to have their repeats cut out.
+The corpus is parsed prefix-free: in each stretch of ``length`` bytes the
+``TRIGGER``-byte string with the smallest rolling hash is its trigger, so equal
+stretches have equal triggers wherever they lie.  The starts that share a
+trigger form a phrase, which reaches ``length`` - 1 bytes into the next one.
+
+* The parse is the list of all phrases.  Its suffixes are ordered by their first
+  phrase, equal ones by place; more is not needed, as a phrase holds all that
+  follows its starts within ``length`` bytes.  The first place of each phrase
+  enters the dictionary, all later places are repeats as a whole.
+* Different phrases of the dictionary may still share a part if they have the
+  same trigger.  Suffix arrays of such phrases, ``length`` bytes deep, bring
+  equal stretches together, and the order of the parse tells which comes first.
+
+A trigger with very many phrases would be one task's work.  Its stretches are
+dealt out by their hashes instead.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ TRIGGER = 24
 CHUNK = 1 << 19
 PHRASE = {"key": "<u8", "text": "<u8", "id": "<i8", "start": "<i8", "size": "<i4"}
 PACKED = "part int, key binary, text binary, id binary, start binary, size binary, repeated boolean"
-PLACES = "id long, start long, size int, key long, repeated boolean"
+PLACES = "id long, start long, size int, key long, phrases long"
+#: Triggers with more phrases than this are not left to one task.
+FREQUENT = 4000
 
 
 def phrases(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
@@ -89,57 +91,81 @@ def repeats(columns: dict[str, np.ndarray]) -> np.ndarray:
     return (columns["id"] != columns["id"][first]) | (columns["start"] != columns["start"][first])
 
 
-def _places(columns: dict[str, np.ndarray], repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(repeated), 100_000):
+def _places(columns: dict[str, np.ndarray], phrases: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(phrases), 100_000):
         rows = slice(at, at + 100_000)
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns["id"][rows]), pa.array(columns["start"][rows]), pa.array(columns["size"][rows]),
-             pa.array(columns["key"][rows].astype(np.int64)), pa.array(repeated[rows])],
-            names=["id", "start", "size", "key", "repeated"])
+             pa.array(columns["key"][rows].astype(np.int64)), pa.array(phrases[rows])],
+            names=["id", "start", "size", "key", "phrases"])
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among all phrases of a trigger, and first places whose trigger has other texts too."""
+    """Repeats among all places of a phrase, and first places whose trigger has other phrases too.
+
+    The latter come with the number of phrases of their trigger, repeats with 0.
+    """
     held = list(batches)
     for repeated in (True, False):
         columns = unpacked([b.filter(pc.equal(b.column("repeated"), repeated)) for b in held], PHRASE)
         if repeated:
-            yield from _places(columns, np.ones(len(columns["id"]), dtype=bool))
+            yield from _places(columns, np.zeros(len(columns["id"]), dtype=np.int64))
             continue
         order = np.lexsort((columns["start"], columns["id"], columns["text"], columns["key"]))
         columns = {c: v[order] for c, v in columns.items()}
         later = repeats(columns)
         group = np.cumsum(first_of_each(columns["key"])) - 1
         texts = np.bincount(group[first_of_each(columns["key"], columns["text"])], minlength=1)
-        chosen = later | (texts[group] > 1 if len(group) else later)
-        yield from _places({c: v[chosen] for c, v in columns.items()}, later[chosen])
-
-
-def _joined_runs(columns: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Single starts merged into runs of neighbours."""
-    order = np.lexsort((columns["start"], columns["id"]))
-    ids, start = columns["id"][order], columns["start"][order]
-    new = first_of_each(ids, start - np.arange(len(start)))
-    first = np.flatnonzero(new)
-    return {"id": ids[first], "start": start[first], "size": np.diff(np.append(first, len(ids))).astype(np.int32),
+        phrases = np.where(later, 0, texts[group] if len(group) else 0)
+        chosen = phrases != 1
+        yield from _places({c: v[chosen] for c, v in columns.items()}, phrases[chosen])
+
+
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Rank of every suffix of ``data`` by its first ``length`` bytes, by prefix doubling; equal ones share a rank."""
+    ranks, reach = data.astype(np.uint64), 1
+    while reach < length:
+        step = min(reach, length - reach)
+        ranks = ranks[:-step] * np.uint64(int(ranks.max()) + 1) + ranks[step:]
+        reach += step
+        if reach > 4:  # up to four bytes are numbers below 2**32, small enough for the next pairs
+            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
+    return ranks
+
+
+def _shared_stretches(rows: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """Runs of starts in dictionary phrases that also occur before; rows are in corpus order within each trigger."""
+    ids, start, size = (rows.column(c).to_numpy() for c in ("id", "start", "size"))
+    size = size.astype(np.int64)
+    ranks = suffix_ranks(np.frombuffer(b"".join(rows.column("text").to_pylist()), dtype=np.uint8), length)
+    row = np.repeat(np.arange(len(size)), size)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+    begin = np.cumsum(size + (length - 1)) - size - (length - 1)
+    _, first, same = np.unique(ranks[begin[row] + step], return_index=True, return_inverse=True)
+    ids, start = ids[row], start[row] + step
+    later = (ids != ids[first[same]]) | (start != start[first[same]])
+    ids, start = ids[later], start[later]
+    first = np.flatnonzero(first_of_each(ids, start - np.arange(len(start))))
+    runs = {"id": ids[first], "start": start[first], "size": np.diff(np.append(first, len(ids))).astype(np.int32),
             "key": np.zeros(len(first), dtype=np.int64)}
+    yield from _places(runs, np.zeros(len(first), dtype=np.int64))
 
 
-def _resolve_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Single starts that are repeats, as runs."""
-    held = list(batches)
-    known = unpacked([b.filter(b.column("repeated")) for b in held], PHRASE)
-    columns = unpacked([b.filter(pc.invert(b.column("repeated"))) for b in held], PHRASE)
-    order = np.lexsort((columns["start"], columns["id"], columns["text"], columns["key"]))
-    columns = {c: v[order] for c, v in columns.items()}
-    later = repeats(columns)
-    runs = _joined_runs({c: np.concatenate([known[c], columns[c][later]]) for c in ("id", "start")})
-    yield from _places(runs, np.ones(len(runs["id"]), dtype=bool))
+def _shared_in_frequent(phrases: DataFrame, length: int) -> DataFrame:
+    """The same for triggers with very many phrases: every stretch by a 128-bit hash, the first one from an aggregate."""
+    def stretch(i):
+        text = F.substring("text", i + 1, F.lit(length))
+        return F.struct((F.col("start") + i).alias("start"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+    starts = phrases.select("id", F.inline(F.transform(F.sequence(F.lit(0), F.col("size") - 1), stretch)))
+    first = starts.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("first"))
+    return starts.join(first, ["a", "b"]).where(F.struct("id", "start") != F.col("first")) \
+        .select("id", "start", F.lit(1).alias("size"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("phrases"))
 
 
 def _by_document(places: DataFrame) -> DataFrame:
     """The places in each document; they grow with the corpus, so they are never broadcast to its texts."""
-    return places.groupBy("id").agg(F.collect_list(F.struct("start", "size", "key")).alias("places")).hint("merge")
+    return places.groupBy("id").agg(F.collect_list(F.struct("start", "size", "key", "phrases")).alias("places")).hint("merge")
 
 
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
@@ -154,31 +180,30 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
                 found["id"] = batch.column(0).to_numpy()[found["id"]]
                 yield from _dealt(found, parts)
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare the phrases of whole triggers, about CHUNK bytes at a time."""
+        held = None
         for whole in batches:
-            for batch in text_slices(whole.filter(whole.column("places").is_valid()), "text", 8 * CHUNK):
-                places = batch.column("places")
-                row = pc.list_parent_indices(places).to_numpy()
-                start, size, key = (pc.struct_field(places.flatten(), i).to_numpy() for i in range(3))
-                size = size.astype(np.int64)
-                buffers = [x.as_buffer() for x in batch.column("text")]
-                cut = [bytes(buffers[r][s:s + n + length - 1]) for r, s, n in zip(row, start, size)]
-                data = np.frombuffer(b"".join(cut), dtype=np.uint8)
-                ends = np.cumsum(size + (length - 1))
-                each = np.repeat(np.arange(len(size)), size)
-                step = np.arange(len(each)) - np.repeat(np.cumsum(size) - size, size)
-                at = (ends - size - (length - 1))[each] + step
-                yield from _dealt({"key": key.view(np.uint64)[each], "text": RangeHashes(data, 3)(at, at + length),
-                                   "id": batch.column("id").to_numpy()[row][each], "start": start[each] + step,
-                                   "size": np.ones(len(each))}, parts)
+            for batch in text_slices(whole, "text", CHUNK):
+                held = batch if held is None else pa.concat_batches([held, batch])
+                keys = held.column("key").to_numpy()
+                complete = int(np.searchsorted(keys, keys[-1]))
+                if complete:
+                    yield from _shared_stretches(held.slice(0, complete), length)
+                    held = held.slice(complete)
+        if held is not None:
+            yield from _shared_stretches(held, length)
 
     rows = texts.where(F.col("id").isNotNull() & (F.length("text") >= length)).select("id", "text")
     places = stored(rows.mapInArrow(parse, PACKED).repartitionById(parts, "part").mapInArrow(_resolve, PLACES), "phrases")
-    # A left join of all columns, as the caller's: Spark then deals the texts out once for both.
-    looked_up = texts.join(_by_document(places.where(~F.col("repeated"))), "id", "left")
-    parts_of_phrases = looked_up.mapInArrow(suffixes, PACKED).repartitionById(parts, "part") \
-        .mapInArrow(_resolve_suffixes, PLACES)
-    return places.where("repeated").unionByName(parts_of_phrases)
+    with_text = F.transform("places", lambda p: F.struct(
+        p["start"].alias("start"), p["size"].alias("size"), p["key"].alias("key"), p["phrases"].alias("phrases"),
+        F.substring("text", (p["start"] + 1).cast("int"), p["size"] + (length - 1)).alias("text")))
+    dictionary = stored(rows.join(_by_document(places.where("phrases > 0")), "id").select("id", F.inline(with_text)),
+                        "dictionary")
+    ordered = dictionary.where(F.col("phrases") <= FREQUENT).repartition(parts, "key").sortWithinPartitions("key", "id", "start")
+    return places.where("phrases = 0").unionByName(ordered.mapInArrow(compare, PLACES)) \
+        .unionByName(_shared_in_frequent(dictionary.where(F.col("phrases") > FREQUENT), length))
 
 
 def removed_spans(starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
