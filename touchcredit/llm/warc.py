@@ -246,9 +246,22 @@ def archived_pages(pages: DataFrame, id_column: str = "page_id", url_column: str
     """
     path = new_run_dir(pages.sparkSession, "archives")
     archive_pages(pages, path, id_column, url_column, html_column)
-    records = read_archives(pages.sparkSession, path).where(F.col("record_type").isin("response", "revisit"))
-    kind = pages.schema[id_column].dataType
+    return archived_payloads(pages.sparkSession, path).withColumnRenamed("id", id_column) \
+        .withColumn(id_column, F.col(id_column).cast(pages.schema[id_column].dataType)) \
+        .withColumn("refers_to", F.col("refers_to").cast(pages.schema[id_column].dataType))
+
+
+def archived_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Size and digest of every payload in the archives of ``archive_pages``.
+
+    Those of a response come from its payload as it is stored; a revisit has no
+    payload of its own, so its headers tell them.
+    """
+    records = read_archives(spark, path, payload=True).where(F.col("record_type").isin("response", "revisit"))
+    stored_here = F.col("record_type") == "response"
     return records.select(
-        F.regexp_extract("record_id", "([^:]*)$", 1).cast(kind).alias(id_column), "payload_bytes",
-        F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"), "record_type",
-        F.regexp_extract("refers_to", "([^:]*)$", 1).cast(kind).alias("refers_to"))
+        F.regexp_extract("record_id", "([^:]*)$", 1).alias("id"),
+        F.when(stored_here, F.length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored_here, F.sha2("payload", 256))
+        .otherwise(F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
+        "record_type", F.regexp_extract("refers_to", "([^:]*)$", 1).alias("refers_to"))
