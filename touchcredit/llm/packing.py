@@ -47,15 +47,17 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        highest = max(self.tokenizer.get_vocab(with_added_tokens=True).values())
+        self.kind = np.dtype("<u2" if highest < 1 << 16 else "<u4")
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        """The 16-bit ids of each word."""
+        """The packed ids of each word."""
         known = self.known
         found = list(map(known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         encoded = self.tokenizer.encode_batch_fast([words[i] for i in missing], add_special_tokens=False)
         for i, one in zip(missing, encoded):
-            found[i] = array("H", one.ids).tobytes()
+            found[i] = array(self.kind.char, one.ids).tobytes()
             if len(known) < CACHED_WORDS and len(words[i]) <= 64:
                 known[words[i]] = found[i]
         return found
@@ -72,7 +74,7 @@ class WordTokenizer:
         ids = np.split(flat, ends[:-1])
         for i in np.flatnonzero(marked):
             whole = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
-            ids[i] = np.array([*whole, end], dtype=np.uint16)
+            ids[i] = np.array([*whole, end], dtype=self.kind)
         return np.concatenate(ids), np.cumsum([len(one) for one in ids])
 
     def _encode_words(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,20 +82,23 @@ class WordTokenizer:
         split = pc.split_pattern(plain, " ")
         words = pc.dictionary_encode(split.flatten())
         codes = words.indices.to_numpy(zero_copy_only=False)
-        ids = [*self._ids(words.dictionary.to_pylist()), array("H", [end]).tobytes()]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 2
+        ids = [*self._ids(words.dictionary.to_pylist()), array(self.kind.char, [end]).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
         starts = np.cumsum(sizes) - sizes
         word_ends = np.asarray(split.offsets)[1:] - int(split.offsets[0].as_py())
         codes = np.insert(codes, word_ends, len(ids) - 1)
         counts = sizes[codes]
         ends = np.cumsum(counts)
-        flat = np.frombuffer(b"".join(ids), dtype=np.uint16)[np.repeat(starts[codes] - (ends - counts), counts) + np.arange(ends[-1])]
+        flat = np.frombuffer(b"".join(ids), dtype=self.kind)[np.repeat(starts[codes] - (ends - counts), counts) + np.arange(ends[-1])]
         return flat, ends[word_ends + np.arange(len(texts))]
 
 
 def encode_documents(documents: DataFrame, tokenizer: str, end: int, id_column: str = "doc_id",
                      text_column: str = "text", source_column: str = "source") -> DataFrame:
-    """(id, row_key, queue, doc_tokens, ids): ids are 16-bit, with the id ``end`` after each document."""
+    """(id, row_key, queue, doc_tokens, ids), with the id ``end`` after each document.
+
+    Ids take 16 bits each, or 32 if the vocabulary has higher ones.
+    """
     rows = documents.select(id_column, F.monotonically_increasing_id().alias("row_key"),
                             F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("queue"),
                             documents[text_column].alias("_text"))
@@ -104,7 +109,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, end: int, id_column:
             for batch in text_slices(whole, "_text", ENCODED_BYTES):
                 ids, ends = words.encode(batch.column(3), end)
                 sizes = np.diff(ends, prepend=0)
-                offsets = pa.py_buffer(np.concatenate([[0], ends * 2]).astype(np.int32))
+                offsets = pa.py_buffer(np.concatenate([[0], ends * ids.itemsize]).astype(np.int32))
                 packed = pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sizes), packed],
                                                  names=[id_column, "row_key", "queue", "doc_tokens", "ids"])
@@ -186,7 +191,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int = 2, length: i
                 pieces = batch.column(3)
                 parent = pc.list_parent_indices(pieces)
                 start, size, sequence, offset = (pc.struct_field(pieces.flatten(), i) for i in range(4))
-                documents = [np.frombuffer(x.as_buffer(), dtype="<u2") for x in batch.column(2)]
+                documents = [np.frombuffer(x.as_buffer(), dtype=f"<u{len(x.as_buffer()) // n}")
+                             for x, n in zip(batch.column(2), batch.column(1).to_pylist())]
                 ids = [documents[p][s:s + n].astype("<u4").tobytes() for p, s, n in
                        zip(parent.to_pylist(), start.to_pylist(), size.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
