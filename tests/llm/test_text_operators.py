@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from touchcredit.llm import similarity_join
+from touchcredit.llm import repeated_passages, similarity_join
 from touchcredit.llm.common import tokenizer_file
 from touchcredit.llm.decontamination import contaminated_documents
 from touchcredit.llm.language import LanguageModel, identify_languages, train_language_model
@@ -24,7 +24,7 @@ from touchcredit.llm.similarity_join import similar_documents
 from touchcredit.llm.token_counts import PieceCounter, count_tokens
 from touchcredit.llm.url_filter import UrlRule, filter_urls
 from touchcredit.llm.vocabulary import WORD_START, read_pieces
-from touchcredit.llm.warc import archive_pages, archived_pages, read_archives
+from touchcredit.llm.warc import archive_pages, archived_pages, archived_payloads, read_archives
 
 DOCUMENT = "doc_id long, text string, lang string, source string, `_text` string"
 VOCABULARY = "piece_bpe_32k.model"
@@ -88,7 +88,10 @@ def test_piece_counter_on_a_small_vocabulary():
         assert counter.count(word) == greedy_length(word, pieces, 4), word
 
 
-def test_repeated_bytes_equal_brute_force(documents, rows, empty):
+@pytest.mark.parametrize("frequent, chunk", [(4000, 1 << 19), (1, 1 << 19), (4000, 300)])
+def test_repeated_bytes_equal_brute_force(documents, rows, empty, monkeypatch, frequent, chunk):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
+    monkeypatch.setattr(repeated_passages, "CHUNK", chunk)
     seen, want = set(), {}
     for i, text, *_ in rows:
         raw = (text or "").encode()
@@ -104,6 +107,15 @@ def test_repeated_bytes_equal_brute_force(documents, rows, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_suffix_ranks_follow_the_first_bytes():
+    data = np.frombuffer("été abab abcabab\xff\0 ".encode() * 3, dtype=np.uint8)
+    for length in (1, 3, 4, 7, 20):
+        windows = [bytes(data[i:i + length]) for i in range(len(data) - length + 1)]
+        order = {w: k for k, w in enumerate(sorted(set(windows)))}
+        ranks = np.unique(repeated_passages.suffix_ranks(data, length), return_inverse=True)[1]
+        assert ranks.tolist() == [order[w] for w in windows]
+
+
 @pytest.mark.parametrize("block", [1_000, 2])
 def test_similar_documents_equal_brute_force(documents, rows, empty, monkeypatch, block):
     monkeypatch.setattr(similarity_join, "BLOCK", block)
@@ -129,6 +141,13 @@ def test_forward_score_sums_all_segmentations():
     assert np.exp(model.word_log_likelihoods("aba")[0]) == pytest.approx(0.2 * 0.3 * 0.2 + 0.1 * 0.2 + 0.2 * 0.05)
 
 
+def test_long_words_of_rare_letters_keep_their_score():
+    model = LanguageModel(["x", "y"], {"ab": (1e-9, 1e-10)}, (1e-6, 1e-5), frozenset("a"))
+    x, y = model.word_log_likelihoods("c" * 64)
+    assert x == pytest.approx(64 * np.log(1e-6)) and y == pytest.approx(64 * np.log(1e-5))
+    assert model.word_log_likelihoods("ab" * 32)[0] == pytest.approx(32 * np.log(1e-9 + 1e-12))
+
+
 def test_languages_of_unseen_sentences(spark, empty):
     pieces = read_pieces(tokenizer_file(VOCABULARY))
     model = train_language_model([("en", "the house and the garden with the old tree are there " * 3),
@@ -279,6 +298,27 @@ def test_archives_round_trip(spark, tmp_path):
     assert archived_pages(pages.limit(0)).count() == 0
 
 
+def test_damaged_payloads_show_in_their_digest(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/1", "sound"), (2, "http://a/2", "broken")], "page_id long, url string, html string")
+    archive_pages(pages.coalesce(1), str(tmp_path / "archives"))
+    for file in (tmp_path / "archives").glob("*.warc"):  # deliberately corrupted for the test
+        file.write_bytes(file.read_bytes().replace(b"broken", b"brokem"))
+    got = {r.id: r.payload_digest for r in archived_payloads(spark, str(tmp_path / "archives")).collect()}
+    assert got == {"1": hashlib.sha256(b"sound").hexdigest(), "2": hashlib.sha256(b"brokem").hexdigest()}
+
+
+def test_ids_of_large_vocabularies(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    words = {f"w{i}": i for i in range(70_000)}
+    tokenizer = Tokenizer(models.WordLevel(words, unk_token="w0"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    rows = spark.createDataFrame([(1, "w5 w69999", "s"), (2, None, "s")], "doc_id long, text string, source string")
+    got = {r.doc_id: np.frombuffer(r.ids, dtype="<u4").tolist() for r in pack_documents(rows, str(tmp_path / "words.json")).collect()}
+    assert got == {1: [5, 69999, 2], 2: [2]}
+
+
 def test_special_marks_are_encoded_as_the_tokenizer_does(spark):
     from tokenizers import Tokenizer
 

@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Letters of a longer word are scored in runs of this length.
 LONGEST_WORD = 64
+#: Sums below the first number are formed again with each letter's share times the second.
+LEAST_SUM, GAIN = 1e-250, 2.0 ** 14
 
 
 def letter_words(text: str) -> list[str]:
@@ -83,7 +85,17 @@ class LanguageModel:
 
     def word_log_likelihoods(self, word: str) -> np.ndarray:
         """log P(word) per language, summed over all segmentations."""
-        pieces, floor, beginnings, size = self.pieces, self.floor, self.beginnings, len(word)
+        sums = self._forward(word, self.pieces, self.floor)
+        if min(sums) > LEAST_SUM:
+            return np.array([math.log(s) for s in sums])
+        # Too small for a float: count every letter GAIN times as likely, and take that back in the logarithm.
+        stretches = {word[i:j] for i in range(len(word)) for j in range(i + 1, len(word) + 1)} & self.pieces.keys()
+        raised = {s: tuple(p * GAIN ** len(s) for p in self.pieces[s]) for s in stretches}
+        sums = self._forward(word, raised, tuple(p * GAIN for p in self.floor))
+        return np.array([math.log(max(s, 1e-300)) for s in sums]) - len(word) * math.log(GAIN)
+
+    def _forward(self, word: str, pieces: dict[str, tuple[float, ...]], floor: tuple[float, ...]) -> list[float]:
+        beginnings, size = self.beginnings, len(word)
         sums: list[list[float] | None] = [[1.0] * len(floor)] + [None] * size
         for i in range(size):
             here = sums[i]
@@ -98,7 +110,7 @@ class LanguageModel:
                         else [s + h * p for s, h, p in zip(so_far, here, chances)]
                 if stretch not in beginnings:
                     break
-        return np.array([math.log(max(s, 1e-300)) for s in sums[size]])
+        return sums[size]
 
 
 def train_language_model(texts: Iterable[tuple[str, str]], pieces: Iterable[str]) -> LanguageModel:
