@@ -37,7 +37,7 @@ def order_value_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 # Reference SQL (DuckDB) over a view named ga_events.
 
-_ORDERS_SQL = STAGED_ROWS_SQL + f"""
+CLICKS_SQL = f"""
 , visits AS (SELECT DISTINCT * FROM touches), purchases AS (SELECT * FROM visits WHERE event_name = 'purchase')
 , times AS (SELECT DISTINCT user_key, event_timestamp AS ordered FROM purchases)
 , before AS (
@@ -51,7 +51,9 @@ _ORDERS_SQL = STAGED_ROWS_SQL + f"""
 )
 """
 
-ORDER_ATTRIBUTION_SQL = _ORDERS_SQL + """
+_ORDERS_SQL = STAGED_ROWS_SQL + CLICKS_SQL
+
+CREDITED_ORDERS_SQL = """
 SELECT p.user_key, p.event_id, p.event_ts AS order_ts, p.event_value AS order_value,
        f.traffic_source AS first_click_source, f.traffic_medium AS first_click_medium,
        f.campaign AS first_click_campaign, f.event_ts AS first_click_ts,
@@ -63,6 +65,8 @@ FROM purchases p JOIN f ON f.user_key = p.user_key AND f.ordered = p.event_times
 LEFT JOIN l ON l.user_key = p.user_key AND l.ordered = p.event_timestamp
 """
 
+ORDER_ATTRIBUTION_SQL = _ORDERS_SQL + CREDITED_ORDERS_SQL
+
 PRODUCT_SALES_SQL = _ORDERS_SQL + """
 , raw AS (SELECT DISTINCT * FROM ga_events WHERE event_name = 'purchase'
 ), sold AS (

@@ -18,28 +18,42 @@ from touchcredit.operators.sequence import ordered_within
 from touchcredit.operators.staging import stage_events
 
 
-def order_clicks(staged: DataFrame, lookback_days: int = 30) -> DataFrame:
-    """(user_key, order_t, first, last) for every time at which an identity orders.
+def clicks_before(ordered: DataFrame, touches: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """(user_key, order_t, first, last) for every (user_key, order_t) of ``ordered``.
 
-    ``first`` is the first touch from ``lookback_days`` before the order on;
-    ``last`` the last touch in that time strictly before it, NULL without one.
-    Copies of a row change neither.
+    ``first`` is the first of ``touches`` (user_key, t, touch) from ``lookback_days``
+    before the order up to its time; ``last`` the last one in that time strictly
+    before it.  Either is NULL without such a touch.
     """
     reach = lookback_days * MICROS_PER_DAY
-    touches = touch_rows(staged.where(is_touch())).where(F.col("user_key").isNotNull()) \
-        .select("user_key", "t", touch_struct().alias("touch"))
     # A question has no touch, so it sorts before the touches of its own time.
-    asked = touches.where(F.col("touch.event_name") == "purchase").select("user_key", F.col("t").alias("order_t")) \
-        .distinct().select("user_key", "order_t", F.explode(F.array(F.col("order_t") - reach, "order_t")).alias("t"))
+    asked = ordered.distinct().select("user_key", "order_t", F.explode(F.array(F.col("order_t") - reach, "order_t")).alias("t"))
     answers = ordered_within(touches.unionByName(asked, allowMissingColumns=True), "user_key", ["t", "touch"],
                              following=["touch"], preceding=["touch"]).where(F.col("order_t").isNotNull())
     at_order = F.col("t") == F.col("order_t")
+    in_time = F.unix_micros("following_touch.event_ts") <= F.col("order_t")
     near = F.unix_micros("preceding_touch.event_ts") >= F.col("order_t") - reach
     return answers.groupBy("user_key", "order_t").agg(
-        F.max(F.when(~at_order, F.col("following_touch"))).alias("first"),
+        F.max(F.when(~at_order & in_time, F.col("following_touch"))).alias("first"),
         F.max(F.when(at_order & near, F.col("preceding_touch"))).alias("last"))
 
 
+def keyed_touches(staged: DataFrame) -> DataFrame:
+    """(user_key, t, touch) of every touch that has an identity."""
+    return touch_rows(staged.where(is_touch())).where(F.col("user_key").isNotNull()) \
+        .select("user_key", "t", touch_struct().alias("touch"))
+
+
+def order_clicks(staged: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """The clicks before every time at which an identity orders, see ``clicks_before``.
+
+    Copies of a row change neither click.
+    """
+    touches = keyed_touches(staged)
+    ordered = touches.where(F.col("touch.event_name") == "purchase").select("user_key", F.col("t").alias("order_t"))
+    return clicks_before(ordered, touches, lookback_days)
+
+
 def _with_clicks(orders: DataFrame, staged: DataFrame, lookback_days: int) -> DataFrame:
     """Order rows with ``first`` and ``last``; an order without an earlier touch is its own last click."""
     keyed = orders.withColumns({"user_key": user_key(), "order_t": F.col("event_timestamp"), "event_ts": event_ts()})
@@ -52,12 +66,16 @@ def _click(name: str) -> list[Column]:
     return [F.col(f"{name}.{field}").alias(f"{name}_click_{short}") for short, field in fields.items()]
 
 
+def order_mart(orders: DataFrame) -> DataFrame:
+    """The columns of the order mart, from order rows with their identity, time and clicks."""
+    return orders.select("user_key", "event_id", F.col("event_ts").alias("order_ts"), F.col("event_value").alias("order_value"),
+                         *_click("first"), *_click("last"))
+
+
 def order_attribution(staged: DataFrame, lookback_days: int = 30) -> DataFrame:
     """One row per distinct order with its value and the first and last click before it."""
     orders = staged.where(is_purchase() & user_key().isNotNull()).distinct()
-    return _with_clicks(orders, staged, lookback_days).select(
-        "user_key", "event_id", F.col("event_ts").alias("order_ts"), F.col("event_value").alias("order_value"),
-        *_click("first"), *_click("last"))
+    return order_mart(_with_clicks(orders, staged, lookback_days))
 
 
 def product_channel_sales(raw: DataFrame, lookback_days: int = 30) -> DataFrame:

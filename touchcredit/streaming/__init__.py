@@ -2,5 +2,6 @@
 
 ``feed`` parses and validates lines, ``ingest`` appends them to the streamed
 part of the staged table (with or without the watermark-bounded dedup), and
-``live`` keeps the live reports current from the deduplicated rows.
+``live`` keeps the live reports current from the deduplicated rows.  ``orders``
+credits every live purchase to its first and last click.
 """

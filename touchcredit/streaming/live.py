@@ -52,7 +52,7 @@ def read_kept_rows(spark: SparkSession, rows_path: str, files_per_trigger: int =
                           .option("maxFilesPerTrigger", files_per_trigger).parquet(rows_path))
 
 
-def _trigger(writer, available_now: bool, every: str = REFRESH):
+def trigger(writer, available_now: bool, every: str = REFRESH):
     """Run to the end of what has landed, or keep running and trigger every ``every``."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
 
@@ -134,7 +134,7 @@ def start_report(rows: DataFrame, report: LiveReport, out_path: str, checkpoint:
     """Keep the report at ``out_path`` current with every micro-batch of ``rows``."""
     table = report.table(rows.sparkSession, out_path, merge_every)
     w = rows.writeStream.foreachBatch(lambda batch, batch_id: table.add(report.part(batch), batch_id))
-    return _trigger(w.option("checkpointLocation", checkpoint), available_now).start()
+    return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def current_report(spark: SparkSession, report: LiveReport, out_path: str) -> DataFrame:
