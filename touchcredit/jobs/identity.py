@@ -49,35 +49,38 @@ def shared_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ident.shared_devices(raw_events(spark, data_dir))
 
 
-def mart_changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Purchasers whose first- or last-click credit is new or differs between two loads.
+def mart_changes(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """Purchasers whose first- or last-click credit is new or differs once ``added`` is loaded after ``earlier``.
 
     Credit is the touch's event name, channel, campaign and time; which device
-    or login it came from does not count.
+    or login it came from does not count.  Every row is read once: the states of
+    both loads merge into the credit before and after.
     """
-    credit = ("event_name", "traffic_source", "traffic_medium", "campaign", "event_ts")
-
-    def long(rows: DataFrame) -> DataFrame:
-        a = attr.click_attribution(rows)
-        return a.select("user_key", F.lit("first").alias("model"), F.col("first").alias("s")).unionByName(
-            a.select("user_key", F.lit("last").alias("model"), F.col("last").alias("s")))
-    old, new = long(old_rows).withColumnRenamed("s", "o"), long(new_rows).withColumnRenamed("s", "n")
-    j = new.join(old, ["model", "user_key"], "left")
-    differs = ~F.struct(*(F.col(f"o.{c}") for c in credit)).eqNullSafe(F.struct(*(F.col(f"n.{c}") for c in credit)))
+    states = attr.touch_state(earlier).withColumn("before", F.lit(True)) \
+        .unionByName(attr.touch_state(added).withColumn("before", F.lit(False)))
+    before = lambda c: F.when(F.col("before"), F.col(c))
+    merged = states.groupBy("user_key").agg(
+        F.max("buys").alias("buys"), F.max(before("buys")).alias("bought"),
+        F.min("first").alias("new_first"), F.max("last").alias("new_last"),
+        F.min(before("first")).alias("old_first"), F.max(before("last")).alias("old_last")).where("buys")
+    credit = lambda model: F.struct(F.lit(model).alias("model"), F.when(F.col("bought"), F.col(f"old_{model}")).alias("o"),
+                                    F.col(f"new_{model}").alias("n"))
+    both = merged.select("user_key", F.inline(F.array(credit("first"), credit("last"))))
+    fields = ("event_name", "traffic_source", "traffic_medium", "campaign", "event_ts")
+    differs = ~F.struct(*(F.col(f"o.{c}") for c in fields)).eqNullSafe(F.struct(*(F.col(f"n.{c}") for c in fields)))
     change = F.when(F.col("o").isNull(), F.lit("new")).when(differs, F.lit("changed"))
-    return j.select("model", "user_key", change.alias("change"),
-                    F.col("o.traffic_source").alias("old_source"), F.col("o.traffic_medium").alias("old_medium"),
-                    F.col("o.event_ts").alias("old_ts"), F.col("n.traffic_source").alias("new_source"),
-                    F.col("n.traffic_medium").alias("new_medium"), F.col("n.event_ts").alias("new_ts")) \
+    return both.select("model", "user_key", change.alias("change"),
+                       F.col("o.traffic_source").alias("old_source"), F.col("o.traffic_medium").alias("old_medium"),
+                       F.col("o.event_ts").alias("old_ts"), F.col("n.traffic_source").alias("new_source"),
+                       F.col("n.traffic_medium").alias("new_medium"), F.col("n.event_ts").alias("new_ts")) \
         .where(F.col("change").isNotNull())
 
 
 def attribution_mart_changes(spark: SparkSession, data_dir: str, shard: str = CHANGE_SHARD) -> DataFrame:
     """Credit changes when the shard ``shard`` is loaded on top of all earlier shards."""
     raw = raw_events(spark, data_dir)
-    old = stage_events(raw.where(F.col("event_date") < F.lit(shard)))
-    new = stage_events(raw.where(F.col("event_date") <= F.lit(shard)))
-    return mart_changes(old, new)
+    return mart_changes(stage_events(raw.where(F.col("event_date") < F.lit(shard))),
+                        stage_events(raw.where(F.col("event_date") == F.lit(shard))))
 
 
 def markov_chain_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,27 +65,27 @@ def transition_counts(views: DataFrame, outcomes: DataFrame) -> DataFrame:
     return inner.unionByName(first).unionByName(last).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _conversion_probability(states: list, counts: dict, removed=None) -> float:
-    """Probability of absorbing in CONV from START; transitions into ``removed`` go to NULL."""
-    idx = {s: i for i, s in enumerate(states)}
-    k = len(states)
-    q = np.zeros((k, k))
-    r = np.zeros(k)
-    out = {}
-    for (a, b), n in counts.items():
-        out[a] = out.get(a, 0) + n
+def _removal_effects(counts: dict) -> dict:
+    """Per channel, the share of conversions lost when every step into it ends the journey.
+
+    Those are the conversions that pass through the channel: the chance to reach it
+    from the start, times the chance to convert from there.  All channels need the
+    expected visits between states, one matrix inverse.  It exists, as every
+    journey ends.
+    """
+    states = sorted({a for a, _ in counts}, key=lambda s: (s[0], s[1] or ""))
+    at = {s: i for i, s in enumerate(states)}
+    steps, converts, leaves = np.zeros((len(states), len(states))), np.zeros(len(states)), np.zeros(len(states))
     for (a, b), n in counts.items():
-        if a == removed:
-            continue
-        p = n / out[a]
-        if b == removed or b == (NULL, None):
-            continue
+        leaves[at[a]] += n
         if b == (CONV, None):
-            r[idx[a]] += p
-        else:
-            q[idx[a], idx[b]] += p
-    x = np.linalg.lstsq(np.eye(k) - q, r, rcond=None)[0]
-    return float(x[idx[(START, None)]])
+            converts[at[a]] += n
+        elif b != (NULL, None):
+            steps[at[a], at[b]] += n
+    visits = np.linalg.inv(np.eye(len(states)) - steps / leaves[:, None])
+    chance, start = visits @ (converts / leaves), at[START, None]
+    lost = visits[start] / visits.diagonal() * chance / (chance[start] or 1.0)
+    return {s: float(lost[i]) for s, i in at.items() if i != start}
 
 
 def markov_removal_effects(rows: DataFrame) -> DataFrame:
@@ -94,11 +94,7 @@ def markov_removal_effects(rows: DataFrame) -> DataFrame:
     _check_channels(views)
     counts = {(tuple(r.a), tuple(r.b)): r.n for r in transition_counts(views, outcomes).collect()}
     buyers = outcomes.where("converted").count()
-    transient = sorted({a for a, _ in counts} | {b for _, b in counts if b[0] not in (CONV, NULL)},
-                       key=lambda s: (s[0], s[1] or ""))
-    channels = [s for s in transient if s != (START, None)]
-    p = _conversion_probability(transient, counts) if counts else 0.0
-    effects = {c: (1.0 - _conversion_probability(transient, counts, c) / p) if p > 0 else 0.0 for c in channels}
+    effects = _removal_effects(counts) if counts else {}
     total = sum(effects.values())
     data = [(c[0], c[1], float(e), float(e / total * buyers) if total > 0 else 0.0) for c, e in effects.items()]
     spark = rows.sparkSession
