@@ -15,6 +15,7 @@ import corpus_pipeline
 from touchcredit.llm import repeated_passages, similarity_join
 from touchcredit.llm.common import tokenizer_file
 from touchcredit.llm.decontamination import contaminated_documents
+from touchcredit.llm.labelled_urls import LABELLED_URLS
 from touchcredit.llm.language import LanguageModel, identify_languages, train_language_model
 from touchcredit.llm.line_rules import apply_line_rules
 from touchcredit.llm.packing import pack_documents
@@ -22,7 +23,7 @@ from touchcredit.llm.quality_ranking import learn_quality, score_quality
 from touchcredit.llm.repeated_passages import remove_repeats
 from touchcredit.llm.similarity_join import similar_documents
 from touchcredit.llm.token_counts import PieceCounter, count_tokens
-from touchcredit.llm.url_filter import UrlRule, filter_urls
+from touchcredit.llm.url_filter import UrlRule, filter_urls, train_url_model
 from touchcredit.llm.vocabulary import WORD_START, read_pieces
 from touchcredit.llm.warc import archive_pages, archived_pages, archived_payloads, read_archives
 
@@ -261,6 +262,17 @@ def test_url_rules_and_model(spark):
     assert (got[0].host, got[0].path, got[0].rule, got[0].verdict) == ("a.example.com", "/en/x", "example.com/en/", "block")
     assert [got[i].rule for i in range(1, 6)] == [None, "net/fr/", None, None, None]
     assert (got[4].host, got[5].path) == ("", "") and (got[6].verdict, got[7].verdict) == ("block", "allow")
+    assert [i for i in got if got[i].blocked_chance is None] == [0, 2]
+
+
+def test_url_model_judges_addresses_it_has_not_seen():
+    split = [(url.split("://")[1].partition("/"), blocked) for url, blocked in LABELLED_URLS]
+    rows = [(host, slash + path.partition("?")[0], blocked) for (host, slash, path), blocked in split]
+    right = 0
+    for fold in range(5):
+        model = train_url_model([r for i, r in enumerate(rows) if i % 5 != fold])
+        right += sum((model.blocked_chance(h, p) >= 0.5) == blocked for h, p, blocked in rows[fold::5])
+    assert right >= 0.8 * len(rows)
 
 
 def test_packed_pieces_rebuild_every_document(documents, rows, empty):

@@ -99,7 +99,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], labelled: DataFrame,
     ``labelled`` is a small table (url, blocked); more than ``max_labelled``
     rows are refused.  A null address, or one without ``://``, has an empty
     host and path, fits no rule and is judged by the model; repeated rows are
-    judged each.
+    judged each.  Where a rule decides, ``blocked_chance`` is null.
     """
     examples = labelled.where(F.col("blocked").isNotNull()) \
         .select(url_host(F.col("url")), url_path(F.col("url")), "blocked").limit(max_labelled + 1).collect()
@@ -109,15 +109,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], labelled: DataFrame,
 
     def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.blocked_chance(h.as_py(), p.as_py()) for h, p in zip(batch.column(1), batch.column(2))]
+            found = [model.blocked_chance(h, p) if v is None else None
+                     for h, p, v in zip(*(batch.column(c).to_pylist() for c in ("host", "path", "verdict")))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())],
                                              names=[*batch.schema.names, "blocked_chance"])
 
-    rows = pages.select(id_column, url_host(pages[url_column]).alias("host"), url_path(pages[url_column]).alias("path"))
+    rows = pages.select(id_column, url_host(pages[url_column]).alias("host"), url_path(pages[url_column]).alias("path")) \
+        .withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules)) \
+        .select(id_column, "host", "path", "_rule.rule", "_rule.verdict")
     kind = rows.schema[0].dataType.simpleString()
-    judged = rows.mapInArrow(chances, f"`{id_column}` {kind}, host string, path string, blocked_chance double")
-    rule = matching_rule(F.col("host"), F.col("path"), rules)
+    judged = rows.mapInArrow(chances, f"`{id_column}` {kind}, host string, path string, rule string, verdict string, "
+                                      "blocked_chance double")
     by_model = F.when(F.col("blocked_chance") >= 0.5, "block").otherwise("allow")
-    return judged.withColumn("_rule", rule).select(
-        id_column, "host", "path", F.col("_rule.rule").alias("rule"),
-        F.coalesce(F.col("_rule.verdict"), by_model).alias("verdict"), "blocked_chance")
+    return judged.withColumn("verdict", F.coalesce("verdict", by_model))
