@@ -66,3 +66,11 @@ def test_every_line_is_parsed_or_rejected(spark):
     assert parsed[0].event_id == "9.9_1774829198398"
     assert parsed[7].traffic_source == "ré" and parsed[7].event_id is None
     assert parse_lines(df).where(F.col("_valid").isNull()).count() == 0
+
+
+def test_a_line_is_parsed_in_one_place_of_the_plan(spark):
+    lines = spark.createDataFrame([], schemas.FEED_LINE)
+    for rows in (parsed_events(lines), rejected_lines(lines)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        # Once in a list and once in an object.
+        assert plan.count("try_parse_json(") <= 2

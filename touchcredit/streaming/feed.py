@@ -5,8 +5,8 @@ A delivery file holds the lines that arrived in one five-minute window
 order.  The stream reads one file per micro-batch, oldest first, so that the
 event-time watermark advances exactly as deliveries arrive.
 
-Lines are validated without any Python: each is parsed once into a VARIANT,
-and the JSON type of every listed field is checked with ``schema_of_variant``.
+Lines are validated without any Python: each is parsed into a map of VARIANT
+values, and the JSON type of every listed field is checked with ``schema_of_variant``.
 A line is valid when it is one complete JSON object, ``event_timestamp`` is a
 JSON integer, ``event_value`` is an integer when present and not null, and the
 other listed fields are strings when present and not null.  Unknown fields are
@@ -38,16 +38,8 @@ def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int =
             .parquet(landing))
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def _json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(v, name))
-
-
-def line_value(line: Column) -> Column:
-    """The JSON value of a line that holds exactly one, else null.
+def line_fields(line: Column) -> Column:
+    """The fields of a line that holds exactly one JSON object, else null.
 
     The parser ignores what follows a complete value, so the line is put into a
     list and into an object: only a single value fits both.
@@ -55,31 +47,32 @@ def line_value(line: Column) -> Column:
     listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     held = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
     alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    return F.when(alone & held.isNotNull(), F.try_variant_get(held, "$.v", "variant"))
-
-
-def line_is_valid(v: Column) -> Column:
-    """True for the value of a line that is an object whose listed fields have their types."""
-    whole_object = v.isNotNull() & F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-    ok = whole_object & _json_type(v, "event_timestamp").isin(*INTEGER_TYPES)
-    for name in INTEGER_FIELDS:
-        if name != "event_timestamp":
-            t = _json_type(v, name)
-            ok = ok & (t.isNull() | (t == "VOID") | t.isin(*INTEGER_TYPES))
-    for name in STRING_FIELDS:
-        t = _json_type(v, name)
-        ok = ok & (t.isNull() | (t == "VOID") | (t == "STRING"))
+    return F.when(alone, F.try_variant_get(held, "$.v", "map<string,variant>"))
+
+
+def fields_are_valid(fields: Column) -> Column:
+    """True for the fields of an object whose listed fields have their types."""
+    def all_of(names: list[str], *types: str) -> Column:
+        kind = lambda name: F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID"))
+        return F.forall(F.array(*map(F.lit, names)), lambda name: kind(name).isin("VOID", *types))
+
+    ok = F.schema_of_variant(fields["event_timestamp"]).isin(*INTEGER_TYPES) \
+        & all_of(INTEGER_FIELDS, *INTEGER_TYPES) & all_of(STRING_FIELDS, "STRING")
     return F.coalesce(ok, F.lit(False))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_valid`` and the decoded event columns to feed rows (works on streams and tables)."""
-    v = line_value(F.col("line"))
-    with_v = lines.select("feed_offset", "batch_no", "line", v.alias("_v"))
-    decoded = [F.variant_get(F.col("_v"), f"$.{k}", "string").alias(k) for k in STRING_FIELDS]
-    decoded += [F.try_variant_get(F.col("_v"), f"$.{k}", "bigint").alias(k) for k in INTEGER_FIELDS]
-    return with_v.select("feed_offset", "batch_no", "line",
-                         line_is_valid(F.col("_v")).alias("_valid"), *decoded)
+    """Add ``_valid`` and the decoded event columns to feed rows (works on streams and tables).
+
+    Exploding a list of one keeps the parsed line a column of its own.  Otherwise
+    Spark would put the parser into every place that reads a field, and a live
+    query, which is planned anew for each micro-batch, would mostly be planning.
+    """
+    parsed = lines.select("feed_offset", "batch_no", "line", F.explode(F.array(line_fields(F.col("line")))).alias("_fields"))
+    fields = F.col("_fields")
+    return parsed.select("feed_offset", "batch_no", "line", fields_are_valid(fields).alias("_valid"),
+                         *[fields[k].try_cast("string").alias(k) for k in STRING_FIELDS],
+                         *[fields[k].try_cast("bigint").alias(k) for k in INTEGER_FIELDS])
 
 
 def parsed_events(lines: DataFrame) -> DataFrame:
