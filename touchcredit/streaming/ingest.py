@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.streaming.feed import as_staged, parsed_events, read_deliveries, rejected_lines
 from touchcredit.plans.tables import table_exists, write_table
-from touchcredit.streaming.settings import INGEST_SETTINGS, session_settings
+from touchcredit.streaming.settings import INGEST_SETTINGS, checkpoint_files, session_settings
 
 WATERMARK = "1 hour"
 WATERMARK_MICROS = 3_600_000_000
@@ -40,7 +40,8 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     if partition_by:
         w = w.partitionBy(*partition_by)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    return w.start(path)
+    with checkpoint_files(df.sparkSession, checkpoint):
+        return w.start(path)
 
 
 def dedup_live_rows(parsed: DataFrame, delay: str = WATERMARK) -> DataFrame:
@@ -162,6 +163,7 @@ def start_late_rows(spark: SparkSession, landing: str, out_path: str, state: str
     against the same newest time the ingest's watermark uses.
     """
     parsed = parsed_events(read_deliveries(spark, landing, 1))
-    return (parsed.writeStream.foreachBatch(_LateRowWriter(spark, out_path, state))
-            .option("checkpointLocation", f"{state}/checkpoint")
-            .trigger(availableNow=True).start())
+    writer = parsed.writeStream.foreachBatch(_LateRowWriter(spark, out_path, state)) \
+        .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True)
+    with checkpoint_files(spark, state):
+        return writer.start()

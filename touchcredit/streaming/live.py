@@ -25,6 +25,7 @@ from touchcredit import schemas
 from touchcredit.functions import channel_medium, channel_source, user_key
 from touchcredit.operators.attribution import credited, merged_touch_state, touch_state
 from touchcredit.plans.running import RunningTable
+from touchcredit.streaming.settings import checkpoint_files
 
 # A session window closes at its gap, so a pause of exactly 30 minutes needs a longer one.
 SESSION_GAP = "30 minutes 1 microsecond"
@@ -134,7 +135,8 @@ def start_report(rows: DataFrame, report: LiveReport, out_path: str, checkpoint:
     """Keep the report at ``out_path`` current with every micro-batch of ``rows``."""
     table = report.table(rows.sparkSession, out_path, merge_every)
     w = rows.writeStream.foreachBatch(lambda batch, batch_id: table.add(report.part(batch), batch_id))
-    return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
+    with checkpoint_files(rows.sparkSession, checkpoint):
+        return trigger(w.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def current_report(spark: SparkSession, report: LiveReport, out_path: str) -> DataFrame:

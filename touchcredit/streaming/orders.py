@@ -21,6 +21,7 @@ from touchcredit.operators.orders import clicks_before, keyed_touches, order_mar
 from touchcredit.plans.running import RunningTable
 from touchcredit.sources import read_staged
 from touchcredit.streaming.live import read_kept_rows, trigger
+from touchcredit.streaming.settings import checkpoint_files
 
 
 def _merged(credits: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def start_order_attribution(spark: SparkSession, rows_path: str, history_path: s
         batch.unpersist()
 
     writer = read_kept_rows(spark, rows_path, files_per_trigger).writeStream.foreachBatch(credit)
-    return trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+    with checkpoint_files(spark, checkpoint):
+        return trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def credited_orders(spark: SparkSession, out_path: str) -> DataFrame:
