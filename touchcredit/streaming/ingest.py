@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +32,8 @@ from touchcredit.streaming.settings import INGEST_SETTINGS, checkpoint_files, se
 
 WATERMARK = "1 hour"
 WATERMARK_MICROS = 3_600_000_000
+# The least event time there can be.
+NO_TIME = -(1 << 63)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
@@ -142,17 +144,19 @@ class _LateRowWriter:
                              .where(F.col("batch_id") < batch_id)
                              .agg(F.max("newest")).first()[0])
         # Nothing is late in the first micro-batch, but the table exists from then on.
+        late_before = NO_TIME if newest_before is None else max(NO_TIME, newest_before - WATERMARK_MICROS)
         behind = F.lit(newest_before).cast("bigint") - F.col("event_timestamp")
-        late = batch.where(F.col("event_id").isNotNull() & (behind > F.lit(WATERMARK_MICROS)))
+        seen = Observation()
+        late = batch.observe(seen, F.max("event_timestamp").alias("newest")) \
+            .where(F.col("event_id").isNotNull() & (F.col("event_timestamp") < F.lit(late_before).cast("bigint")))
         write_table(late.select("feed_offset", "batch_no", "event_id", "event_ts",
                                 F.floor(behind / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
                                 F.lit(batch_id).cast("bigint").alias("batch_id")),
                     self.out_path, ["batch_id"], only_partitions=True)
-        batch_newest = batch.agg(F.max("event_timestamp")).first()[0]
-        newest = max(v for v in (newest_before, batch_newest) if v is not None) \
-            if (newest_before is not None or batch_newest is not None) else None
-        write_table(self.spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest bigint"),
-                    self.marks, ["batch_id"], only_partitions=True)
+        newest = max((v for v in (newest_before, seen.get["newest"]) if v is not None), default=None)
+        mark = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                          F.lit(newest).cast("bigint").alias("newest"))
+        write_table(mark.coalesce(1), self.marks, ["batch_id"], only_partitions=True)
         self.newest, self.last_batch = newest, batch_id
 
 
