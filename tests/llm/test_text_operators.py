@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from touchcredit.llm import repeated_passages, similarity_join
@@ -19,7 +20,7 @@ from touchcredit.llm.labelled_urls import LABELLED_URLS
 from touchcredit.llm.language import LanguageModel, identify_languages, train_language_model
 from touchcredit.llm.line_rules import apply_line_rules
 from touchcredit.llm.packing import pack_documents
-from touchcredit.llm.quality_ranking import learn_quality, score_quality
+from touchcredit.llm.quality_ranking import learn_quality, preference_pairs, score_quality
 from touchcredit.llm.repeated_passages import remove_repeats
 from touchcredit.llm.similarity_join import similar_documents
 from touchcredit.llm.token_counts import PieceCounter, count_tokens
@@ -172,6 +173,17 @@ def test_quality_scores_rank_held_out_texts(spark, empty):
     assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.7) for r in got.values())
 
 
+def test_every_labelled_text_is_in_a_preference_pair(spark):
+    for n_good, n_poor in ((23_000, 7), (7, 23_000), (50, 49), (1, 1)):
+        # The terms of a good text are its number, those of a poor one its number as a fraction.
+        good = spark.range(n_good).select("id", F.array(F.col("id").cast("double")).alias("features"))
+        poor = spark.range(n_poor).select("id", F.array((F.col("id") + 1) / 65_536).alias("features"))
+        pairs = preference_pairs(*[x.withColumn("terms", F.col("features")) for x in (good, poor)], n_good, n_poor)
+        got = pairs.select(F.ceil(F.col("difference")[0]).alias("good"), F.col("difference")[0].alias("x")) \
+            .select("good", (F.col("good") - F.col("x")).alias("poor"))
+        assert got.select("good").distinct().count() == n_good and got.select("poor").distinct().count() == n_poor
+
+
 def test_reworded_benchmark_items(spark, documents, empty):
     item = "A train leaves Paris at 3 hours with 40 people and later Maria counts 40 tickets in the front car"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
