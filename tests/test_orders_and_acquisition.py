@@ -32,3 +32,8 @@ def test_sessions_add_up(spark, odd_dir):
 def test_paths_do_not_depend_on_stretch_length(spark, odd_dir):
     staged = staged_from_raw(spark, odd_dir)
     assert rows_of(order_paths(staged, bucket=2)) == rows_of(order_paths(staged))
+
+
+def test_purchase_chances_read_the_raw_events_once(spark, odd_dir):
+    files = acquisition.purchase_propensity(spark, odd_dir).inputFiles()
+    assert files and not any("ga_events" in f for f in files)

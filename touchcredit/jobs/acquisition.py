@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchcredit.jobs.common import STAGED_ROWS_SQL, TOUCH_ORDER_SQL, staged_from_raw
 from touchcredit.operators import acquisition
 from touchcredit.operators.propensity import learn_propensity, purchase_chances
-from touchcredit.session import new_run_dir
+from touchcredit.session import new_run_dir, stored
 
 # The moment up to which behaviour is known when chances to buy are asked for.
 PROPENSITY_CUT = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
@@ -32,7 +32,9 @@ def purchase_propensity(spark: SparkSession, data_dir: str, cut: dt.datetime = P
     """Chance of every identity seen before ``cut`` to buy in the seven days from then on; stores the fitted model."""
     path = f"{out_dir or new_run_dir(spark, 'purchase_propensity')}/propensity_model"
     moment = int(cut.timestamp()) * 1_000_000
-    staged = staged_from_raw(spark, data_dir).where(F.col("event_timestamp") < moment).distinct()
+    # Each step of the fit reads the events again, so repeated ones are left out once, before it.
+    staged = stored(staged_from_raw(spark, data_dir).where(F.col("event_timestamp") < moment).distinct()
+                    .select("user_id", "user_pseudo_id", "event_name", "event_timestamp"), "events-to-learn-from")
     learn_propensity(staged, moment).write().overwrite().save(path)
     return purchase_chances(staged, PipelineModel.load(path), moment)
 

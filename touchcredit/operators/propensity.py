@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions import is_purchase, user_key
 from touchcredit.operators.attribution import MICROS_PER_DAY
+from touchcredit.session import stored
 
 #: Events that show interest in buying.
 SIGNALS = ("page_view", "view_item", "add_to_cart", "begin_checkout", "purchase", "session_start")
@@ -55,7 +56,7 @@ def learn_propensity(staged: DataFrame, moment: int, days: int = 7, looks_back:
     features = [c for c in seen.columns if c not in ("user_key", "bought")]
     steps = [VectorAssembler(inputCols=features, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features"),
              LogisticRegression(labelCol="bought", regParam=0.01, maxIter=50)]
-    return Pipeline(stages=steps).fit(seen)
+    return Pipeline(stages=steps).fit(stored(seen, "behaviour"))
 
 
 def purchase_chances(staged: DataFrame, model: PipelineModel, moment: int) -> DataFrame:
