@@ -90,12 +90,15 @@ def with_features(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 def _from_features(rows: DataFrame, compute, name: str, kind: str) -> DataFrame:
     """The rows with a column ``name`` that ``compute`` gives for the matrix of their features."""
+    arrow_kind = pa.float64() if kind == "double" else pa.list_(pa.float64())
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = np.array(batch.column("features").to_pylist(), dtype=float).reshape(-1, len(FEATURES))
-            yield batch.append_column(name, pa.array(list(compute(features)), pa.float64() if kind == "double" else pa.list_(pa.float64())))
+            yield batch.append_column(name, pa.array(list(compute(features)), arrow_kind))
 
-    return rows.mapInArrow(apply, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields) + f", {name} {kind}")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return rows.mapInArrow(apply, f"{kinds}, {name} {kind}")
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
