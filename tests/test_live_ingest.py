@@ -186,3 +186,18 @@ def test_closed_sessions_are_readable_while_the_feed_goes_on(spark):
                           merge_every=2).awaitTermination()
         sessions[len(minutes)] = [r.n_events for r in live.closed_sessions(spark, f"{work}/out").collect()]
     assert sessions == {3: [2], 1: [3]}  # the late row still counts
+
+
+def test_file_logs_stay_short_over_many_deliveries_and_a_restart_goes_on(spark):
+    # Invented feed: one click per delivery.
+    work = tempfile.mkdtemp(prefix="logs-test-")
+    landing, out, state = f"{work}/landing", f"{work}/out", f"{work}/state"
+    os.makedirs(landing)
+    lines = [[_line(T0 + i, "click")] for i in range(48)]
+    _deliver(landing, lines[:45])
+    ingest.start_parse(spark, landing, out, state).awaitTermination()
+    for log in (f"{state}/sources/0", f"{out}/_spark_metadata"):
+        assert len([f for f in os.listdir(log) if not f.startswith(".")]) < 40
+    _deliver(landing, lines)
+    ingest.start_parse(spark, landing, out, state).awaitTermination()
+    assert sorted(r.event_timestamp for r in spark.read.parquet(out).collect()) == [T0 + i for i in range(48)]

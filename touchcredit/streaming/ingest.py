@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchcredit.streaming.feed import as_staged, parsed_events, read_deliveries, rejected_lines
 from touchcredit.plans.tables import table_exists, write_table
-from touchcredit.streaming.settings import INGEST_SETTINGS, checkpoint_files, session_settings
+from touchcredit.streaming.settings import INGEST_SETTINGS, live_session
 
 WATERMARK = "1 hour"
 WATERMARK_MICROS = 3_600_000_000
@@ -42,8 +42,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     if partition_by:
         w = w.partitionBy(*partition_by)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    with checkpoint_files(df.sparkSession, checkpoint):
-        return w.start(path)
+    return w.start(path)
 
 
 def dedup_live_rows(parsed: DataFrame, delay: str = WATERMARK) -> DataFrame:
@@ -94,10 +93,10 @@ def start_ingest(spark: SparkSession, landing: str, out_dir: str, dedup: bool =
     """
     rows_path, rejects_path = f"{out_dir}/streamed_events", f"{out_dir}/feed_rejects"
     ckpt = f"{out_dir}/_checkpoints"
-    parsed = parsed_events(read_deliveries(spark, landing, files_per_trigger))
+    session = live_session(spark, ckpt, INGEST_SETTINGS if dedup else {})
+    parsed = parsed_events(read_deliveries(session, landing, files_per_trigger))
     kept = dedup_live_rows(parsed) if dedup else parsed
-    with session_settings(spark, INGEST_SETTINGS if dedup else {}):
-        rows = _file_sink(as_staged(kept), rows_path, f"{ckpt}/rows", ["event_date"], available_now)
+    rows = _file_sink(as_staged(kept), rows_path, f"{ckpt}/rows", ["event_date"], available_now)
     rejects = (start_rejects(spark, landing, rejects_path, f"{ckpt}/rejects", available_now, files_per_trigger)
                if with_rejects else None)
     return IngestRun(rows, rejects, rows_path, rejects_path)
@@ -106,14 +105,14 @@ def start_ingest(spark: SparkSession, landing: str, out_dir: str, dedup: bool =
 def start_rejects(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                   available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Quarantine lines that are not valid events in a rejects table; the stream carries on."""
-    return _file_sink(rejected_lines(read_deliveries(spark, landing, files_per_trigger)),
-                      out_path, checkpoint, None, available_now)
+    lines = read_deliveries(live_session(spark, checkpoint), landing, files_per_trigger)
+    return _file_sink(rejected_lines(lines), out_path, checkpoint, None, available_now)
 
 
 def start_parse(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                 files_per_trigger: int = 1) -> StreamingQuery:
     """Write every parsed row (with its feed position) to a table, resent copies included."""
-    parsed = parsed_events(read_deliveries(spark, landing, files_per_trigger))
+    parsed = parsed_events(read_deliveries(live_session(spark, checkpoint), landing, files_per_trigger))
     return _file_sink(parsed, out_path, checkpoint)
 
 
@@ -166,8 +165,7 @@ def start_late_rows(spark: SparkSession, landing: str, out_path: str, state: str
     One micro-batch per delivery file, as in the ingest, so lateness is measured
     against the same newest time the ingest's watermark uses.
     """
-    parsed = parsed_events(read_deliveries(spark, landing, 1))
+    parsed = parsed_events(read_deliveries(live_session(spark, state), landing, 1))
     writer = parsed.writeStream.foreachBatch(_LateRowWriter(spark, out_path, state)) \
         .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True)
-    with checkpoint_files(spark, state):
-        return writer.start()
+    return writer.start()
