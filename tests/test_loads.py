@@ -10,6 +10,7 @@ from touchcredit.plans import tables
 from touchcredit.plans.build import batch_build
 from touchcredit.session import new_run_dir
 from touchcredit.sources import read_raw_events, table_path
+from touchcredit.operators.sequence import event_sequence
 from tests.conftest import assert_same_rows, rows_of
 
 CASES = [
@@ -118,3 +119,22 @@ def test_replacing_writes_leave_no_old_partitions(spark, small_dir, tmp_path):
     assert after.count() == staged.where(~F.col("event_date").isin(dates[:2])).count()
     tables.write_staged(staged.where(F.col("event_date") == dates[2]), path)
     assert [r[0] for r in tables.read_staged_table(spark, path).select("event_date").distinct().collect()] == [dates[2]]
+
+
+def _visits(spark):
+    """Invented staged rows: an identity with 40 events, one with 3, and rows without any; some times repeat."""
+    rows = [("202603%02d" % (i % 28 + 1), 1_774_000_000_000_000 + i // 2 * 86_400_000_000, user, None, f"event{i % 3}", None, None,
+             None, None, 1, None, f"{user}_{i}") for user, n in (("often", 40), ("rarely", 3), (None, 12)) for i in range(n)]
+    return spark.createDataFrame(rows, schemas.STAGED_EVENT)
+
+
+def test_sequence_is_the_same_whichever_groups_are_cut_into_pieces(spark):
+    staged = _visits(spark)
+    after = staged.select(F.timestamp_micros(F.min("event_timestamp") + 3 * 86_400_000_000)).first()[0]
+    for since in (None, after):
+        whole = event_sequence(staged, since)
+        want = rows_of(whole)
+        assert want and all(rows_of(event_sequence(staged, since, large)) == want for large in (0, 10, 20))
+    # Groups that are not cut move their rows once.
+    plan = event_sequence(staged)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -12,6 +12,9 @@ a large share of all rows, so the sequence is computed in *pieces* instead:
 
 The result equals the single-window computation, because pieces are
 consecutive ranges of one total order.
+
+The sequence table cuts only its large groups into pieces; the others, mostly all
+of them, take the plain window, which moves each row once.
 """
 
 from __future__ import annotations
@@ -23,13 +26,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions import TOUCH_ORDER_COLUMNS, gap_minutes, session_key, user_key
-from touchcredit.session import checkpoint_root
+from touchcredit.session import checkpoint_root, stored
 
 PIECE = "_piece"
 TIE = "_row_tag"
 KEY_NULL = "_key_is_null"
 KEY_VAL = "_key_value"
 
+# Groups of more rows than this are cut into pieces.
+LARGE_GROUP = 100_000
+
 
 def _pieces(df: DataFrame, key: str, order: Sequence[str], n_pieces: int | None) -> DataFrame:
     spark = df.sparkSession
@@ -116,7 +122,28 @@ def _within(pieces: DataFrame, order: Sequence[str], *, number: str | None = Non
     return joined.select(*pieces.columns, *extra)
 
 
-def event_sequence(staged: DataFrame, after: dt.datetime | None = None) -> DataFrame:
+def ordered_by_size(df: DataFrame, key: str, order: Sequence[str], number: str, lead: Sequence[str],
+                    large: int = LARGE_GROUP) -> DataFrame:
+    """``ordered_within`` for rows that are cheap to read again: only groups of over ``large`` rows are cut into pieces.
+
+    The groups are counted first, which reads the key alone.
+    """
+    counts = df.groupBy(F.col(key).alias("_large")).agg(F.count(F.lit(1)).alias("n"))
+    large_keys = stored(counts.where(F.col("n") > large).select("_large"), "large-groups")
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.row_number().over(w).cast("long").alias(number),
+                           *[F.lead(c).over(w).alias(f"lead_{c}") for c in lead])
+
+    if large_keys.isEmpty():
+        return windowed(df)
+    is_large = F.col(key).eqNullSafe(F.col("_large"))
+    small, rest = (df.join(F.broadcast(large_keys), is_large, how) for how in ("left_anti", "left_semi"))
+    return windowed(small).unionByName(ordered_within(rest, key, order, number=number, lead=lead))
+
+
+def event_sequence(staged: DataFrame, after: dt.datetime | None = None, large_group: int = LARGE_GROUP) -> DataFrame:
     """The sequence table: every staged row with its identity's order information.
 
     ``rn`` is the 1-based position in touch order among the rows of the same
@@ -135,7 +162,7 @@ def event_sequence(staged: DataFrame, after: dt.datetime | None = None) -> DataF
         old = F.coalesce(F.col("event_ts") <= F.lit(after), F.lit(True))
         earlier = base.where(old).groupBy(F.col("user_key").alias("owner")).agg(F.count(F.lit(1)).alias("earlier"))
         base = base.where(~old)
-    seq = ordered_within(base, "user_key", TOUCH_ORDER_COLUMNS, number="rn", lead=["event_timestamp"])
+    seq = ordered_by_size(base, "user_key", TOUCH_ORDER_COLUMNS, "rn", ["event_timestamp"], large_group)
     if after is not None:
         seq = seq.join(earlier, F.col("user_key").eqNullSafe(F.col("owner")), "left") \
             .withColumn("rn", F.col("rn") + F.coalesce("earlier", F.lit(0)))
