@@ -138,3 +138,17 @@ def test_sequence_is_the_same_whichever_groups_are_cut_into_pieces(spark):
     # Groups that are not cut move their rows once.
     plan = event_sequence(staged)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+
+def test_sequence_repair_flattens_the_raw_events_once(spark, monkeypatch):
+    staged, seen = _visits(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(loads, "staged_from_raw", lambda *_: staged.mapInArrow(counted, staged.schema))
+    assert loads.sequence_repair(spark, "").count() > 0
+    assert seen.value == staged.count()

@@ -155,7 +155,7 @@ def incremental_attribution_marts(spark: SparkSession, data_dir: str, out_dir: s
 def sequence_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two loads of the sequence table that lose late rows, then its repair; returns the repair's changes."""
     path = f"{out_dir or new_run_dir(spark, 'sequence_repair')}/event_sequence"
-    staged = staged_from_raw(spark, data_dir)
+    staged = stored(staged_from_raw(spark, data_dir), "staged-rows")
     tables.write_sequence(event_sequence(staged.where(F.col("event_date") <= SEQUENCE_STORED_UNTIL)), path)
     tables.incremental_sequence(spark, path, staged)
     return tables.repair_sequence(spark, path, staged)
