@@ -140,6 +140,13 @@ def test_sequence_is_the_same_whichever_groups_are_cut_into_pieces(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_staged_rows_take_less_room(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    tables.write_staged(_visits(spark), str(tmp_path / "staged"))
+    files = list((tmp_path / "staged").rglob("*.parquet"))
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
 
 def test_sequence_repair_flattens_the_raw_events_once(spark, monkeypatch):
     staged, seen = _visits(spark), spark.sparkContext.accumulator(0)

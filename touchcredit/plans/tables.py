@@ -20,9 +20,11 @@ from touchcredit.session import stored
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", only_partitions: bool = False) -> None:
+                mode: str = "overwrite", only_partitions: bool = False, compression: str | None = None) -> None:
     """Write a table; an overwrite replaces all of it, or only the partitions that ``df`` has."""
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if only_partitions else "static")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -63,7 +65,8 @@ def filter_new_rows(df: DataFrame, mark, col: str) -> DataFrame:
 
 
 def write_staged(df: DataFrame, path: str, mode: str = "overwrite", only_partitions: bool = False) -> None:
-    write_table(df.select(*schemas.STAGED_COLUMNS), path, ["event_date"], mode, only_partitions)
+    """Write staged rows by date; their long ids of digits take much less room in zstd than in Spark's default codec."""
+    write_table(df.select(*schemas.STAGED_COLUMNS), path, ["event_date"], mode, only_partitions, "zstd")
 
 
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
