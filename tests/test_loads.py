@@ -11,6 +11,7 @@ from touchcredit.plans.build import batch_build
 from touchcredit.session import new_run_dir
 from touchcredit.sources import read_raw_events, table_path
 from touchcredit.operators.sequence import event_sequence
+from touchcredit.streaming.settings import session_settings
 from tests.conftest import assert_same_rows, rows_of
 
 CASES = [
@@ -148,6 +149,14 @@ def test_staged_rows_take_less_room(spark, tmp_path):
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
 
 
+def test_daily_loads_leave_the_staged_rows_where_they_are(spark, odd_dir, tmp_path):
+    tables.write_staged(_visits(spark), str(tmp_path))
+    # No table counts as small by itself, as with a large export.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        skipped = tables.load_daily_shards(spark, str(tmp_path), _month(spark, odd_dir))
+        assert "SortMergeJoin" not in skipped._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sequence_repair_flattens_the_raw_events_once(spark, monkeypatch):
     staged, seen = _visits(spark), spark.sparkContext.accumulator(0)
 

@@ -112,13 +112,14 @@ def load_daily_shards(spark: SparkSession, target_path: str, raw: DataFrame) ->
     """Append what incremental loads of one shard a day would append; return the staged rows they skip.
 
     The mark of a shard is the newest event of the target and of all earlier
-    shards.  Only one row per shard is needed to find it.
+    shards.  Only one row per shard is needed to find it, so the marks go to the
+    staged rows, which stay where they are.
     """
     stored_mark = high_water_mark(read_staged_table(spark, target_path), "event_timestamp")
     earlier = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = raw.groupBy("event_date").agg(F.max("event_timestamp").alias("newest")) \
         .select("event_date", F.greatest(F.max("newest").over(earlier), F.lit(stored_mark).cast("long")).alias("mark"))
-    staged = stage_events(raw).join(marks, "event_date")
+    staged = stage_events(raw).join(F.broadcast(marks), "event_date")
     loads = F.col("mark").isNull() | (F.col("event_timestamp") > F.col("mark"))
     write_staged(staged.where(loads), target_path, "append")
     return staged.where(~loads).select(*schemas.STAGED_COLUMNS)
