@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchcredit import schemas
 from touchcredit.plans.running import RunningTable
 from touchcredit.streaming import ingest, live
-from touchcredit.streaming.settings import session_settings
+from touchcredit.streaming.settings import session_settings, state_partitions
 
 HOUR = 3_600_000_000
 T0 = 1_774_829_000_000_000
@@ -201,3 +201,32 @@ def test_file_logs_stay_short_over_many_deliveries_and_a_restart_goes_on(spark):
     _deliver(landing, lines)
     ingest.start_parse(spark, landing, out, state).awaitTermination()
     assert sorted(r.event_timestamp for r in spark.read.parquet(out).collect()) == [T0 + i for i in range(48)]
+
+
+def test_one_state_partition_needs_no_shuffle_and_one_checksum(spark, capsys):
+    # Invented feed: the second delivery sends an id again.
+    work, landing = _landing([[_line(T0, "page_view", event_id="x")], [_line(T0, "click", event_id="x")]])
+    with state_partitions(spark, 1):
+        run = ingest.start_ingest(spark, landing, f"{work}/out", with_rejects=False)
+    run.await_end()
+    run.rows.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Exchange" not in plan
+    files = os.listdir(f"{work}/out/_checkpoints/rows/state/0/0")
+    assert "2.changelog" in files and ".2.changelog.crc" in files and "2.changelog.crc" not in files
+    assert spark.read.schema(schemas.STAGED_EVENT).parquet(run.rows_path).count() == 1
+
+
+def test_ingest_goes_on_with_other_state_partitions(spark):
+    # Invented feed: each id comes twice in a delivery, and again in the next one.
+    batches = [[_line(T0 + i, name, event_id=f"{b}-{i}") for b in range(n + 1) for name in ("first", "second") for i in range(40)]
+               for n in range(4)]
+    for before, after in ((3, 1), (1, 3)):
+        work, landing = _landing(batches[:2])
+        for parts in (before, after):
+            with state_partitions(spark, parts):
+                run = ingest.start_ingest(spark, landing, f"{work}/out", with_rejects=False)
+            run.await_end()
+            _deliver(landing, batches)
+        kept = spark.read.schema(schemas.STAGED_EVENT).parquet(run.rows_path).collect()
+        assert {r.event_name for r in kept} == {"first"} and len({r.event_id for r in kept}) == len(kept) == 160

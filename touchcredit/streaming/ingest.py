@@ -45,6 +45,17 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     return w.start(path)
 
 
+def _dealt_to_state(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in the partitions of a stateful step.
+
+    A single partition needs no shuffle, which saves a stage per micro-batch.  If the
+    checkpoint has more partitions than the session, Spark deals the ordered rows out itself.
+    """
+    if rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "1":
+        return rows.coalesce(1)
+    return rows.repartition(key)
+
+
 def dedup_live_rows(parsed: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """Drop late rows by the event-time watermark, and all but the first row of each event id.
 
@@ -54,8 +65,8 @@ def dedup_live_rows(parsed: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """
     marked = parsed.withWatermark("event_ts", delay)
     # The time is read after the stateful step: a column that nobody needs is pruned, and its watermark with it.
-    with_id = marked.where(F.col("event_id").isNotNull()) \
-        .repartition("event_id").sortWithinPartitions("event_id", "feed_offset").dropDuplicates(["event_id"]) \
+    with_id = _dealt_to_state(marked.where(F.col("event_id").isNotNull()), "event_id") \
+        .sortWithinPartitions("event_id", "feed_offset").dropDuplicates(["event_id"]) \
         .withColumn("event_timestamp", F.unix_micros("event_ts"))
     without_id = marked.where(F.col("event_id").isNull())
     return with_id.unionByName(without_id)
